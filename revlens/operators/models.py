@@ -2,8 +2,11 @@
 five-class star-rating classifier with its linear baseline.
 
 * Word vectors use ``ml.feature.Word2Vec`` (skip-gram with hierarchical softmax). Its
-  vocabulary is cut by ``minCount`` and, as MLlib requires, held by the driver while fitting.
-  Training is spread over ``numPartitions`` tasks (MLlib's default of 1 would train in one).
+  vocabulary is counted distributed, cut by ``minCount`` and, as MLlib requires, held by the
+  driver while fitting. Training defaults to one partition because only then is it
+  reproducible: with several, the tasks of one executor update the same broadcast weight
+  arrays concurrently, so results vary from run to run. ``num_partitions`` spreads training
+  when run-to-run equality matters less than speed.
 * The classifier is ``MultilayerPerceptronClassifier`` with one hidden layer of 150 units and
   a softmax output, trained in rounds: each round continues from the previous weights, is
   scored on the validation split (cross-entropy and accuracy) and training stops once the
@@ -21,6 +24,7 @@ from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronCl
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -65,7 +69,7 @@ def fit_word_vectors(
         raise ValueError("only the skip-gram objective is available")
     if negative:
         raise ValueError("negative sampling is not available; training uses hierarchical softmax")
-    parts = num_partitions or docs.sparkSession.sparkContext.defaultParallelism
+    parts = num_partitions or 1
     w2v = Word2Vec(
         vectorSize=vector_size,
         windowSize=window,
@@ -79,10 +83,27 @@ def fit_word_vectors(
     return w2v.fit(docs.select(tokens_col))
 
 
-def vectors_table(model) -> DataFrame:
-    """(word, vector array<float>) of a fitted ``Word2VecModel``."""
-    return model.getVectors().select(
-        "word", vector_to_array("vector", "float32").alias("vector")
+def vectors_table(model, center: bool = True) -> DataFrame:
+    """(word, vector array<float>) of a fitted ``Word2VecModel``.
+
+    With ``center`` the vocabulary's mean vector is subtracted from every vector. Skip-gram
+    vectors share a common direction that makes unrelated words look alike under cosine;
+    removing it (Mu and Viswanath 2018, "All-but-the-Top") keeps the learned geometry and
+    makes similarities between related words stand out. The mean is one aggregate row.
+    """
+    vecs = model.getVectors()
+    if not center:
+        return vecs.select("word", vector_to_array("vector", "float32").alias("vector"))
+    mean = vecs.agg(Summarizer.mean(F.col("vector")).alias("m")).first()["m"]
+    if mean is None:
+        return vecs.select("word", vector_to_array("vector", "float32").alias("vector"))
+    offset = F.array(*[F.lit(float(x)) for x in mean.toArray()])
+    return vecs.select(
+        "word",
+        F.transform(
+            F.arrays_zip(vector_to_array("vector").alias("v"), offset.alias("m")),
+            lambda p: (p["v"] - p["m"]).cast("float"),
+        ).alias("vector"),
     )
 
 
