@@ -9,21 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode White_Space characters: tab to carriage return, space, next line, no-break space,
-# ogham space mark, en quad to hair space, line and paragraph separators, narrow no-break
-# space, medium mathematical space and ideographic space.
-WHITESPACE_CLASS = (
-    r"\t-\r\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+# Unicode White_Space: tab to carriage return, space, next line, no-break space, ogham space
+# mark, en quad to hair space, line and paragraph separators, narrow no-break space, medium
+# mathematical space and ideographic space (25 code points). U+00A0 separates words.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
 )
 
 # The 32 printable ASCII characters that are neither letters, digits nor space.
-ASCII_PUNCT_CLASS = r"!-/:-@\[-`{-~"
-
-# A maximal run of non-whitespace characters.
-TOKEN = "[^" + WHITESPACE_CLASS + "]+"
-
-# A maximal run of characters that are neither whitespace nor ASCII punctuation.
-WORD = "[^" + WHITESPACE_CLASS + ASCII_PUNCT_CLASS + "]+"
+ASCII_PUNCT_CHARS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum())
 
 # A word-cloud term: a letter, digit or underscore followed by one or more of those or an
 # apostrophe, matched leftmost-longest.
@@ -37,14 +33,19 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _to_spaces(c: Column, chars: str) -> Column:
+    # A per-character table lookup: much cheaper than matching a large Unicode class.
+    return F.translate(c, chars, " " * len(chars))
+
+
 def tokens(text: Column | str) -> Column:
     """Whitespace-separated tokens of ``text``, in order; null for null text."""
-    return F.regexp_extract_all(_col(text), F.lit(TOKEN), 0)
+    return F.regexp_extract_all(_to_spaces(_col(text), WHITESPACE_CHARS), F.lit("[^ ]+"), 0)
 
 
 def word_count(text: Column | str) -> Column:
     """Number of maximal non-whitespace runs; 0 for blank text and null for null text."""
-    return F.regexp_count(_col(text), F.lit(TOKEN)).cast("int")
+    return F.regexp_count(_to_spaces(_col(text), WHITESPACE_CHARS), F.lit("[^ ]+")).cast("int")
 
 
 def normalize(text: Column | str) -> Column:
@@ -53,7 +54,10 @@ def normalize(text: Column | str) -> Column:
     ``"Don't go.\\nEVER"`` becomes ``"don t go ever"``. Digits and non-ASCII letters and
     symbols stay. Null stays null; blank or punctuation-only text becomes ``''``.
     """
-    return F.array_join(F.regexp_extract_all(F.lower(_col(text)), F.lit(WORD), 0), " ")
+    # Every whitespace or punctuation character becomes a space, runs of spaces collapse to
+    # one, and trim drops the ends.
+    spaced = _to_spaces(F.lower(_col(text)), WHITESPACE_CHARS + ASCII_PUNCT_CHARS)
+    return F.trim(F.regexp_replace(spaced, "  +", " "))
 
 
 def split_words(review: Column | str) -> Column:

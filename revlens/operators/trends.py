@@ -97,10 +97,48 @@ def _with_share(df: DataFrame, series: list[str]) -> DataFrame:
     return df.withColumn("share", F.col("activity_count") / total)
 
 
-def _cohort_months(act: DataFrame, businesses_with_country: DataFrame) -> DataFrame:
-    um = _user_months(act, businesses_with_country)
-    per_user = um.groupBy("source", "user_id", "month").agg(F.sum("n").alias("n"))
-    return per_user.join(_cohorts(um), ["source", "user_id"])
+def _per_user(user_months: DataFrame) -> DataFrame:
+    """One row per user holding all of their (source, month, country, n) entries.
+
+    A user's list is bounded by sources x months x (countries + 1), a calendar bound that
+    does not grow with the data, so even the most active user is a small row here.
+    """
+    return user_months.groupBy("user_id").agg(
+        F.collect_list(F.struct("source", "month", "country", "n")).alias("_e")
+    )
+
+
+def _cohort_rows(per_user: DataFrame, *keep: str) -> DataFrame:
+    """(country, source, month, n, *keep) for every cohort a user's entries count toward.
+
+    A user belongs to the cohort of (country, source) when one of their entries of that
+    source is at a business of that country; then all entries of that source count.
+    """
+    memberships = F.array_distinct(
+        F.transform(
+            F.filter("_e", lambda x: x["country"].isNotNull()),
+            lambda x: F.struct(x["source"].alias("source"), x["country"].alias("country")),
+        )
+    )
+    rows = F.flatten(
+        F.transform(
+            "_e",
+            lambda x: F.transform(
+                F.filter("_m", lambda m: m["source"] == x["source"]),
+                lambda m: F.struct(
+                    m["country"].alias("country"),
+                    x["source"].alias("source"),
+                    x["month"].alias("month"),
+                    x["n"].alias("n"),
+                ),
+            ),
+        )
+    )
+    return (
+        per_user.withColumn("_m", memberships)
+        .select(*keep, F.explode(rows).alias("_r"))
+        .select("_r.country", "_r.source", "_r.month", "_r.n", *keep)
+    )
 
 
 def cohort_trend(act: DataFrame, businesses_with_country: DataFrame) -> DataFrame:
@@ -108,8 +146,9 @@ def cohort_trend(act: DataFrame, businesses_with_country: DataFrame) -> DataFram
 
     Columns: country, source, month, activity_count, share; each series sums to 1.
     """
+    per_user = _per_user(_user_months(act, businesses_with_country))
     counts = (
-        _cohort_months(act, businesses_with_country)
+        _cohort_rows(per_user)
         .groupBy("country", "source", "month")
         .agg(F.sum("n").alias("activity_count"))
     )
@@ -123,10 +162,15 @@ def cohort_trend_by_gender(
 ) -> DataFrame:
     """Cohort trends split by the authors' inferred gender (0 or 1); each gender's shares of a
     country and source sum to 1. Unknown gender and authors missing from ``users`` drop out."""
+    return trend_by_gender_from_user_months(_user_months(act, businesses_with_country), users)
+
+
+def trend_by_gender_from_user_months(user_months: DataFrame, users: DataFrame) -> DataFrame:
+    """``cohort_trend_by_gender`` from (source, user_id, month, country, n) counts."""
     known = users.where(F.col("gender").isin(FEMALE, MALE)).select("user_id", "gender")
+    per_user = _per_user(user_months).join(known, "user_id")
     counts = (
-        _cohort_months(act, businesses_with_country)
-        .join(known, "user_id")
+        _cohort_rows(per_user, "gender")
         .groupBy("country", "source", "gender", "month")
         .agg(F.sum("n").alias("activity_count"))
     )

@@ -125,18 +125,7 @@ def cohort_trend_by_gender(
     )
 
     def finish(snapshot: DataFrame) -> DataFrame:
-        per_user = snapshot.groupBy("source", "user_id", "month").agg(F.sum("n").alias("n"))
-        cohorts = snapshot.where(F.col("country").isNotNull()).select("country", "source", "user_id").distinct()
-        known = users.where(F.col("gender").isin(prepare.FEMALE, prepare.MALE)).select("user_id", "gender")
-        counts = (
-            per_user.join(cohorts, ["source", "user_id"])
-            .join(known, "user_id")
-            .groupBy("country", "source", "gender", "month")
-            .agg(F.sum("n").alias("activity_count"))
-        )
-        return trends._with_share(counts, ["country", "source", "gender"]).select(
-            "country", "source", "gender", "month", "activity_count", "share"
-        )
+        return trends.trend_by_gender_from_user_months(snapshot, users)
 
     run_until_caught_up(user_months, checkpoint, _overwrite(out, finish), "complete")
     return spark.read.parquet(out)
