@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.operators.joins import broadcast_if_small
+from revlens.sources.storage import cut_lineage
 
 MIN_COUNT = 5
 THRESHOLD = 10.0
@@ -50,7 +51,10 @@ def phrase_scores(
         .groupBy("word_a", "word_b")
         .agg(F.count(F.lit(1)).alias("pair_count"))
     )
-    # V is a single number; it is computed by two counting jobs and enters the plan as a literal.
+    # Both tables are needed twice (for V and for the scores), so they are materialised once
+    # in the shared checkpoint folder. V is a single number and enters the plan as a literal.
+    words = cut_lineage(words)
+    pairs = cut_lineage(pairs)
     vocab_size = words.count() + pairs.count()
     frequent = pairs.where(F.col("pair_count") >= min_count)
     a = words.select(F.col("word").alias("word_a"), F.col("n").alias("count_a"))

@@ -52,6 +52,13 @@ def unique_reviews(raw_reviews: DataFrame, columns: list[str] | None = None) ->
     return df.dropDuplicates(["review_id"])
 
 
+def unique_review_keys(raw_reviews: DataFrame, columns: list[str]) -> DataFrame:
+    """As ``unique_reviews`` for short columns (ids, dates): copies are identical in every
+    column, so whole-row ``distinct`` gives the same rows and plans as a hash aggregate,
+    where ``dropDuplicates`` needs a sort. Long texts are cheaper to sort than to hash."""
+    return raw_reviews.select(*columns).distinct()
+
+
 def prepare_reviews(raw_reviews: DataFrame) -> DataFrame:
     """The prepared reviews table: one row per review_id with typed and derived columns."""
     day = dates.valid_day("date")
@@ -70,7 +77,7 @@ def prepare_reviews(raw_reviews: DataFrame) -> DataFrame:
 def review_quarantine(raw_reviews: DataFrame) -> DataFrame:
     """Reviews (once per review_id) whose date is missing or invalid, or whose stars is
     missing or not a whole number from 1 to 5, with the reason and the raw value."""
-    df = unique_reviews(raw_reviews, ["review_id", "stars", "date"])
+    df = unique_review_keys(raw_reviews, ["review_id", "stars", "date"])
     bad_date = df.where(dates.valid_day("date").isNull()).select(
         "review_id", F.lit("invalid_date").alias("reason"), F.col("date").alias("raw_value")
     )

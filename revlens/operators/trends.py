@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions import dates
 from revlens.operators.joins import BUSINESS_MAX_ROWS, broadcast_if_small
-from revlens.operators.prepare import FEMALE, MALE, unique_reviews
+from revlens.operators.prepare import FEMALE, MALE, unique_review_keys
 
 SOURCES = ("reviews", "tips")
 
@@ -28,7 +28,7 @@ def activity(raw_reviews: DataFrame, raw_tips: DataFrame) -> DataFrame:
     Columns: source, review_id (null for tips), user_id, business_id, day, month. Rows with a
     missing or invalid date keep null day and month.
     """
-    reviews = unique_reviews(raw_reviews, ["review_id", "user_id", "business_id", "date"])
+    reviews = unique_review_keys(raw_reviews, ["review_id", "user_id", "business_id", "date"])
     tips = raw_tips.select(
         F.lit(None).cast("string").alias("review_id"), "user_id", "business_id", "date"
     )
@@ -236,7 +236,7 @@ def known_gender_users(users: DataFrame) -> DataFrame:
 def date_profile(raw_reviews: DataFrame, raw_tips: DataFrame, raw_reviewers: DataFrame) -> DataFrame:
     """First and last valid day, and dated and undated row counts, per source."""
     parts = [
-        unique_reviews(raw_reviews, ["review_id", "date"]).select(
+        unique_review_keys(raw_reviews, ["review_id", "date"]).select(
             F.lit("reviews").alias("source"), F.col("date").alias("raw")
         ),
         raw_tips.select(F.lit("tips").alias("source"), F.col("date").alias("raw")),
