@@ -159,7 +159,7 @@ FROM activity a JOIN users u ON a.user_id = u.user_id
 
 def monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews and tips per calendar month over the whole site."""
-    return trends.monthly_volume(Inputs(spark, data_dir).activity)
+    return trends.monthly_volume(Inputs(spark, data_dir).activity).orderBy("source", "month")
 
 
 MONTHLY_VOLUME_SQL = f"""
@@ -195,7 +195,9 @@ SELECT country, source, user_id FROM cohort
 def cohort_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly activity of each country's cohort anywhere, as counts and shares."""
     inputs = Inputs(spark, data_dir)
-    return trends.cohort_trend(inputs.activity, inputs.businesses)
+    return trends.cohort_trend(inputs.activity, inputs.businesses).orderBy(
+        "country", "source", "month"
+    )
 
 
 COHORT_TREND_SQL = f"""
@@ -211,9 +213,11 @@ FROM counts
 
 
 def cohort_trend_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly activity of each country's cohort split by the authors' gender."""
+    """Monthly activity of each country's cohort split by the authors' gender, in date order."""
     inputs = Inputs(spark, data_dir)
-    return trends.cohort_trend_by_gender(inputs.activity, inputs.businesses, inputs.users)
+    return trends.cohort_trend_by_gender(
+        inputs.activity, inputs.businesses, inputs.users
+    ).orderBy("country", "source", "gender", "month")
 
 
 COHORT_TREND_BY_GENDER_SQL = f"""
@@ -234,7 +238,7 @@ FROM counts
 def gender_counts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source and day, rows by male and by female authors; days with both only."""
     inputs = Inputs(spark, data_dir)
-    return trends.gender_counts(inputs.activity, inputs.users, "day")
+    return trends.gender_counts(inputs.activity, inputs.users, "day").orderBy("source", "day")
 
 
 def _gender_counts_sql(period: str) -> str:
@@ -260,7 +264,9 @@ GENDER_COUNTS_DAILY_SQL = _gender_counts_sql("day")
 def gender_counts_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source and month, rows by male and by female authors; months with both only."""
     inputs = Inputs(spark, data_dir)
-    return trends.gender_counts(inputs.activity, inputs.users, "month")
+    return trends.gender_counts(inputs.activity, inputs.users, "month").orderBy(
+        "source", "month"
+    )
 
 
 GENDER_COUNTS_MONTHLY_SQL = _gender_counts_sql("month")
@@ -268,7 +274,7 @@ GENDER_COUNTS_MONTHLY_SQL = _gender_counts_sql("month")
 
 def signups_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """New male and female users per sign-up month; months with both only."""
-    return trends.signups_by_gender(Inputs(spark, data_dir).users)
+    return trends.signups_by_gender(Inputs(spark, data_dir).users).orderBy("signup_month")
 
 
 SIGNUPS_BY_GENDER_SQL = f"""
@@ -313,7 +319,8 @@ def gap_filled_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country cohort trend with a row for every month between its first and last."""
     inputs = Inputs(spark, data_dir)
     trend = trends.cohort_trend(inputs.activity, inputs.businesses)
-    return timeseries.gap_fill(trend, ["country", "source"], ["activity_count", "share"])
+    filled = timeseries.gap_fill(trend, ["country", "source"], ["activity_count", "share"])
+    return filled.orderBy("country", "source", "month")
 
 
 def _calendar_sql(series: str, keys: str) -> str:
@@ -355,7 +362,7 @@ def aligned_country_series(spark: SparkSession, data_dir: str) -> DataFrame:
     countries = _countries(inputs)
     return timeseries.align(
         trend, ["source"], "country", countries, "share", [c.lower() for c in countries], "double"
-    )
+    ).orderBy("source", "month")
 
 
 ALIGNED_COUNTRY_SERIES_SQL = f"""
@@ -395,7 +402,9 @@ def aligned_series(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
     )
     names = [f"{c.lower()}_{g}" for c in _countries(inputs) for g in ("male", "female")]
-    return timeseries.align(series, ["source"], "series", names, "share", names, "double")
+    return timeseries.align(series, ["source"], "series", names, "share", names, "double").orderBy(
+        "source", "month"
+    )
 
 
 ALIGNED_SERIES_SQL = f"""
@@ -449,7 +458,7 @@ def aligned_gender_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         ).alias("p"),
     ).select("month", "p.series", "p.n")
     names = [f"{s}_{g}" for s in ("reviews", "tips", "signups") for g in ("male", "female")]
-    return timeseries.align(long, [], "series", names, "n", names, "bigint")
+    return timeseries.align(long, [], "series", names, "n", names, "bigint").orderBy("month")
 
 
 ALIGNED_GENDER_COUNTS_SQL = f"""

@@ -67,6 +67,11 @@ def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | N
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and continue from there."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` once in the shared folder and continue from the written files.
+
+    A reliable ``DataFrame.checkpoint(eager=True)`` evaluates its input twice (once for the
+    eager count, once to write the checkpoint); a Parquet write evaluates it once, stores it
+    column-wise and survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    return write_table(df, f"{shared_dir(spark)}/revlens/lineage/{uuid.uuid4().hex}")
