@@ -51,24 +51,23 @@ def encode(
 ) -> DataFrame:
     """Replace ``tokens_col`` by ``ids``: word ids in order, padded or clipped to ``length``.
 
-    The vocabulary lookup holds fewer than ``max_words`` rows and is broadcast. The id lists
-    are regrouped by document; a document whose words are all unknown keeps all padding.
+    One pass: the tokens are exploded with their positions (``posexplode_outer`` keeps
+    documents without tokens), looked up in the vocabulary (fewer than ``max_words`` rows,
+    broadcast) and regrouped by document; unknown words drop out of the collected list, so a
+    document whose words are all unknown keeps all padding. When ``docs`` is already
+    partitioned by ``id_col`` the regrouping needs no shuffle.
     """
     lookup = F.broadcast(vocab.where(F.col("word_id") < max_words).select("word", "word_id"))
-    positions = docs.select(id_col, F.posexplode(tokens_col).alias("pos", "word"))
-    known = (
-        positions.join(lookup, "word")
-        .groupBy(id_col)
-        .agg(F.sort_array(F.collect_list(F.struct("pos", "word_id"))).alias("_p"))
-        .select(id_col, F.transform("_p", lambda s: s["word_id"]).alias("_ids"))
-    )
-    ids = F.coalesce(F.col("_ids"), F.array().cast("array<int>"))
-    return (
-        docs.drop(tokens_col)
-        .join(known, id_col, "left")
-        .withColumn("ids", arrays.pad_or_clip_left(ids, length))
-        .drop("_ids")
+    keep = [c for c in docs.columns if c not in (id_col, tokens_col)]
+    positions = docs.select(id_col, *keep, F.posexplode_outer(tokens_col).alias("_pos", "word"))
+    known = F.when(F.col("word_id").isNotNull(), F.struct(F.col("_pos"), F.col("word_id")))
+    grouped = (
+        positions.join(lookup, "word", "left")
+        .groupBy(id_col, *keep)
+        .agg(F.sort_array(F.collect_list(known)).alias("_p"))
     )
+    ids = F.transform("_p", lambda p: p["word_id"])
+    return grouped.select(id_col, *keep, arrays.pad_or_clip_left(ids, length).alias("ids"))
 
 
 def one_hot_labels(split_rows: DataFrame) -> DataFrame:
@@ -106,30 +105,32 @@ def embedding_table(
 
 
 def document_vectors(encoded: DataFrame, table: DataFrame, dim: int, id_col: str = "review_id") -> DataFrame:
-    """Append ``features``: component-wise mean then max of the vectors of the non-zero ids.
+    """Replace ``ids`` by ``features``: the mean then the max of the non-zero ids' vectors.
 
-    A repeated word counts once per occurrence; a review with no non-zero id gets zeros.
-    The embedding table is bounded by the vocabulary cap and is broadcast.
+    One pass: the non-zero ids are exploded and looked up in the embedding table (bounded by
+    the vocabulary cap, broadcast), then pooled per document with ``Summarizer``. A repeated
+    word counts once per occurrence. A document without any non-zero id keeps one empty row,
+    which stands for a zero vector, so its features are 2 * dim zeros.
     """
     lookup = F.broadcast(
-        table.where(F.col("word_id") > 0).select(
-            F.col("word_id").alias("_id"), array_to_vector(F.col("vector")).alias("_v")
-        )
+        table.where(F.col("word_id") > 0).select(F.col("word_id").alias("_id"), F.col("vector").alias("_vec"))
     )
-    pooled = (
-        encoded.select(id_col, F.explode("ids").alias("_id"))
-        .where(F.col("_id") != 0)
-        .join(lookup, "_id")
-        .groupBy(id_col)
-        .agg(Summarizer.mean(F.col("_v")).alias("_mean"), Summarizer.max(F.col("_v")).alias("_max"))
+    keep = [c for c in encoded.columns if c not in (id_col, "ids")]
+    zeros = F.array_repeat(F.lit(0.0), dim)
+    rows = (
+        encoded.select(
+            id_col, *keep, F.explode_outer(F.filter("ids", lambda x: x != 0)).alias("_id")
+        )
+        .join(lookup, "_id", "left")
+        .where(F.col("_id").isNull() | F.col("_vec").isNotNull())
         .select(
             id_col,
-            F.concat(vector_to_array("_mean"), vector_to_array("_max")).alias("_f"),
+            *keep,
+            array_to_vector(F.coalesce(F.col("_vec").cast("array<double>"), zeros)).alias("_v"),
         )
     )
-    zeros = F.array_repeat(F.lit(0.0), 2 * dim)
-    return (
-        encoded.join(pooled, id_col, "left")
-        .withColumn("features", F.coalesce(F.col("_f"), zeros))
-        .drop("_f")
+    pooled = rows.groupBy(id_col, *keep).agg(
+        Summarizer.mean(F.col("_v")).alias("_mean"), Summarizer.max(F.col("_v")).alias("_max")
     )
+    features = F.concat(vector_to_array("_mean"), vector_to_array("_max"))
+    return pooled.select(id_col, *keep, features.alias("features"))

@@ -97,7 +97,9 @@ class RatingRun:
         self.out = self.enc.out
         self.table = storage.write_table(self.enc.embedding_table(VECTOR_DIM), f"{self.out}/embedding")
         ts = self.enc.training_set()
-        pooled = features.document_vectors(ts, self.table, VECTOR_DIM)
+        pooled = features.document_vectors(
+            ts.select("review_id", "split", "stars", "ids"), self.table, VECTOR_DIM
+        )
         self.features = storage.write_table(
             pooled.select("review_id", "split", "stars", "features"), f"{self.out}/features"
         )

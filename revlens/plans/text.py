@@ -503,5 +503,7 @@ def document_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and max of the word vectors of every encoded review, as one feature array."""
     enc = Encoded(spark, data_dir, "document_vectors")
     ts = enc.training_set()
-    pooled = features.document_vectors(ts, enc.embedding_table(), VECTOR_DIM)
+    pooled = features.document_vectors(
+        ts.select("review_id", "split", "stars", "ids"), enc.embedding_table(), VECTOR_DIM
+    )
     return pooled.select("review_id", "split", "stars", "features")

@@ -22,13 +22,12 @@ from pyspark.sql import functions as F
 
 from revlens.functions import dates, text
 from revlens.operators import prepare, trends
+from revlens.session import ROCKSDB_STATE_STORE
 from revlens.sources import schemas
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def _use_rocksdb(spark: SparkSession) -> None:
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
 
 
 def read_stream(spark: SparkSession, path: str, table: str, max_files: int = 1) -> DataFrame:

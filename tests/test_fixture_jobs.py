@@ -214,11 +214,12 @@ def test_document_vectors_match_numpy(spark):
     import numpy as np
 
     table = spark.createDataFrame(
-        [(0, "", [9.0, 9.0]), (1, "a", [1.0, 2.0]), (2, "b", [3.0, -1.0])],
+        [(0, "", [9.0, 9.0]), (1, "a", [1.0, 2.0]), (2, "b", [3.0, -1.0]), (3, "c", [-4.0, -5.0])],
         "word_id int, word string, vector array<float>",
     )
     enc = spark.createDataFrame(
-        [("x", [0, 1, 2, 2]), ("y", [0, 0, 0, 0]), ("z", [0, 0, 1, 0])], "review_id string, ids array<int>"
+        [("x", [0, 1, 2, 2]), ("y", [0, 0, 0, 0]), ("z", [0, 0, 1, 0]), ("n", [0, 3, 0, 3])],
+        "review_id string, ids array<int>",
     )
     got = {r.review_id: r.features for r in features.document_vectors(enc, table, 2).collect()}
     vec = {1: np.array([1.0, 2.0]), 2: np.array([3.0, -1.0])}
@@ -226,6 +227,7 @@ def test_document_vectors_match_numpy(spark):
     assert np.allclose(got["x"], np.concatenate([m.mean(0), m.max(0)]))
     assert got["y"] == [0.0] * 4
     assert np.allclose(got["z"], [1.0, 2.0, 1.0, 2.0])
+    assert np.allclose(got["n"], [-4.0, -5.0, -4.0, -5.0])
 
 
 def test_empty_cohort_and_unknown_country(spark, folder):
