@@ -1,7 +1,7 @@
 """Shared wiring for jobs: the raw tables of a delivery folder and their prepared forms.
 
 Also holds the DuckDB SQL fragments that state, independently of Spark, what the column
-expressions compute; the jobs' reference SQL is built from them.
+expressions compute; the jobs' equivalent SQL is built from them.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ class Inputs:
         return trends.activity(self.raw.reviews, self.raw.tips)
 
 
-# --- DuckDB expressions of the column rules (used by the reference SQL of the jobs) -------
+# --- DuckDB expressions of the column rules (used by the equivalent SQL of the jobs) -------
 
 WS = r"\t-\r\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 TOKEN_RE = "[^" + WS + "]+"

@@ -1,4 +1,4 @@
-"""Activity jobs against their reference SQL, on a regular and on a deliberately dirty folder."""
+"""Activity jobs against their equivalent SQL, on a regular and on a deliberately dirty folder."""
 
 import pytest
 from compare import assert_matches, duck

@@ -1,4 +1,4 @@
-"""Text, sampling and encoding jobs against their reference SQL."""
+"""Text, sampling and encoding jobs against their equivalent SQL."""
 
 import pytest
 from compare import assert_matches, duck
