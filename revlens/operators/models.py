@@ -25,15 +25,9 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DoubleType,
-    IntegerType,
-    StringType,
-    StructField,
-    StructType,
-)
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from revlens.functions import arrays
 
@@ -107,67 +101,105 @@ def vectors_table(model, center: bool = True) -> DataFrame:
     )
 
 
-def synonyms(vectors: DataFrame, k: int = 10, query_words: list[str] | None = None) -> DataFrame:
+SYNONYM_BLOCK = 2_000
+
+
+def synonyms(
+    vectors: DataFrame, k: int = 10, query_words: list[str] | None = None, block: int = SYNONYM_BLOCK
+) -> DataFrame:
     """For each query word, the k other words of highest cosine similarity.
 
     Ranked by similarity descending, then word ascending; the query word itself is never
-    listed. The normalised vector matrix is the one the fitted Word2Vec model already keeps
-    on the driver (its size is fixed by ``minCount``); it is broadcast once and every task
-    scores its batch of query words against it with one matrix product.
+    listed. Exact and distributed: query words and candidate words are hashed into blocks of
+    about ``block`` words; each (query block, candidate block) pair is one cogroup, scored by
+    a single matrix product that emits only its best k per query; a per-word top-k over those
+    partial lists gives the result. Every group holds at most two blocks, nothing passes
+    through the driver, and no row per word pair is ever produced.
     """
-    spark = vectors.sparkSession
-    rows = vectors.select("word", "vector").collect()
-    words = np.array([r.word for r in rows], dtype=object)
-    mat = np.array([r.vector for r in rows], dtype=np.float64).reshape(len(rows), -1)
-    norms = np.linalg.norm(mat, axis=1, keepdims=True)
-    norms[norms == 0] = 1.0
-    order = np.argsort(words.astype(str), kind="stable")
-    shared = spark.sparkContext.broadcast((words[order], (mat / norms)[order]))
-
-    queries = vectors.select("word")
-    if query_words is not None:
-        queries = queries.where(F.col("word").isin(list(query_words)))
-
-    schema = StructType(
+    unit = vectors.select(
+        "word",
+        F.transform("vector", lambda x: x.cast("double")).alias("v"),
+    ).withColumn("_norm", F.sqrt(F.aggregate("v", F.lit(0.0), lambda acc, x: acc + x * x)))
+    unit = unit.select(
+        "word",
+        F.transform("v", lambda x: F.when(F.col("_norm") > 0, x / F.col("_norm")).otherwise(F.lit(0.0))).alias("v"),
+    )
+    n_words = unit.count()
+    blocks = max(1, -(-n_words // block))
+    queries = unit if query_words is None else unit.where(F.col("word").isin(list(query_words)))
+    # Both sides must carry the block keys with the same types, or equal keys hash apart.
+    q = queries.select(
+        F.pmod(F.xxhash64("word"), F.lit(blocks)).cast("int").alias("qb"),
+        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("cb"),
+        F.col("word").alias("q_word"),
+        F.col("v").alias("q_v"),
+    )
+    c = unit.select(
+        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("qb"),
+        F.pmod(F.xxhash64(F.lit("candidate"), "word"), F.lit(blocks)).cast("int").alias("cb"),
+        F.col("word").alias("c_word"),
+        F.col("v").alias("c_v"),
+    )
+    partial_schema = StructType(
         [
             StructField("word", StringType()),
-            StructField("rank", IntegerType()),
             StructField("synonym", StringType()),
             StructField("similarity", DoubleType()),
         ]
     )
 
-    def score(batches):
-        names, unit = shared.value
-        index = {w: i for i, w in enumerate(names)}
-        for batch in batches:
-            q = batch["word"].to_numpy()
-            idx = np.array([index[w] for w in q], dtype=np.int64)
-            if len(idx) == 0:
-                continue
-            sims = unit[idx] @ unit.T
-            sims[np.arange(len(idx)), idx] = -np.inf
-            take = min(k, len(names) - 1)
-            if take <= 0:
+    def empty() -> pd.DataFrame:
+        return pd.DataFrame(
+            {
+                "word": pd.Series([], dtype=object),
+                "synonym": pd.Series([], dtype=object),
+                "similarity": pd.Series([], dtype="float64"),
+            }
+        )
+
+    def best_in_block(qdf: pd.DataFrame, cdf: pd.DataFrame) -> pd.DataFrame:
+        if qdf.empty or cdf.empty:
+            return empty()
+        qm = np.stack(qdf["q_v"].to_numpy())
+        cw = cdf["c_word"].to_numpy().astype(str)
+        order = np.argsort(cw, kind="stable")
+        cw = cw[order]
+        cm = np.stack(cdf["c_v"].to_numpy())[order]
+        sims = qm @ cm.T
+        out = []
+        for row, word in enumerate(qdf["q_word"].to_numpy()):
+            s = sims[row].copy()
+            s[cw == word] = -np.inf
+            take = min(k, int(np.isfinite(s).sum()))
+            if take == 0:
                 continue
-            out = []
-            for row, word in enumerate(q):
-                s = sims[row]
-                # Names are sorted, so a stable sort on -similarity breaks ties by word.
-                best = np.argsort(-s, kind="stable")[:take]
-                out.append(
-                    pd.DataFrame(
-                        {
-                            "word": word,
-                            "rank": np.arange(1, take + 1, dtype=np.int32),
-                            "synonym": names[best],
-                            "similarity": np.clip(s[best], -1.0, 1.0),
-                        }
-                    )
+            # Candidates are in word order, so a stable sort on -similarity breaks ties by word.
+            best = np.argsort(-s, kind="stable")[:take]
+            out.append(
+                pd.DataFrame(
+                    {
+                        "word": np.full(take, word, dtype=object),
+                        "synonym": cw[best].astype(object),
+                        "similarity": s[best].astype("float64"),
+                    }
                 )
-            yield pd.concat(out, ignore_index=True)
+            )
+        return pd.concat(out, ignore_index=True) if out else empty()
 
-    return queries.mapInPandas(score, schema)
+    partial = q.groupBy("qb", "cb").cogroup(c.groupBy("qb", "cb")).applyInPandas(
+        best_in_block, partial_schema
+    )
+    order = Window.partitionBy("word").orderBy(F.col("similarity").desc(), F.col("synonym"))
+    return (
+        partial.withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= k)
+        .select(
+            "word",
+            F.col("rank").cast("int").alias("rank"),
+            "synonym",
+            F.least(F.greatest(F.col("similarity"), F.lit(-1.0)), F.lit(1.0)).alias("similarity"),
+        )
+    )
 
 
 @dataclass

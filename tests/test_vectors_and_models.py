@@ -108,16 +108,18 @@ def test_synonyms_match_brute_force(spark, sf_vectors):
     rows = vecs.collect()
     words = [r.word for r in rows]
     mat = np.array([_unit(r.vector) for r in rows])
-    got = models.synonyms(vecs, k=10, query_words=words[:25]).collect()
-    by_word = {}
-    for r in got:
-        by_word.setdefault(r.word, []).append((r["rank"], r.synonym, r.similarity))
-    for i, w in enumerate(words[:25]):
-        sims = mat @ mat[i]
-        order = sorted((j for j in range(len(words)) if j != i), key=lambda j: (-sims[j], words[j]))[:10]
-        listed = sorted(by_word[w])
-        assert [s for _, s, _ in listed] == [words[j] for j in order]
-        assert all(abs(sim - sims[j]) < 1e-5 for (_, _, sim), j in zip(listed, order, strict=True))
+    for block in (2_000, 97):
+        got = models.synonyms(vecs, k=10, query_words=words[:25], block=block).collect()
+        by_word = {}
+        for r in got:
+            by_word.setdefault(r.word, []).append((r["rank"], r.synonym, r.similarity))
+        assert set(by_word) == set(words[:25])
+        for i, w in enumerate(words[:25]):
+            sims = mat @ mat[i]
+            order = sorted((j for j in range(len(words)) if j != i), key=lambda j: (-sims[j], words[j]))[:10]
+            listed = sorted(by_word[w])
+            assert [s for _, s, _ in listed] == [words[j] for j in order]
+            assert all(abs(sim - sims[j]) < 1e-5 for (_, _, sim), j in zip(listed, order, strict=True))
 
 
 def test_rating_classifier_beats_majority(spark, sf001):
