@@ -1,33 +1,40 @@
-"""Keyed tables that absorb batches: upserts, additive folds and restartable ingests.
+"""Keyed tables that absorb batches: upserts and restartable ingests, append-only.
 
-A ``KeyedTable`` is a Parquet folder partitioned by ``_bucket = pmod(xxhash64(key), buckets)``
-plus a ledger of applied batch ids. Applying a batch
+A ``KeyedTable`` lives in one folder. Rows are spread over ``buckets`` by
+``pmod(xxhash64(key), buckets)``. Applying a batch
 
 1. skips it when its id is already in the ledger (a repeat is a no-op),
-2. reads only the buckets the batch touches (partition pruning),
+2. reads the current version of only the buckets the batch touches,
 3. combines those stored rows with the batch rows through a merge function,
-4. materialises the result in the shared checkpoint folder, then overwrites just those
-   buckets (dynamic partition overwrite), and
-5. records the batch id.
+4. writes the merged buckets into a new version folder, ``data/v=<n>/_bucket=<b>``, and
+5. appends one ledger row naming the version and the buckets it holds: the commit.
 
-If the job dies between steps 4 and 5 the batch is simply applied again on restart; every
-merge function here gives the same result when re-applied to its own output, so nothing is
-lost or doubled. Untouched buckets are never rewritten.
+Nothing is ever deleted or overwritten. A crash before step 5 leaves an unreferenced folder,
+and the batch is applied again on restart from the last committed versions. Reading the
+table reads, for each bucket, the folder of the latest version that holds it. Untouched
+buckets are never rewritten.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from revlens.sources.storage import cut_lineage, read_if_exists
 
 BUCKET = "_bucket"
 LEDGER_SCHEMA = StructType(
-    [StructField("batch_id", StringType()), StructField("rows", LongType())]
+    [
+        StructField("seq", LongType()),
+        StructField("batch_id", StringType()),
+        StructField("version", StringType()),
+        StructField("buckets", ArrayType(IntegerType())),
+        StructField("rows", LongType()),
+    ]
 )
 
 MergeFn = Callable[[DataFrame, DataFrame], DataFrame]
@@ -42,12 +49,6 @@ def replace_by_key(keys: list[str]) -> MergeFn:
     return merge
 
 
-def last_per_key(df: DataFrame, keys: list[str], order_col: str) -> DataFrame:
-    """The last row of each key by ``order_col`` (arrival order within a batch)."""
-    w = Window.partitionBy(*keys).orderBy(F.col(order_col).desc())
-    return df.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", order_col)
-
-
 class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, keys: list[str], buckets: int = 64):
         self.spark = spark
@@ -55,52 +56,55 @@ class KeyedTable:
         self.keys = list(keys)
         self.buckets = buckets
 
-    @property
-    def data_path(self) -> str:
-        return f"{self.path}/data"
-
     @property
     def ledger_path(self) -> str:
-        return f"{self.path}/batches"
+        return f"{self.path}/ledger"
 
-    def bucket_of(self, df: DataFrame) -> F.Column:
+    def bucket_of(self) -> F.Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
-    def stored(self) -> DataFrame | None:
-        return read_if_exists(self.spark, self.data_path)
+    def _ledger(self) -> list:
+        ledger = read_if_exists(self.spark, self.ledger_path, LEDGER_SCHEMA)
+        # One row per applied batch: a small table.
+        return [] if ledger is None else sorted(ledger.collect(), key=lambda r: r.seq)
+
+    def applied(self) -> set[str]:
+        return {r.batch_id for r in self._ledger()}
+
+    def _latest(self, rows) -> dict[int, str]:
+        """The folder holding the current rows of each bucket."""
+        latest: dict[int, str] = {}
+        for r in rows:
+            for b in r.buckets:
+                latest[b] = f"{r.version}/{BUCKET}={b}"
+        return latest
+
+    def _read_buckets(self, latest: dict[int, str], only=None) -> DataFrame | None:
+        paths = [p for b, p in sorted(latest.items()) if only is None or b in only]
+        if not paths:
+            return None
+        # One scan over the chosen bucket folders; the bucket follows from the key again.
+        return self.spark.read.parquet(*paths).withColumn(BUCKET, self.bucket_of())
 
     def read(self) -> DataFrame | None:
-        df = self.stored()
+        df = self._read_buckets(self._latest(self._ledger()))
         return None if df is None else df.drop(BUCKET)
 
-    def applied(self) -> set[str]:
-        ledger = read_if_exists(self.spark, self.ledger_path, LEDGER_SCHEMA)
-        # One row per applied batch: a small table.
-        return set() if ledger is None else {r.batch_id for r in ledger.select("batch_id").collect()}
-
     def apply(self, batch: DataFrame, batch_id: str, merge: MergeFn, after_write=None) -> bool:
         """Merge ``batch`` (rows keyed like the table); False when it was applied before."""
-        if batch_id in self.applied():
+        rows = self._ledger()
+        if batch_id in {r.batch_id for r in rows}:
             return False
-        keyed = cut_lineage(batch.withColumn(BUCKET, self.bucket_of(batch)))
-        touched = [r[BUCKET] for r in keyed.select(BUCKET).distinct().collect()]
-        stored = self.stored()
-        if stored is None:
-            merged = keyed
-        else:
-            current = stored.where(F.col(BUCKET).isin(touched))
-            merged = merge(current, keyed)
-        out = cut_lineage(merged)
-        (
-            out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self.data_path)
-        )
+        keyed = cut_lineage(batch.withColumn(BUCKET, self.bucket_of()))
+        touched = sorted(r[BUCKET] for r in keyed.select(BUCKET).distinct().collect())
+        stored = self._read_buckets(self._latest(rows), set(touched))
+        merged = keyed if stored is None else merge(stored, keyed)
+        seq = (rows[-1].seq + 1) if rows else 0
+        version = f"{self.path}/data/v={seq:08d}-{uuid.uuid4().hex}"
+        merged.write.mode("errorifexists").partitionBy(BUCKET).parquet(version)
         if after_write is not None:
             after_write()
-        rows = keyed.count()
-        self.spark.createDataFrame([(batch_id, rows)], LEDGER_SCHEMA).write.mode("append").parquet(
-            self.ledger_path
-        )
+        self.spark.createDataFrame(
+            [(seq, batch_id, version, touched, keyed.count())], LEDGER_SCHEMA
+        ).write.mode("append").parquet(self.ledger_path)
         return True

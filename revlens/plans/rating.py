@@ -106,7 +106,7 @@ class RatingRun:
         train = self.features.where(F.col("split") == "train")
         validation = self.features.where(F.col("split") == "validation")
         self.model, self.rounds = models.fit_rating_classifier(train, validation)
-        self.model.write().overwrite().save(f"{self.out}/model")
+        self.model.write().save(f"{self.out}/model")
 
     @classmethod
     def load_model(cls, path: str) -> MultilayerPerceptronClassificationModel:
@@ -187,7 +187,7 @@ def score_all_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted stars of every review with usable text, written as a table."""
     run = rating_run(spark, data_dir)
     scored = run.score(Inputs(spark, data_dir).raw.reviews)
-    return storage.write_table(scored, f"{run.out}/all_scores")
+    return storage.write_table(scored, storage.run_dir(spark, "all_scores"))
 
 
 def rating_training_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,8 +40,10 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/revlens/{job}/{uuid.uuid4().hex}"
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by=None) -> DataFrame:
-    """Write ``df`` as Parquet and return the written table, read back.
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by=None) -> DataFrame:
+    """Write ``df`` as Parquet to a new ``path`` and return the written table, read back.
+
+    An existing path is refused rather than replaced: jobs write into fresh folders.
 
     Reading back cuts the lineage: later steps start from the files, not from a replay of
     the plan, which also keeps a lost executor from forcing a full recomputation.

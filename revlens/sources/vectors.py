@@ -62,7 +62,7 @@ def format_vector_lines(vectors: DataFrame) -> DataFrame:
 
 
 def write_vector_lines(vectors: DataFrame, folder: str) -> None:
-    format_vector_lines(vectors).write.mode("overwrite").text(folder)
+    format_vector_lines(vectors).write.mode("errorifexists").text(folder)
 
 
 def read_vector_lines(spark, folder: str, dim: int) -> tuple[DataFrame, DataFrame]:

@@ -9,21 +9,26 @@ trigger instead.
 
 Re-delivered reviews are removed with ``dropDuplicates('review_id')`` and no watermark, since
 a copy may arrive any time later; the state store holds one entry per review id, so the
-RocksDB state store is selected. Aggregations run in complete mode and each micro-batch
-rewrites the small result table; row-level outputs are written per micro-batch into a folder
-named after the batch id, so a re-executed batch overwrites its own output instead of adding
-to it.
+RocksDB state store is selected. Small aggregations run in complete mode and each micro-batch
+writes the current result; text deduplication runs in update mode and merges only the changed
+texts into a keyed table; row-level outputs are written per micro-batch. Nothing is ever
+overwritten: every output folder is new and a commit ledger names the ones to read.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from revlens.functions import dates, text
 from revlens.operators import prepare, trends
 from revlens.session import ROCKSDB_STATE_STORE
+from revlens.operators.upsert import KeyedTable, replace_by_key
 from revlens.sources import schemas
+from revlens.sources.storage import read_if_exists
 
 
 def _use_rocksdb(spark: SparkSession) -> None:
@@ -49,24 +54,54 @@ def run_until_caught_up(stream: DataFrame, checkpoint: str, sink, mode: str) ->
     query.awaitTermination()
 
 
-def _overwrite(out: str, post=None):
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        df = batch if post is None else post(batch)
-        df.write.mode("overwrite").parquet(out)
+COMMITS_SCHEMA = StructType(
+    [StructField("batch_id", LongType()), StructField("path", StringType())]
+)
 
-    return sink
 
+class BatchOutputs:
+    """Micro-batch outputs under ``out``, written once per batch and never overwritten.
 
-def _per_batch(out: str, transform=None):
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        df = batch if transform is None else transform(batch)
-        df.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+    Each batch is written to a fresh folder, then a row naming it is appended to a small
+    commit ledger. A batch that is executed again after a failure writes another folder; the
+    ledger keeps the first committed one, and uncommitted folders are never read.
+    """
+
+    def __init__(self, spark: SparkSession, out: str):
+        self.spark = spark
+        self.out = out.rstrip("/")
+
+    @property
+    def ledger(self) -> str:
+        return f"{self.out}/commits"
+
+    def sink(self, transform=None):
+        def write(batch: DataFrame, batch_id: int) -> None:
+            df = batch if transform is None else transform(batch)
+            path = f"{self.out}/batches/{batch_id:010d}-{uuid.uuid4().hex}"
+            df.write.mode("errorifexists").parquet(path)
+            self.spark.createDataFrame([(batch_id, path)], COMMITS_SCHEMA).write.mode(
+                "append"
+            ).parquet(self.ledger)
 
-    return sink
+        return write
 
+    def _paths(self) -> list[tuple[int, str]]:
+        commits = read_if_exists(self.spark, self.ledger, COMMITS_SCHEMA)
+        # One row per micro-batch: a small table.
+        rows = [] if commits is None else commits.collect()
+        first: dict[int, str] = {}
+        for r in sorted(rows, key=lambda r: (r.batch_id, r.path)):
+            first.setdefault(r.batch_id, r.path)
+        return sorted(first.items())
 
-def read_batches(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).drop("batch")
+    def latest(self) -> DataFrame:
+        """The output of the last batch: for complete mode, the whole current result."""
+        return self.spark.read.parquet(self._paths()[-1][1])
+
+    def all(self) -> DataFrame:
+        """The outputs of every batch together: for append mode, everything written."""
+        return self.spark.read.parquet(*[p for _, p in self._paths()])
 
 
 def streaming_activity(spark: SparkSession, reviews_path: str, tips_path: str, max_files: int = 1) -> DataFrame:
@@ -81,8 +116,9 @@ def streaming_activity(spark: SparkSession, reviews_path: str, tips_path: str, m
 def monthly_volume(spark, reviews_path, tips_path, out, checkpoint, max_files=1) -> DataFrame:
     """Monthly review and tip counts kept current as both streams arrive."""
     act = streaming_activity(spark, reviews_path, tips_path, max_files)
-    run_until_caught_up(trends.monthly_volume(act), checkpoint, _overwrite(out), "complete")
-    return spark.read.parquet(out)
+    outputs = BatchOutputs(spark, out)
+    run_until_caught_up(trends.monthly_volume(act), checkpoint, outputs.sink(), "complete")
+    return outputs.latest()
 
 
 def gender_counts_daily(spark, reviews_path, tips_path, users: DataFrame, out, checkpoint, max_files=1) -> DataFrame:
@@ -101,8 +137,9 @@ def gender_counts_daily(spark, reviews_path, tips_path, users: DataFrame, out, c
     def both(df: DataFrame) -> DataFrame:
         return df.where((F.col("male_count") > 0) & (F.col("female_count") > 0))
 
-    run_until_caught_up(counts, checkpoint, _overwrite(out, both), "complete")
-    return spark.read.parquet(out)
+    outputs = BatchOutputs(spark, out)
+    run_until_caught_up(counts, checkpoint, outputs.sink(both), "complete")
+    return outputs.latest()
 
 
 def cohort_trend_by_gender(
@@ -126,8 +163,9 @@ def cohort_trend_by_gender(
     def finish(snapshot: DataFrame) -> DataFrame:
         return trends.trend_by_gender_from_user_months(snapshot, users)
 
-    run_until_caught_up(user_months, checkpoint, _overwrite(out, finish), "complete")
-    return spark.read.parquet(out)
+    outputs = BatchOutputs(spark, out)
+    run_until_caught_up(user_months, checkpoint, outputs.sink(finish), "complete")
+    return outputs.latest()
 
 
 def review_ingest(spark, reviews_path, out, checkpoint, max_files=1) -> DataFrame:
@@ -151,18 +189,25 @@ def review_ingest(spark, reviews_path, out, checkpoint, max_files=1) -> DataFram
         F.col("date").alias("_raw_date"),
     )
 
+    table = BatchOutputs(spark, f"{out}/reviews")
+    quarantine = BatchOutputs(spark, f"{out}/quarantine")
+    write_rows = table.sink(lambda b: b.drop("_raw_date"))
+    write_bad = quarantine.sink(
+        lambda b: b.where(F.col("day").isNull()).select(
+            "review_id", F.lit("invalid_date").alias("reason"), F.col("_raw_date").alias("raw_value")
+        )
+    )
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            batch.drop("_raw_date").write.mode("overwrite").parquet(f"{out}/reviews/batch={batch_id}")
-            batch.where(F.col("day").isNull()).select(
-                "review_id", F.lit("invalid_date").alias("reason"), F.col("_raw_date").alias("raw_value")
-            ).write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
+            write_rows(batch, batch_id)
+            write_bad(batch, batch_id)
         finally:
             batch.unpersist()
 
     run_until_caught_up(prepared, checkpoint, sink, "append")
-    return read_batches(spark, f"{out}/reviews")
+    return table.all()
 
 
 def text_dedup(spark, reviews_path, out, checkpoint, max_files=1) -> DataFrame:
@@ -177,13 +222,21 @@ def text_dedup(spark, reviews_path, out, checkpoint, max_files=1) -> DataFrame:
         .agg(F.min("review_id").alias("review_id"), F.count(F.lit(1)).alias("copies"))
         .select("review_id", "text", "copies")
     )
-    run_until_caught_up(survivors, checkpoint, _overwrite(out), "complete")
-    return spark.read.parquet(out)
+    table = KeyedTable(spark, out, ["text"])
+    merge = replace_by_key(["text"])
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        # Updated groups carry their new totals, so they replace what is stored.
+        table.apply(batch, f"batch-{batch_id}", merge)
+
+    run_until_caught_up(survivors, checkpoint, sink, "update")
+    return table.read().select("review_id", "text", "copies")
 
 
 def rating_scoring(spark, reviews_path, scorer, out, checkpoint, max_files=1) -> DataFrame:
     """Score reviews as they arrive; ``scorer(raw_reviews_batch)`` returns predictions."""
     _use_rocksdb(spark)
     raw = read_stream(spark, reviews_path, "reviews", max_files).dropDuplicates(["review_id"])
-    run_until_caught_up(raw, checkpoint, _per_batch(f"{out}/scores", scorer), "append")
-    return read_batches(spark, f"{out}/scores")
+    outputs = BatchOutputs(spark, f"{out}/scores")
+    run_until_caught_up(raw, checkpoint, outputs.sink(scorer), "append")
+    return outputs.all()

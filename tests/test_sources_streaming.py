@@ -80,6 +80,6 @@ def test_streaming_ingest_drops_late_copies(spark, tmp_path):
     table = jobs.review_ingest(spark, f"{land}/*", out, ck)
     ids = [r.review_id for r in table.collect()]
     assert sorted(ids) == sorted([r[0] for r in reviews] + ["r10"])
-    quarantined = spark.read.parquet(f"{out}/quarantine").select("review_id").collect()
+    quarantined = jobs.BatchOutputs(spark, f"{out}/quarantine").all().select("review_id").collect()
     assert [r.review_id for r in quarantined] == ["r10"]
     assert table.where(F.col("review_id") == "r10").first().day is None
