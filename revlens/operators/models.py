@@ -3,10 +3,11 @@ five-class star-rating classifier with its linear baseline.
 
 * Word vectors use ``ml.feature.Word2Vec`` (skip-gram with hierarchical softmax). Its
   vocabulary is counted distributed, cut by ``minCount`` and, as MLlib requires, held by the
-  driver while fitting. Training defaults to one partition because only then is it
-  reproducible: with several, the tasks of one executor update the same broadcast weight
-  arrays concurrently, so results vary from run to run. ``num_partitions`` spreads training
-  when run-to-run equality matters less than speed.
+  driver while fitting. Training runs one task per core of the cluster by default
+  (``defaultParallelism``), so the corpus is never trained in one task. MLlib's tasks in one
+  executor update the same broadcast weight arrays concurrently, so parallel runs differ
+  slightly from run to run; ``num_partitions=1`` gives bit-for-bit repeatable vectors for
+  small corpora where that matters more than speed.
 * The classifier is ``MultilayerPerceptronClassifier`` with one hidden layer of 150 units and
   a softmax output, trained in rounds: each round continues from the previous weights, is
   scored on the validation split (cross-entropy and accuracy) and training stops once the
@@ -63,7 +64,7 @@ def fit_word_vectors(
         raise ValueError("only the skip-gram objective is available")
     if negative:
         raise ValueError("negative sampling is not available; training uses hierarchical softmax")
-    parts = num_partitions or 1
+    parts = num_partitions or max(1, docs.sparkSession.sparkContext.defaultParallelism)
     w2v = Word2Vec(
         vectorSize=vector_size,
         windowSize=window,

@@ -94,10 +94,11 @@ def test_word_vectors_shape_and_neighbourhoods(spark, sf_vectors):
     assert np.median([cos(a, b) for a, b in frequent]) > np.median([cos(a, b) for a, b in random_pairs])
 
 
-def test_word_vectors_are_reproducible(spark, sf_vectors):
-    docs, vecs = sf_vectors
-    again = models.vectors_table(models.fit_word_vectors(docs))
-    a = {r.word: r.vector for r in vecs.collect()}
+def test_single_partition_word_vectors_are_reproducible(spark, sf_vectors):
+    docs, _ = sf_vectors
+    once = models.vectors_table(models.fit_word_vectors(docs, num_partitions=1))
+    again = models.vectors_table(models.fit_word_vectors(docs, num_partitions=1))
+    a = {r.word: r.vector for r in once.collect()}
     b = {r.word: r.vector for r in again.collect()}
     assert a.keys() == b.keys()
     assert max(np.max(np.abs(np.array(a[w]) - np.array(b[w]))) for w in a) < 1e-5
