@@ -20,9 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from revlens.operators import terms as terms_ops
+from revlens.operators.joins import broadcast_if_small
+from revlens.sources import storage
 
 RSD = 0.01
 EXACT_BELOW = 1_000
+# Candidate lists above this many rows (groups x candidates) are joined by shuffle instead.
+CANDIDATES_MAX_ROWS = 2_000_000
 
 
 def approx_cohort_sizes(country_rows: DataFrame, rsd: float = RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
@@ -81,9 +85,10 @@ def approx_top_terms(
     top, schema = _local_top(keys, local_k)
     local = occ.mapInPandas(top, schema)
     ranked = local.groupBy(*keys, "term").agg(F.sum("local_count").alias("_s"))
-    cand = terms_ops.top_terms(ranked, keys, candidates, "_s").select(*keys, "term")
+    # Written once, so the size check and the semi join do not each rerun the candidate pass.
+    cand = storage.cut_lineage(terms_ops.top_terms(ranked, keys, candidates, "_s").select(*keys, "term"))
     exact = (
-        occ.join(F.broadcast(cand), [*keys, "term"], "left_semi")
+        occ.join(broadcast_if_small(cand, CANDIDATES_MAX_ROWS), [*keys, "term"], "left_semi")
         .groupBy(*keys, "term")
         .agg(F.count(F.lit(1)).cast("double").alias("count_estimate"))
     )
