@@ -70,12 +70,15 @@ def encode(
     return grouped.select(id_col, *keep, arrays.pad_or_clip_left(ids, length).alias("ids"))
 
 
+def one_hot(stars: F.Column) -> F.Column:
+    """The five-element indicator of stars 1 to 5."""
+    return arrays.one_hot((stars - 1).cast("int"), NUM_CLASSES)
+
+
 def one_hot_labels(split_rows: DataFrame) -> DataFrame:
     """class_index (stars - 1) and the five-element indicator ``label``."""
     idx = (F.col("stars") - 1).cast("int")
-    return split_rows.select(
-        "review_id", "split", idx.alias("class_index"), arrays.one_hot(idx, NUM_CLASSES).alias("label")
-    )
+    return split_rows.select("review_id", "split", idx.alias("class_index"), one_hot(F.col("stars")).alias("label"))
 
 
 def random_vector(word: F.Column, dim: int, seed: int = SEED) -> F.Column:

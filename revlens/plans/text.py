@@ -350,13 +350,9 @@ class Encoded:
         )
 
     def training_set(self, max_words: int = features.MAX_WORDS, length: int = features.LENGTH) -> DataFrame:
-        labels = features.one_hot_labels(self.split).select("review_id", "label")
-        return (
-            self.padded(max_words, length)
-            .join(self.split.select("review_id", "stars"), "review_id")
-            .join(labels, "review_id")
-            .select("review_id", "split", "stars", "ids", "label")
-        )
+        # The token rows already carry split and stars, so no join back to the split is needed.
+        encoded = features.encode(self.tokens, self.vocabulary, max_words, length)
+        return encoded.select("review_id", "split", "stars", "ids", features.one_hot(F.col("stars")).alias("label"))
 
     def word_vectors(self, dim: int = VECTOR_DIM) -> DataFrame:
         return vectors.parse_vector_lines(self.inputs.raw.vector_lines, dim)[0]
