@@ -157,6 +157,72 @@ def cohort_trend(act: DataFrame, businesses_with_country: DataFrame) -> DataFram
     )
 
 
+def cohort_retention(act: DataFrame, businesses_with_country: DataFrame) -> DataFrame:
+    """How many of each country cohort's users are still active N months after they started.
+
+    A cohort member's first month is their earliest dated month of that source anywhere, and
+    their active months are every month with a row of that source anywhere. Per country,
+    source, first month and months since it: the active members, the members who started
+    that month (``cohort_users``) and their ratio (``retention``; 1.0 at month 0).
+
+    One shuffle on ``user_id`` gathers each user's (bounded) month entries; memberships, first
+    months and active months come from array functions on that row, so no per-user table is
+    joined back. Rows without a user are ignored.
+    """
+    um = _user_months(act.where(F.col("user_id").isNotNull()), businesses_with_country)
+    per_user = _per_user(um).withColumn(
+        "_m",
+        F.array_distinct(
+            F.transform(
+                F.filter("_e", lambda x: x["country"].isNotNull()),
+                lambda x: F.struct(x["source"].alias("source"), x["country"].alias("country")),
+            )
+        ),
+    )
+
+    def months_of(source: F.Column) -> F.Column:
+        return F.array_distinct(F.transform(F.filter("_e", lambda x: x["source"] == source), lambda x: x["month"]))
+
+    rows = F.flatten(
+        F.transform(
+            "_m",
+            lambda m: F.transform(
+                months_of(m["source"]),
+                lambda month: F.struct(
+                    m["country"].alias("country"),
+                    m["source"].alias("source"),
+                    F.array_min(months_of(m["source"])).alias("first_month"),
+                    month.alias("month"),
+                ),
+            ),
+        )
+    )
+    counts = (
+        per_user.select(F.explode(rows).alias("_r"))
+        .select(
+            "_r.country",
+            "_r.source",
+            "_r.first_month",
+            F.months_between("_r.month", "_r.first_month").cast("int").alias("months_since"),
+        )
+        .groupBy("country", "source", "first_month", "months_since")
+        .agg(F.count(F.lit(1)).alias("active_users"))
+    )
+    # One row per month since the start, so each window partition is bounded by the calendar.
+    starters = F.max(F.when(F.col("months_since") == 0, F.col("active_users"))).over(
+        Window.partitionBy("country", "source", "first_month")
+    )
+    return counts.withColumn("cohort_users", starters).select(
+        "country",
+        "source",
+        "first_month",
+        "months_since",
+        "active_users",
+        "cohort_users",
+        (F.col("active_users") / F.col("cohort_users")).alias("retention"),
+    )
+
+
 def cohort_trend_by_gender(
     act: DataFrame, businesses_with_country: DataFrame, users: DataFrame
 ) -> DataFrame:

@@ -212,6 +212,38 @@ FROM counts
 """
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each country cohort's users still active N months after their first month."""
+    inputs = Inputs(spark, data_dir)
+    return trends.cohort_retention(inputs.activity, inputs.businesses).orderBy(
+        "country", "source", "first_month", "months_since"
+    )
+
+
+COHORT_RETENTION_SQL = f"""
+WITH {SQL_COHORT.strip()},
+user_months AS (
+  SELECT DISTINCT source, user_id, month FROM activity
+  WHERE month IS NOT NULL AND user_id IS NOT NULL
+),
+firsts AS (SELECT source, user_id, min(month) AS first_month FROM user_months GROUP BY source, user_id),
+counts AS (
+  SELECT c.country, c.source, f.first_month,
+         CAST(datediff('month', f.first_month, m.month) AS INTEGER) AS months_since,
+         count(*) AS active_users
+  FROM cohort c
+  JOIN firsts f ON c.source = f.source AND c.user_id = f.user_id
+  JOIN user_months m ON c.source = m.source AND c.user_id = m.user_id
+  GROUP BY ALL
+)
+SELECT country, source, first_month, months_since, active_users,
+       max(CASE WHEN months_since = 0 THEN active_users END)
+         OVER (PARTITION BY country, source, first_month) AS cohort_users,
+       active_users / cohort_users AS retention
+FROM counts
+"""
+
+
 def cohort_trend_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly activity of each country's cohort split by the authors' gender, in date order."""
     inputs = Inputs(spark, data_dir)

@@ -18,6 +18,7 @@ CASES = {
     "country_cohort": (A.country_cohort, A.COUNTRY_COHORT_SQL),
     "cohort_trend": (A.cohort_trend, A.COHORT_TREND_SQL),
     "cohort_trend_by_gender": (A.cohort_trend_by_gender, A.COHORT_TREND_BY_GENDER_SQL),
+    "cohort_retention": (A.cohort_retention, A.COHORT_RETENTION_SQL),
     "gender_counts_daily": (A.gender_counts_daily, A.GENDER_COUNTS_DAILY_SQL),
     "gender_counts_monthly": (A.gender_counts_monthly, A.GENDER_COUNTS_MONTHLY_SQL),
     "signups_by_gender": (A.signups_by_gender, A.SIGNUPS_BY_GENDER_SQL),
