@@ -78,6 +78,12 @@ def fit_word_vectors(
     return w2v.fit(docs.select(tokens_col))
 
 
+def has_trainable_words(docs: DataFrame, tokens_col: str = "tokens", min_count: int = MIN_COUNT) -> bool:
+    """Whether any word occurs ``min_count`` times, which a fit needs; one small distributed job."""
+    counts = docs.select(F.explode(tokens_col).alias("_w")).groupBy("_w").count()
+    return counts.where(F.col("count") >= min_count).limit(1).count() > 0
+
+
 def vectors_table(model, center: bool = True) -> DataFrame:
     """(word, vector array<float>) of a fitted ``Word2VecModel``.
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from revlens.functions import text as text_fn
 from revlens.operators import corpus as corpus_ops
 from revlens.operators import evaluation, features, models, phrases
+from revlens.operators.prepare import FEMALE, MALE
 from revlens.plans.text import VECTOR_DIM, Encoded, corpus_frame, written_corpus
 from revlens.plans.common import Inputs
 from revlens.sources import storage, vectors
@@ -44,6 +45,27 @@ def phrase_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit_and_write(spark, merged, "phrase_word_vectors")
 
 
+def word_vectors_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(gender, word, vector): skip-gram vectors trained separately on women's (0) and men's (1)
+    corpus reviews, so the two groups' word neighbourhoods can be compared.
+
+    Each fit is an ordinary distributed fit over one gender's reviews. A gender without any
+    word seen ``min_count`` times contributes no rows instead of failing the fit.
+    """
+    corpus = written_corpus(spark, Inputs(spark, data_dir), "word_vectors_by_gender")
+    out = storage.run_dir(spark, "word_vectors_by_gender")
+    tables = []
+    for gender in (FEMALE, MALE):
+        docs = corpus_ops.tokenized(corpus.where(F.col("gender") == gender))
+        if models.has_trainable_words(docs):
+            vecs = models.vectors_table(models.fit_word_vectors(docs))
+            tables.append(vecs.select(F.lit(gender).alias("gender"), "word", "vector"))
+    if not tables:
+        return spark.createDataFrame([], "gender int, word string, vector array<float>")
+    both = tables[0] if len(tables) == 1 else tables[0].unionByName(tables[1])
+    return storage.write_table(both, f"{out}/vectors")
+
+
 def word_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most similar other words of every trained word."""
     return models.synonyms(word_vectors(spark, data_dir), k=10)

@@ -175,3 +175,25 @@ def test_snapshot_fold_survives_interruption(spark):
     table.apply(b1, "b1", fold)
     table.apply(b1, "b2", fold)
     assert [tuple(r) for r in table.read().collect()] == [("a", 2)]
+
+
+def test_word_vectors_by_gender_cover_each_groups_vocabulary(spark, sf001):
+    got = rating.word_vectors_by_gender(spark, sf001).collect()
+    corpus_df = text.corpus_frame(text.Inputs(spark, sf001))
+    for gender in (0, 1):
+        counts = {}
+        for r in corpus.tokenized(corpus_df.where(F.col("gender") == gender)).collect():
+            for w in r.tokens:
+                counts[w] = counts.get(w, 0) + 1
+        table = {r.word: r.vector for r in got if r.gender == gender}
+        assert table and set(table) == {w for w, n in counts.items() if n >= 5}
+        assert all(len(v) == 300 and np.isfinite(v).all() for v in table.values())
+
+
+def test_word_vectors_by_gender_skip_a_group_without_words(spark):
+    # Made-up reviews: every word of the first group is too rare to train on.
+    docs = spark.createDataFrame([("r1", ["only", "once"])], "review_id string, tokens array<string>")
+    assert not models.has_trainable_words(docs)
+    assert models.has_trainable_words(docs.unionByName(
+        spark.createDataFrame([(f"r{i}", ["often"]) for i in range(2, 8)], "review_id string, tokens array<string>")
+    ))
