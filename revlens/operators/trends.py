@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from revlens.functions import dates
 from revlens.operators.joins import BUSINESS_MAX_ROWS, broadcast_if_small
-from revlens.operators.prepare import FEMALE, MALE, unique_review_keys
+from revlens.operators.prepare import FEMALE, MALE, unique_review_keys, whole_stars
 
 SOURCES = ("reviews", "tips")
+# Business-category pairs above this many rows are joined by shuffle instead of broadcast.
+CATEGORY_MAX_ROWS = 2_000_000
 
 
 def activity(raw_reviews: DataFrame, raw_tips: DataFrame) -> DataFrame:
@@ -320,3 +322,48 @@ def date_profile(raw_reviews: DataFrame, raw_tips: DataFrame, raw_reviewers: Dat
             F.count_if(F.col("day").isNull()).alias("undated_rows"),
         )
     )
+
+
+def business_categories(businesses: DataFrame) -> DataFrame:
+    """(business_id, category): the distinct trimmed, non-empty entries of ``categories``.
+
+    A business listed on several rows has the union of their categories.
+    """
+    entries = F.filter(F.transform(F.split("categories", ","), lambda c: F.trim(c)), lambda c: c != "")
+    return (
+        businesses.where(F.col("business_id").isNotNull())
+        .select("business_id", F.explode(entries).alias("category"))
+        .distinct()
+    )
+
+
+def category_trends(raw_reviews: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Per business category and month end: reviews (once per review_id), reviews with whole
+    stars 1 to 5, and their mean stars (null when none has valid stars).
+
+    Reviews are first reduced to (business, month) sums, so a business or category holding a
+    large share of all reviews is combined map-side and the category join moves one row per
+    business and month. A review counts toward every category of its business.
+    """
+    day = dates.valid_day("date")
+    stars = whole_stars("stars")
+    per_business = (
+        unique_review_keys(raw_reviews, ["review_id", "business_id", "stars", "date"])
+        .where(day.isNotNull())
+        .groupBy("business_id", dates.month_end(day).alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count(stars).alias("rated"),
+            F.sum(stars).alias("stars_sum"),
+        )
+    )
+    lookup = broadcast_if_small(business_categories(businesses), CATEGORY_MAX_ROWS)
+    return (
+        per_business.join(lookup, "business_id")
+        .groupBy("category", "month")
+        .agg(
+            F.sum("n").alias("review_count"),
+            F.sum("rated").alias("rated_reviews"),
+            F.try_divide(F.sum("stars_sum").cast("double"), F.sum("rated")).alias("mean_stars"),
+        )
+    )

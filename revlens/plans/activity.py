@@ -244,6 +244,32 @@ FROM counts
 """
 
 
+def business_category_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly review volume and mean stars of every business category, in date order."""
+    raw = Inputs(spark, data_dir).raw
+    return trends.category_trends(raw.reviews, raw.businesses).orderBy("category", "month")
+
+
+BUSINESS_CATEGORY_TRENDS_SQL = f"""
+WITH uniq AS (SELECT DISTINCT review_id, business_id, stars, date FROM reviews),
+per_business AS (
+  SELECT business_id, last_day({sql_valid_day('date')}) AS month, count(*) AS n,
+         count({sql_whole_stars('stars')}) AS rated, sum({sql_whole_stars('stars')}) AS stars_sum
+  FROM uniq WHERE {sql_valid_day('date')} IS NOT NULL
+  GROUP BY ALL
+),
+entries AS (
+  SELECT business_id, trim(unnest(string_split(categories, ','))) AS category
+  FROM businesses WHERE business_id IS NOT NULL
+),
+cats AS (SELECT DISTINCT business_id, category FROM entries WHERE category <> '')
+SELECT c.category, p.month, sum(p.n) AS review_count, sum(p.rated) AS rated_reviews,
+       CASE WHEN sum(p.rated) > 0 THEN sum(p.stars_sum) / sum(p.rated) END AS mean_stars
+FROM per_business p JOIN cats c ON p.business_id = c.business_id
+GROUP BY c.category, p.month
+"""
+
+
 def cohort_trend_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly activity of each country's cohort split by the authors' gender, in date order."""
     inputs = Inputs(spark, data_dir)

@@ -19,6 +19,7 @@ CASES = {
     "cohort_trend": (A.cohort_trend, A.COHORT_TREND_SQL),
     "cohort_trend_by_gender": (A.cohort_trend_by_gender, A.COHORT_TREND_BY_GENDER_SQL),
     "cohort_retention": (A.cohort_retention, A.COHORT_RETENTION_SQL),
+    "business_category_trends": (A.business_category_trends, A.BUSINESS_CATEGORY_TRENDS_SQL),
     "gender_counts_daily": (A.gender_counts_daily, A.GENDER_COUNTS_DAILY_SQL),
     "gender_counts_monthly": (A.gender_counts_monthly, A.GENDER_COUNTS_MONTHLY_SQL),
     "signups_by_gender": (A.signups_by_gender, A.SIGNUPS_BY_GENDER_SQL),
@@ -36,3 +37,38 @@ def test_matches_sql(spark, data_root, folder, name):
     job, sql = CASES[name]
     data_dir = f"{data_root}/{folder}"
     assert_matches(job(spark, data_dir), duck(data_dir), sql)
+
+
+def test_category_trends_on_odd_rows(spark):
+    from revlens.operators import trends
+
+    businesses = spark.createDataFrame(
+        [
+            ("b1", "Food, Bars,  , Food"),
+            ("b1", "Pizza"),
+            ("b2", None),
+            ("b3", ""),
+            (None, "Ghost"),
+        ],
+        "business_id string, categories string",
+    )
+    reviews = spark.createDataFrame(
+        [
+            ("r1", "b1", 5.0, "2020-01-03"),
+            ("r1", "b1", 5.0, "2020-01-03"),
+            ("r2", "b1", 4.5, "2020-01-20 10:00:00"),
+            ("r3", "b1", 2.0, "2020-02-01"),
+            ("r4", "b1", 3.0, "not a date"),
+            ("r5", "b2", 1.0, "2020-01-05"),
+        ],
+        "review_id string, business_id string, stars double, date string",
+    )
+    got = {
+        (r.category, r.month.isoformat()): (r.review_count, r.rated_reviews, r.mean_stars)
+        for r in trends.category_trends(reviews, businesses).collect()
+    }
+    want = {}
+    for cat in ("Food", "Bars", "Pizza"):
+        want[(cat, "2020-01-31")] = (2, 1, 5.0)
+        want[(cat, "2020-02-29")] = (1, 1, 2.0)
+    assert got == want
