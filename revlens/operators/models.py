@@ -302,3 +302,33 @@ def predict(model, df: DataFrame, keep: list[str]) -> DataFrame:
         probs.alias("probabilities"),
         (arrays.argmax(probs) + 1).alias("predicted_stars"),
     )
+
+
+def neighbour_overlap(first: DataFrame, second: DataFrame, k: int = 10) -> DataFrame:
+    """How far two vector tables agree on each shared word's k nearest words.
+
+    For every word present in both (word, vector) tables: its nearest words in each (ranked
+    lists from ``synonyms``, each computed within its own table), how many they share and the
+    Jaccard index of the two lists. Words in only one table are left out.
+    """
+
+    def ranked_lists(vectors: DataFrame, name: str) -> DataFrame:
+        # At most k entries per word, so collecting one word's list is bounded.
+        return (
+            synonyms(vectors.select("word", "vector"), k=k)
+            .groupBy("word")
+            .agg(F.sort_array(F.collect_list(F.struct("rank", "synonym"))).alias("_l"))
+            .select("word", F.transform("_l", lambda x: x["synonym"]).alias(name))
+        )
+
+    a = ranked_lists(first, "first_neighbours")
+    b = ranked_lists(second, "second_neighbours")
+    shared = F.size(F.array_intersect("first_neighbours", "second_neighbours"))
+    union = F.size(F.array_union("first_neighbours", "second_neighbours"))
+    return a.join(b, "word").select(
+        "word",
+        "first_neighbours",
+        "second_neighbours",
+        shared.alias("shared"),
+        (shared / union).alias("jaccard"),
+    )

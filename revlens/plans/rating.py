@@ -66,6 +66,23 @@ def word_vectors_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.write_table(both, f"{out}/vectors")
 
 
+def gender_neighbour_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every word trained for both genders: its ten nearest words among women's reviews and
+    among men's, the number they share and their Jaccard index; a low overlap marks a word
+    used in different company by the two groups."""
+    vecs = word_vectors_by_gender(spark, data_dir)
+    overlap = models.neighbour_overlap(
+        vecs.where(F.col("gender") == FEMALE), vecs.where(F.col("gender") == MALE), k=10
+    )
+    return overlap.select(
+        "word",
+        F.col("first_neighbours").alias("female_neighbours"),
+        F.col("second_neighbours").alias("male_neighbours"),
+        "shared",
+        "jaccard",
+    )
+
+
 def word_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most similar other words of every trained word."""
     return models.synonyms(word_vectors(spark, data_dir), k=10)

@@ -197,3 +197,34 @@ def test_word_vectors_by_gender_skip_a_group_without_words(spark):
     assert models.has_trainable_words(docs.unionByName(
         spark.createDataFrame([(f"r{i}", ["often"]) for i in range(2, 8)], "review_id string, tokens array<string>")
     ))
+
+
+def test_neighbour_overlap_matches_brute_force(spark):
+    rng = np.random.default_rng(3)
+    words = [f"w{i}" for i in range(60)]
+    first = {w: rng.normal(size=8) for w in words[:50]}
+    # The second table shares most words; some vectors move, some words exist only here.
+    second = {w: (first[w] + rng.normal(scale=0.3, size=8)) if w in first and i % 4 else rng.normal(size=8)
+              for i, w in enumerate(words[10:])}
+
+    def frame(table):
+        rows = [(w, [float(x) for x in v]) for w, v in table.items()]
+        return spark.createDataFrame(rows, "word string, vector array<float>")
+
+    def brute(table, k):
+        names = sorted(table)
+        mat = np.array([_unit(np.float32(table[w])) for w in names])
+        out = {}
+        for i, w in enumerate(names):
+            sims = mat @ mat[i]
+            out[w] = sorted((j for j in range(len(names)) if j != i), key=lambda j: (-sims[j], names[j]))[:k]
+            out[w] = [names[j] for j in out[w]]
+        return out
+
+    got = {r.word: r for r in models.neighbour_overlap(frame(first), frame(second), k=5).collect()}
+    a, b = brute(first, 5), brute(second, 5)
+    assert set(got) == set(first) & set(second)
+    for w, r in got.items():
+        assert r.first_neighbours == a[w] and r.second_neighbours == b[w]
+        shared = len(set(a[w]) & set(b[w]))
+        assert r.shared == shared and abs(r.jaccard - shared / len(set(a[w]) | set(b[w]))) < 1e-12
