@@ -76,3 +76,44 @@ def top_terms(counts: DataFrame, keys: Sequence[str], k: int = TOP_K, count_col:
 def term_weights(df: DataFrame, text_col: str, keys: Sequence[str], k: int = TOP_K, stop_words=ENGLISH_STOP_WORDS) -> DataFrame:
     """The k most frequent content terms per group with their word-cloud weights."""
     return top_terms(term_counts(df, text_col, keys, stop_words), keys, k)
+
+
+def log_odds_contrast(
+    df: DataFrame, text_col: str, group_col: str, first, second, stop_words=ENGLISH_STOP_WORDS
+) -> DataFrame:
+    """Content terms scored by how much more typical they are of one group of texts than another.
+
+    The log-odds ratio with an informative Dirichlet prior (Monroe, Colaresi and Quinn, 2008),
+    the prior being the two groups' combined counts: for a term with counts y1 and y2 in groups
+    of n1 and n2 term occurrences, a = y1 + y2 and a0 = n1 + n2,
+
+        log_odds = ln((y1 + a) / (n1 + a0 - y1 - a)) - ln((y2 + a) / (n2 + a0 - y2 - a))
+        z_score  = log_odds / sqrt(1 / (y1 + a) + 1 / (y2 + a))
+
+    Positive values lean to ``first``. Columns: term, first_count, second_count, log_odds,
+    z_score; every term of either group is scored. Counts are combined map-side per term, and
+    the two totals come from one aggregate row.
+    """
+    g = F.col(group_col)
+    counts = term_counts(df.where(g.isin(first, second)), text_col, [group_col], stop_words)
+    wide = counts.groupBy("term").agg(
+        F.sum(F.when(g == F.lit(first), F.col("count")).otherwise(0)).alias("first_count"),
+        F.sum(F.when(g == F.lit(second), F.col("count")).otherwise(0)).alias("second_count"),
+    )
+    totals = counts.agg(
+        F.sum(F.when(g == F.lit(first), F.col("count")).otherwise(0)).alias("n1"),
+        F.sum(F.when(g == F.lit(second), F.col("count")).otherwise(0)).alias("n2"),
+    ).first()
+    n1, n2 = float(totals["n1"] or 0), float(totals["n2"] or 0)
+    y1 = F.col("first_count").cast("double")
+    y2 = F.col("second_count").cast("double")
+    a = y1 + y2
+    a0 = F.lit(n1 + n2)
+    delta = F.ln(F.try_divide(y1 + a, F.lit(n1) + a0 - y1 - a)) - F.ln(F.try_divide(y2 + a, F.lit(n2) + a0 - y2 - a))
+    return wide.select(
+        "term",
+        "first_count",
+        "second_count",
+        delta.alias("log_odds"),
+        (delta / F.sqrt(F.lit(1.0) / (y1 + a) + F.lit(1.0) / (y2 + a))).alias("z_score"),
+    )

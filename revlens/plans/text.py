@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from revlens.operators import corpus as corpus_ops
 from revlens.operators import features, phrases, sampling, terms
+from revlens.operators.prepare import FEMALE, MALE
 from revlens.plans.common import (
     SQL_BUSINESSES,
     SQL_USERS,
@@ -161,6 +162,47 @@ SELECT gender, rank, term, count, weight FROM ranked WHERE rank <= 200
 """
 
 
+def gender_term_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corpus terms by how much more typical they are of women's (positive) or men's reviews:
+    weighted log-odds with the combined corpus as prior, strongest female terms first."""
+    corpus = corpus_frame(Inputs(spark, data_dir))
+    scored = terms.log_odds_contrast(corpus, "review", "gender", FEMALE, MALE)
+    return scored.select(
+        "term",
+        F.col("first_count").alias("female_count"),
+        F.col("second_count").alias("male_count"),
+        "log_odds",
+        "z_score",
+    ).orderBy(F.col("z_score").desc(), "term")
+
+
+GENDER_TERM_CONTRAST_SQL = f"""
+WITH {SQL_CORPUS.strip()},
+texts AS (SELECT gender, review AS text FROM corpus WHERE gender IN (0, 1)),
+{_sql_terms('texts', 'gender').strip()},
+wide AS (
+  SELECT term, sum(CASE WHEN gender = 0 THEN count ELSE 0 END) AS y1,
+         sum(CASE WHEN gender = 1 THEN count ELSE 0 END) AS y2
+  FROM counts GROUP BY term
+),
+tot AS (SELECT sum(y1) AS n1, sum(y2) AS n2 FROM wide),
+parts AS (
+  SELECT term, y1, y2, y1 + y2 AS a, (SELECT n1 FROM tot) AS n1, (SELECT n2 FROM tot) AS n2,
+         (SELECT n1 + n2 FROM tot) AS a0
+  FROM wide
+),
+scored AS (
+  SELECT term, y1, y2, a,
+         ln(CASE WHEN n1 + a0 - y1 - a > 0 THEN (y1 + a) / (n1 + a0 - y1 - a) END)
+           - ln(CASE WHEN n2 + a0 - y2 - a > 0 THEN (y2 + a) / (n2 + a0 - y2 - a) END) AS delta
+  FROM parts
+)
+SELECT term, y1 AS female_count, y2 AS male_count, delta AS log_odds,
+       delta / sqrt(1.0 / (y1 + a) + 1.0 / (y2 + a)) AS z_score
+FROM scored
+"""
+
+
 def term_weights_by_stars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word-cloud weights of the corpus reviews of each star rating."""
     corpus = corpus_frame(Inputs(spark, data_dir)).where(F.col("stars").isNotNull())

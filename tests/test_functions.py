@@ -1,6 +1,7 @@
 """Column expressions on small hand-made rows, against plain Python versions of the rules."""
 
 import datetime as dt
+import math
 import random
 
 from pyspark.sql import functions as F
@@ -95,3 +96,22 @@ def test_unit_hash_is_md5_prefix(spark):
     got = _one(spark, lambda c: hashing.unit_hash(7, "sample", c), "abc")
     want = int(hashlib.md5(b"7:sample:abc").hexdigest()[:8], 16) / 2**32
     assert abs(got - want) < 1e-15
+
+
+def test_log_odds_contrast_by_hand_and_symmetric(spark):
+    from revlens.operators import terms
+
+    df = spark.createDataFrame(
+        [("a", "apple apple pear"), ("b", "pear pear apple"), ("b", None), ("c", "apple")],
+        "g string, text string",
+    )
+    got = {r.term: r for r in terms.log_odds_contrast(df, "text", "g", "a", "b").collect()}
+    # apple: y1 = 2, y2 = 1, n1 = n2 = 3, so a = 3, a0 = 6 and the ratio terms are 5/4 and 4/5.
+    delta = math.log(5 / 4) - math.log(4 / 5)
+    assert (got["apple"].first_count, got["apple"].second_count) == (2, 1)
+    assert abs(got["apple"].log_odds - delta) < 1e-12
+    assert abs(got["apple"].z_score - delta / math.sqrt(1 / 5 + 1 / 4)) < 1e-12
+    swapped = {r.term: r for r in terms.log_odds_contrast(df, "text", "g", "b", "a").collect()}
+    for term, r in got.items():
+        assert abs(r.log_odds + swapped[term].log_odds) < 1e-12
+        assert abs(r.z_score + swapped[term].z_score) < 1e-12

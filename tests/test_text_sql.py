@@ -13,6 +13,7 @@ CASES = {
     "term_weights": (T.term_weights, T.TERM_WEIGHTS_SQL),
     "term_weights_by_gender": (T.term_weights_by_gender, T.TERM_WEIGHTS_BY_GENDER_SQL),
     "term_weights_by_stars": (T.term_weights_by_stars, T.TERM_WEIGHTS_BY_STARS_SQL),
+    "gender_term_contrast": (T.gender_term_contrast, T.GENDER_TERM_CONTRAST_SQL),
     "phrase_scores": (T.phrase_scores, T.PHRASE_SCORES_SQL),
     "corpus_size": (T.corpus_size, T.CORPUS_SIZE_SQL),
     "proportional_sample": (T.proportional_sample, T.PROPORTIONAL_SAMPLE_SQL),
