@@ -41,10 +41,16 @@ MergeFn = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def replace_by_key(keys: list[str]) -> MergeFn:
-    """Stored rows whose key appears in the batch are replaced by the batch's row."""
+    """Stored rows whose key appears in the batch are replaced by the batch's row.
+
+    Keys match null-safely, so a key with a null part (an unknown country, say) is replaced
+    like any other instead of being kept twice.
+    """
 
     def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return stored.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
+        incoming = batch.select(*[F.col(k).alias(f"_in_{k}") for k in keys])
+        same = [stored[k].eqNullSafe(incoming[f"_in_{k}"]) for k in keys]
+        return stored.join(incoming, same, "left_anti").unionByName(batch)
 
     return merge
 

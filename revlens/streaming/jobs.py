@@ -9,9 +9,10 @@ trigger instead.
 
 Re-delivered reviews are removed with ``dropDuplicates('review_id')`` and no watermark, since
 a copy may arrive any time later; the state store holds one entry per review id, so the
-RocksDB state store is selected. Small aggregations run in complete mode and each micro-batch
-writes the current result; text deduplication runs in update mode and merges only the changed
-texts into a keyed table; row-level outputs are written per micro-batch. Nothing is ever
+RocksDB state store is selected. Small aggregations bounded by the calendar run in complete
+mode and each micro-batch writes the current result; per-user cohort counts and text
+deduplication run in update mode and merge only the changed keys into a keyed table;
+row-level outputs are written per micro-batch. Nothing is ever
 overwritten: every output folder is new and a commit ledger names the ones to read.
 """
 
@@ -145,11 +146,12 @@ def gender_counts_daily(spark, reviews_path, tips_path, users: DataFrame, out, c
 def cohort_trend_by_gender(
     spark, reviews_path, tips_path, businesses: DataFrame, users: DataFrame, out, checkpoint, max_files=1
 ) -> DataFrame:
-    """Gender-split cohort trends, recomputed after every micro-batch.
+    """Gender-split cohort trends over everything that has arrived.
 
-    The stream keeps one count per (source, user, month, country of the business); each
-    micro-batch turns that snapshot into cohorts and shares, so a user who joins a cohort
-    later has all earlier activity counted.
+    The stream keeps one count per (source, user, month, country of the business) and, in
+    update mode, merges only the counts a micro-batch changed into a keyed table. The trend
+    is computed from that table when read, so a user who joins a cohort later has all
+    earlier activity counted, and no micro-batch rewrites the whole table.
     """
     act = streaming_activity(spark, reviews_path, tips_path, max_files)
     lookup = trends.country_businesses(businesses)
@@ -160,12 +162,19 @@ def cohort_trend_by_gender(
         .agg(F.count(F.lit(1)).alias("n"))
     )
 
-    def finish(snapshot: DataFrame) -> DataFrame:
-        return trends.trend_by_gender_from_user_months(snapshot, users)
+    keys = ["source", "user_id", "month", "country"]
+    table = KeyedTable(spark, out, keys)
+    merge = replace_by_key(keys)
 
-    outputs = BatchOutputs(spark, out)
-    run_until_caught_up(user_months, checkpoint, outputs.sink(finish), "complete")
-    return outputs.latest()
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        # Updated keys carry their new totals, so they replace what is stored.
+        table.apply(batch, f"batch-{batch_id}", merge)
+
+    run_until_caught_up(user_months, checkpoint, sink, "update")
+    snapshot = table.read()
+    if snapshot is None:
+        snapshot = spark.createDataFrame([], user_months.schema)
+    return trends.trend_by_gender_from_user_months(snapshot, users)
 
 
 def review_ingest(spark, reviews_path, out, checkpoint, max_files=1) -> DataFrame:

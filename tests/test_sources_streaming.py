@@ -83,3 +83,38 @@ def test_streaming_ingest_drops_late_copies(spark, tmp_path):
     quarantined = jobs.BatchOutputs(spark, f"{out}/quarantine").all().select("review_id").collect()
     assert [r.review_id for r in quarantined] == ["r10"]
     assert table.where(F.col("review_id") == "r10").first().day is None
+
+
+def test_streaming_cohort_trend_resumes_and_replaces_unknown_country_counts(spark, tmp_path):
+    from revlens.plans.common import Inputs
+
+    inputs = Inputs(spark, fixture_tables.write(spark, str(tmp_path / "tables")))
+    # A later review by u2 at the business of an unmapped state, in a month u2 already has
+    # there: its stored count has a null country and must be replaced, not kept twice.
+    extra = ("r10", "u2", "b5", 3.0, "2016-04-20", "Unmapped again")
+    reviews = [(r, u, b, s, 0, 0, 0, t, d) for r, u, b, s, d, t in fixture_tables.REVIEWS + [extra]]
+    tips = [(u, b, t, d, 0) for _, u, b, _, d, t in fixture_tables.REVIEWS]
+    land_r, land_t = str(tmp_path / "reviews"), str(tmp_path / "tips")
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    _land(spark, reviews[:7], land_r, "f0", "reviews")
+    _land(spark, tips[:4], land_t, "f0", "tips")
+    jobs.cohort_trend_by_gender(spark, f"{land_r}/*", f"{land_t}/*", inputs.businesses, inputs.users, out, ck)
+    _land(spark, reviews[7:] + [reviews[0]], land_r, "f1", "reviews")
+    _land(spark, tips[4:], land_t, "f1", "tips")
+    got = jobs.cohort_trend_by_gender(
+        spark, f"{land_r}/*", f"{land_t}/*", inputs.businesses, inputs.users, out, ck
+    )
+    whole = trends.activity(
+        spark.createDataFrame(reviews, schemas.BY_TABLE["reviews"]),
+        spark.createDataFrame(tips, schemas.BY_TABLE["tips"]),
+    )
+    want = trends.cohort_trend_by_gender(whole, inputs.businesses, inputs.users)
+
+    def rows(df):
+        return sorted(
+            (r.country, r.source, r.gender, r.month.isoformat(), r.activity_count, round(r.share, 9))
+            for r in df.collect()
+        )
+
+    assert rows(got) == rows(want)
+    assert ("USA", "reviews", 1, "2016-04-30") in {r[:4] for r in rows(got)}
