@@ -367,3 +367,25 @@ def category_trends(raw_reviews: DataFrame, businesses: DataFrame) -> DataFrame:
             F.try_divide(F.sum("stars_sum").cast("double"), F.sum("rated")).alias("mean_stars"),
         )
     )
+
+
+def stars_by_gender(raw_reviews: DataFrame, users: DataFrame) -> DataFrame:
+    """Per author gender (0 or 1) and whole stars 1 to 5: the reviews (once per review_id) and
+    their share of that gender's rated reviews.
+
+    Reviews are reduced to (user, stars) counts before the join on ``user_id``, so the most
+    prolific author arrives as at most five rows. Reviews without valid stars, and authors of
+    unknown gender or missing from ``users``, are left out.
+    """
+    stars = whole_stars("stars")
+    per_user = (
+        unique_review_keys(raw_reviews, ["review_id", "user_id", "stars"])
+        .where(stars.isNotNull())
+        .groupBy("user_id", stars.alias("stars"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    known = users.where(F.col("gender").isin(FEMALE, MALE)).select("user_id", "gender")
+    counts = per_user.join(known, "user_id").groupBy("gender", "stars").agg(F.sum("n").alias("reviews"))
+    # At most five rows per gender in each window partition.
+    total = F.sum("reviews").over(Window.partitionBy("gender"))
+    return counts.select("gender", "stars", "reviews", (F.col("reviews") / total).alias("share"))

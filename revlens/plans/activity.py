@@ -270,6 +270,27 @@ GROUP BY c.category, p.month
 """
 
 
+def stars_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How women and men rate: each star value's share of the reviews by authors of each gender."""
+    inputs = Inputs(spark, data_dir)
+    return trends.stars_by_gender(inputs.raw.reviews, inputs.users).orderBy("gender", "stars")
+
+
+STARS_BY_GENDER_SQL = f"""
+WITH {SQL_USERS.strip()},
+uniq AS (SELECT DISTINCT review_id, user_id, stars FROM reviews),
+rated AS (SELECT user_id, {sql_whole_stars('stars')} AS stars FROM uniq),
+counts AS (
+  SELECT u.gender, r.stars, count(*) AS reviews
+  FROM rated r JOIN users u ON r.user_id = u.user_id
+  WHERE u.gender IN (0, 1) AND r.stars IS NOT NULL
+  GROUP BY u.gender, r.stars
+)
+SELECT gender, stars, reviews, reviews / sum(reviews) OVER (PARTITION BY gender) AS share
+FROM counts
+"""
+
+
 def cohort_trend_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly activity of each country's cohort split by the authors' gender, in date order."""
     inputs = Inputs(spark, data_dir)

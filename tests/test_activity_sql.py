@@ -20,6 +20,7 @@ CASES = {
     "cohort_trend_by_gender": (A.cohort_trend_by_gender, A.COHORT_TREND_BY_GENDER_SQL),
     "cohort_retention": (A.cohort_retention, A.COHORT_RETENTION_SQL),
     "business_category_trends": (A.business_category_trends, A.BUSINESS_CATEGORY_TRENDS_SQL),
+    "stars_by_gender": (A.stars_by_gender, A.STARS_BY_GENDER_SQL),
     "gender_counts_daily": (A.gender_counts_daily, A.GENDER_COUNTS_DAILY_SQL),
     "gender_counts_monthly": (A.gender_counts_monthly, A.GENDER_COUNTS_MONTHLY_SQL),
     "signups_by_gender": (A.signups_by_gender, A.SIGNUPS_BY_GENDER_SQL),
