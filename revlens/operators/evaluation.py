@@ -50,3 +50,20 @@ def balanced_accuracy(pred: DataFrame) -> DataFrame:
     return class_recall(pred).agg(
         F.count(F.lit(1)).cast("int").alias("classes"), F.avg("recall").alias("balanced_accuracy")
     )
+
+
+def accuracy_by_group(pred: DataFrame, group_col: str) -> DataFrame:
+    """Per value of ``group_col``: rows, correct, accuracy, classes present and balanced
+    accuracy (the unweighted mean of those classes' recalls), as the whole-set metrics are
+    defined, so a gap between groups shows where the classifier serves one group worse."""
+    per_class = pred.groupBy(group_col, "stars").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("stars") == F.col("predicted_stars")).alias("correct"),
+    )
+    return per_class.groupBy(group_col).agg(
+        F.sum("rows").alias("rows"),
+        F.sum("correct").alias("correct"),
+        (F.sum("correct") / F.sum("rows")).alias("accuracy"),
+        F.count(F.lit(1)).cast("int").alias("classes"),
+        F.avg(F.col("correct") / F.col("rows")).alias("balanced_accuracy"),
+    )

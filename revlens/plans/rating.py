@@ -222,6 +222,17 @@ def balanced_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.balanced_accuracy(rating_run(spark, data_dir).predictions)
 
 
+def accuracy_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test accuracy and balanced accuracy of the classifier on women's and on men's reviews.
+
+    Gender is not a feature of the model; this shows whether it rates one group's reviews
+    better than the other's.
+    """
+    run = rating_run(spark, data_dir)
+    genders = run.enc.corpus.select("review_id", "gender")
+    return evaluation.accuracy_by_group(run.predictions.join(genders, "review_id"), "gender").orderBy("gender")
+
+
 def score_all_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted stars of every review with usable text, written as a table."""
     run = rating_run(spark, data_dir)

@@ -373,7 +373,7 @@ class Encoded:
         self.spark = spark
         self.inputs = Inputs(spark, data_dir)
         self.out = storage.run_dir(spark, job)
-        corpus = storage.write_table(corpus_frame(self.inputs), f"{self.out}/corpus")
+        self.corpus = corpus = storage.write_table(corpus_frame(self.inputs), f"{self.out}/corpus")
         split = sampling.stratified_split(sampling.proportional_sample(corpus))
         self.split = storage.write_table(
             split.select("review_id", "stars", "split"), f"{self.out}/split"

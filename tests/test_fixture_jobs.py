@@ -210,6 +210,22 @@ def test_metrics_example(spark):
     assert empty.rows == 0 and empty.accuracy is None
 
 
+def test_accuracy_by_group_equals_metrics_of_each_group(spark):
+    rng = random.Random(5)
+    data = [(rng.choice([0, 1]), rng.randint(1, 5), rng.randint(1, 5)) for _ in range(400)]
+    data += [(1, 4, 4)] * 30
+    pred = spark.createDataFrame(data, "gender int, stars int, predicted_stars int")
+    got = {r.gender: r for r in evaluation.accuracy_by_group(pred, "gender").collect()}
+    assert set(got) == {0, 1}
+    for g, r in got.items():
+        part = pred.where(F.col("gender") == g)
+        acc = evaluation.accuracy(part).first()
+        bal = evaluation.balanced_accuracy(part).first()
+        assert (r.rows, r.correct, r.classes) == (acc.rows, acc.correct, bal.classes)
+        assert abs(r.accuracy - acc.accuracy) < 1e-12
+        assert abs(r.balanced_accuracy - bal.balanced_accuracy) < 1e-12
+
+
 def test_document_vectors_match_numpy(spark):
     import numpy as np
 
