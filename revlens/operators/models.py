@@ -108,7 +108,10 @@ def vectors_table(model, center: bool = True) -> DataFrame:
     )
 
 
-SYNONYM_BLOCK = 2_000
+# Words per block in exact nearest-word search: every vector is copied once per block, so
+# larger blocks mean less shuffle; query rows are scored QUERY_CHUNK at a time.
+SYNONYM_BLOCK = 8_000
+QUERY_CHUNK = 1_024
 
 
 def synonyms(
@@ -167,30 +170,40 @@ def synonyms(
     def best_in_block(qdf: pd.DataFrame, cdf: pd.DataFrame) -> pd.DataFrame:
         if qdf.empty or cdf.empty:
             return empty()
+        qw = qdf["q_word"].to_numpy().astype(str)
         qm = np.stack(qdf["q_v"].to_numpy())
         cw = cdf["c_word"].to_numpy().astype(str)
         order = np.argsort(cw, kind="stable")
         cw = cw[order]
         cm = np.stack(cdf["c_v"].to_numpy())[order]
-        sims = qm @ cm.T
         out = []
-        for row, word in enumerate(qdf["q_word"].to_numpy()):
-            s = sims[row].copy()
-            s[cw == word] = -np.inf
-            take = min(k, int(np.isfinite(s).sum()))
-            if take == 0:
-                continue
-            # Candidates are in word order, so a stable sort on -similarity breaks ties by word.
-            best = np.argsort(-s, kind="stable")[:take]
-            out.append(
-                pd.DataFrame(
-                    {
-                        "word": np.full(take, word, dtype=object),
-                        "synonym": cw[best].astype(object),
-                        "similarity": s[best].astype("float64"),
-                    }
+        # Query rows are scored in chunks, so memory stays at chunk x block similarities.
+        for start in range(0, len(qw), QUERY_CHUNK):
+            sims = qm[start : start + QUERY_CHUNK] @ cm.T
+            words = qw[start : start + QUERY_CHUNK]
+            sims[words[:, None] == cw[None, :]] = -np.inf
+            if sims.shape[1] > k:
+                # The k-th best score per row; every candidate at or above it is a contender,
+                # so ties at the boundary are all kept and ordered below.
+                kth = np.partition(sims, sims.shape[1] - k, axis=1)[:, sims.shape[1] - k]
+            else:
+                kth = np.full(len(words), -np.inf)
+            for row, word in enumerate(words):
+                s = sims[row]
+                cand = np.flatnonzero((s >= kth[row]) & np.isfinite(s))
+                if cand.size == 0:
+                    continue
+                # Candidates are in word order, so a stable sort on -similarity breaks ties by word.
+                best = cand[np.argsort(-s[cand], kind="stable")[:k]]
+                out.append(
+                    pd.DataFrame(
+                        {
+                            "word": np.full(best.size, word, dtype=object),
+                            "synonym": cw[best].astype(object),
+                            "similarity": s[best].astype("float64"),
+                        }
+                    )
                 )
-            )
         return pd.concat(out, ignore_index=True) if out else empty()
 
     partial = q.groupBy("qb", "cb").cogroup(c.groupBy("qb", "cb")).applyInPandas(

@@ -228,3 +228,26 @@ def test_neighbour_overlap_matches_brute_force(spark):
         assert r.first_neighbours == a[w] and r.second_neighbours == b[w]
         shared = len(set(a[w]) & set(b[w]))
         assert r.shared == shared and abs(r.jaccard - shared / len(set(a[w]) | set(b[w]))) < 1e-12
+
+
+def test_synonyms_break_boundary_ties_by_word(spark, monkeypatch):
+    monkeypatch.setattr(models, "QUERY_CHUNK", 3)
+    rng = np.random.default_rng(9)
+    directions = rng.normal(size=(4, 6))
+    # Forty words over four directions, scaled by powers of two so that normalising gives
+    # bit-identical unit vectors: most similarities tie exactly, also at the k-th place.
+    table = {f"w{i:02d}": directions[i % 4] * 2.0 ** (i % 3) for i in range(40)}
+    df = spark.createDataFrame(
+        [(w, [float(x) for x in v]) for w, v in table.items()], "word string, vector array<float>"
+    )
+    names = sorted(table)
+    mat = np.array([_unit(np.float32(table[w])) for w in names])
+    for block in (8_000, 7):
+        got = models.synonyms(df, k=10, block=block).collect()
+        by_word = {}
+        for r in got:
+            by_word.setdefault(r.word, []).append((r["rank"], r.synonym))
+        for i, w in enumerate(names):
+            sims = mat @ mat[i]
+            want = sorted((j for j in range(len(names)) if j != i), key=lambda j: (-sims[j], names[j]))[:10]
+            assert [s for _, s in sorted(by_word[w])] == [names[j] for j in want]
