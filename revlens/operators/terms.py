@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions import text
+from revlens.sources import storage
 
 # The English stop-word list that ships with Spark ML (StopWordsRemover, "english"), in its
 # own order: 181 words.
@@ -92,10 +93,11 @@ def log_odds_contrast(
 
     Positive values lean to ``first``. Columns: term, first_count, second_count, log_odds,
     z_score; every term of either group is scored. Counts are combined map-side per term, and
-    the two totals come from one aggregate row.
+    the two totals come from one aggregate row of the written counts.
     """
     g = F.col(group_col)
-    counts = term_counts(df.where(g.isin(first, second)), text_col, [group_col], stop_words)
+    # Written once (one row per term and group), so the texts are tokenized in one pass only.
+    counts = storage.cut_lineage(term_counts(df.where(g.isin(first, second)), text_col, [group_col], stop_words))
     wide = counts.groupBy("term").agg(
         F.sum(F.when(g == F.lit(first), F.col("count")).otherwise(0)).alias("first_count"),
         F.sum(F.when(g == F.lit(second), F.col("count")).otherwise(0)).alias("second_count"),
