@@ -38,24 +38,33 @@ class SnapshotTable:
     def ledger_path(self) -> str:
         return f"{self.path}/ledger"
 
-    def _ledger(self) -> list:
-        ledger = read_if_exists(self.spark, self.ledger_path, LEDGER_SCHEMA)
-        # One row per applied batch: a small table.
-        return [] if ledger is None else sorted(ledger.collect(), key=lambda r: r.seq)
+    def _ledger(self) -> DataFrame | None:
+        return read_if_exists(self.spark, self.ledger_path, LEDGER_SCHEMA)
+
+    def _last(self):
+        """The latest ledger row (a top-1, so the ledger itself never reaches the driver)."""
+        ledger = self._ledger()
+        return None if ledger is None else ledger.orderBy(F.col("seq").desc()).first()
+
+    def has_applied(self, batch_id: str) -> bool:
+        ledger = self._ledger()
+        return ledger is not None and ledger.where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
     def applied(self) -> set[str]:
-        return {r.batch_id for r in self._ledger()}
+        """Every applied batch id (one per batch: for inspection, not for each apply)."""
+        ledger = self._ledger()
+        return set() if ledger is None else {r.batch_id for r in ledger.select("batch_id").collect()}
 
     def read(self) -> DataFrame | None:
-        rows = self._ledger()
-        return None if not rows else self.spark.read.parquet(rows[-1].version)
+        last = self._last()
+        return None if last is None else self.spark.read.parquet(last.version)
 
     def apply(self, batch: DataFrame, batch_id: str, fold: FoldFn, after_write=None) -> bool:
-        rows = self._ledger()
-        if batch_id in {r.batch_id for r in rows}:
+        if self.has_applied(batch_id):
             return False
-        current = None if not rows else self.spark.read.parquet(rows[-1].version)
-        seq = (rows[-1].seq + 1) if rows else 0
+        last = self._last()
+        current = None if last is None else self.spark.read.parquet(last.version)
+        seq = 0 if last is None else last.seq + 1
         version = f"{self.path}/versions/{seq:08d}-{uuid.uuid4().hex}"
         fold(current, batch).write.mode("errorifexists").parquet(version)
         if after_write is not None:

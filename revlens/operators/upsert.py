@@ -69,21 +69,36 @@ class KeyedTable:
     def bucket_of(self) -> F.Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
-    def _ledger(self) -> list:
-        ledger = read_if_exists(self.spark, self.ledger_path, LEDGER_SCHEMA)
-        # One row per applied batch: a small table.
-        return [] if ledger is None else sorted(ledger.collect(), key=lambda r: r.seq)
+    def _ledger(self) -> DataFrame | None:
+        return read_if_exists(self.spark, self.ledger_path, LEDGER_SCHEMA)
 
-    def applied(self) -> set[str]:
-        return {r.batch_id for r in self._ledger()}
+    def has_applied(self, batch_id: str) -> bool:
+        """Whether ``batch_id`` is in the ledger; a filter, so the ledger never reaches the driver."""
+        ledger = self._ledger()
+        return ledger is not None and ledger.where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
-    def _latest(self, rows) -> dict[int, str]:
-        """The folder holding the current rows of each bucket."""
-        latest: dict[int, str] = {}
-        for r in rows:
-            for b in r.buckets:
-                latest[b] = f"{r.version}/{BUCKET}={b}"
-        return latest
+    def applied(self) -> set[str]:
+        """Every applied batch id (one per batch: for inspection, not for each apply)."""
+        ledger = self._ledger()
+        return set() if ledger is None else {r.batch_id for r in ledger.select("batch_id").collect()}
+
+    def _state(self) -> tuple[dict[int, str], int]:
+        """The folder holding each bucket's current rows, and the last sequence number.
+
+        One aggregate over the ledger: at most ``buckets`` + 1 rows reach the driver, however
+        many batches have been applied.
+        """
+        ledger = self._ledger()
+        if ledger is None:
+            return {}, -1
+        rows = (
+            ledger.select("seq", "version", F.explode_outer("buckets").alias("b"))
+            .groupBy("b")
+            .agg(F.max_by("version", "seq").alias("version"), F.max("seq").alias("seq"))
+            .collect()
+        )
+        latest = {r.b: f"{r.version}/{BUCKET}={r.b}" for r in rows if r.b is not None}
+        return latest, max((r.seq for r in rows), default=-1)
 
     def _read_buckets(self, latest: dict[int, str], only=None) -> DataFrame | None:
         paths = [p for b, p in sorted(latest.items()) if only is None or b in only]
@@ -93,19 +108,19 @@ class KeyedTable:
         return self.spark.read.parquet(*paths).withColumn(BUCKET, self.bucket_of())
 
     def read(self) -> DataFrame | None:
-        df = self._read_buckets(self._latest(self._ledger()))
+        df = self._read_buckets(self._state()[0])
         return None if df is None else df.drop(BUCKET)
 
     def apply(self, batch: DataFrame, batch_id: str, merge: MergeFn, after_write=None) -> bool:
         """Merge ``batch`` (rows keyed like the table); False when it was applied before."""
-        rows = self._ledger()
-        if batch_id in {r.batch_id for r in rows}:
+        if self.has_applied(batch_id):
             return False
+        latest, last_seq = self._state()
         keyed = cut_lineage(batch.withColumn(BUCKET, self.bucket_of()))
         touched = sorted(r[BUCKET] for r in keyed.select(BUCKET).distinct().collect())
-        stored = self._read_buckets(self._latest(rows), set(touched))
+        stored = self._read_buckets(latest, set(touched))
         merged = keyed if stored is None else merge(stored, keyed)
-        seq = (rows[-1].seq + 1) if rows else 0
+        seq = last_seq + 1
         version = f"{self.path}/data/v={seq:08d}-{uuid.uuid4().hex}"
         merged.write.mode("errorifexists").partitionBy(BUCKET).parquet(version)
         if after_write is not None:

@@ -152,6 +152,14 @@ def test_keyed_table_upsert_and_repeat(spark):
     assert table.apply(b2, "b2", merge)
     assert not table.apply(b1, "b1", merge)
     assert sorted(tuple(r) for r in table.read().select("k", "v").collect()) == [("a", 1), ("b", 20), ("c", 3)]
+    # An empty batch commits a ledger row without buckets; later batches still see every bucket.
+    assert table.apply(b1.limit(0), "empty", merge)
+    assert table.apply(spark.createDataFrame([("a", 5), (None, 7)], "k string, v int"), "b3", merge)
+    assert table.apply(spark.createDataFrame([(None, 8)], "k string, v int"), "b4", merge)
+    got = sorted((r.k or "", r.v) for r in table.read().select("k", "v").collect())
+    assert got == [("", 8), ("a", 5), ("b", 20), ("c", 3)]
+    assert table.applied() == {"b1", "b2", "empty", "b3", "b4"}
+    assert sorted(r.seq for r in spark.read.parquet(table.ledger_path).collect()) == [0, 1, 2, 3, 4]
 
 
 def test_snapshot_fold_survives_interruption(spark):
