@@ -97,8 +97,18 @@ class BatchOutputs:
         return sorted(first.items())
 
     def latest(self) -> DataFrame:
-        """The output of the last batch: for complete mode, the whole current result."""
-        return self.spark.read.parquet(self._paths()[-1][1])
+        """The output of the last batch: for complete mode, the whole current result.
+
+        A top-1 over the commits (the first committed folder of the highest batch id), so
+        the commit list never reaches the driver.
+        """
+        commits = read_if_exists(self.spark, self.ledger, COMMITS_SCHEMA)
+        last = None if commits is None else (
+            commits.groupBy("batch_id").agg(F.min("path").alias("path")).orderBy(F.col("batch_id").desc()).first()
+        )
+        if last is None:
+            raise RuntimeError(f"no committed micro-batch under {self.out}")
+        return self.spark.read.parquet(last.path)
 
     def all(self) -> DataFrame:
         """The outputs of every batch together: for append mode, everything written."""
