@@ -55,6 +55,7 @@ def run_until_caught_up(stream: DataFrame, checkpoint: str, sink, mode: str) ->
     query.awaitTermination()
 
 
+BATCH_COL = "_batch"
 COMMITS_SCHEMA = StructType(
     [StructField("batch_id", LongType()), StructField("path", StringType())]
 )
@@ -63,9 +64,11 @@ COMMITS_SCHEMA = StructType(
 class BatchOutputs:
     """Micro-batch outputs under ``out``, written once per batch and never overwritten.
 
-    Each batch is written to a fresh folder, then a row naming it is appended to a small
-    commit ledger. A batch that is executed again after a failure writes another folder; the
-    ledger keeps the first committed one, and uncommitted folders are never read.
+    Each batch is written to a fresh partition folder ``rows/_batch=<id>-<unique>``, then a
+    row naming it is appended to a small commit ledger. A batch that is executed again after
+    a failure sees the same input and writes another folder; readers take one committed
+    folder per batch (the smallest path), and uncommitted folders are never read. All batches live under one root, so reading them is
+    one scan joined to the committed folder names, however many batches there are.
     """
 
     def __init__(self, spark: SparkSession, out: str):
@@ -76,10 +79,14 @@ class BatchOutputs:
     def ledger(self) -> str:
         return f"{self.out}/commits"
 
+    @property
+    def root(self) -> str:
+        return f"{self.out}/rows"
+
     def sink(self, transform=None):
         def write(batch: DataFrame, batch_id: int) -> None:
             df = batch if transform is None else transform(batch)
-            path = f"{self.out}/batches/{batch_id:010d}-{uuid.uuid4().hex}"
+            path = f"{self.root}/{BATCH_COL}={batch_id:010d}-{uuid.uuid4().hex}"
             df.write.mode("errorifexists").parquet(path)
             self.spark.createDataFrame([(batch_id, path)], COMMITS_SCHEMA).write.mode(
                 "append"
@@ -87,32 +94,32 @@ class BatchOutputs:
 
         return write
 
-    def _paths(self) -> list[tuple[int, str]]:
+    def _committed(self) -> DataFrame | None:
+        """(batch_id, path) of one committed folder (the smallest path) of every batch."""
         commits = read_if_exists(self.spark, self.ledger, COMMITS_SCHEMA)
-        # One row per micro-batch: a small table.
-        rows = [] if commits is None else commits.collect()
-        first: dict[int, str] = {}
-        for r in sorted(rows, key=lambda r: (r.batch_id, r.path)):
-            first.setdefault(r.batch_id, r.path)
-        return sorted(first.items())
+        return None if commits is None else commits.groupBy("batch_id").agg(F.min("path").alias("path"))
 
     def latest(self) -> DataFrame:
         """The output of the last batch: for complete mode, the whole current result.
 
-        A top-1 over the commits (the first committed folder of the highest batch id), so
-        the commit list never reaches the driver.
+        A top-1 over the commits, so the commit list never reaches the driver.
         """
-        commits = read_if_exists(self.spark, self.ledger, COMMITS_SCHEMA)
-        last = None if commits is None else (
-            commits.groupBy("batch_id").agg(F.min("path").alias("path")).orderBy(F.col("batch_id").desc()).first()
-        )
+        committed = self._committed()
+        last = None if committed is None else committed.orderBy(F.col("batch_id").desc()).first()
         if last is None:
             raise RuntimeError(f"no committed micro-batch under {self.out}")
         return self.spark.read.parquet(last.path)
 
     def all(self) -> DataFrame:
-        """The outputs of every batch together: for append mode, everything written."""
-        return self.spark.read.parquet(*[p for _, p in self._paths()])
+        """The outputs of every committed batch together: for append mode, everything written."""
+        committed = self._committed()
+        if committed is None:
+            raise RuntimeError(f"no committed micro-batch under {self.out}")
+        names = committed.select(
+            F.regexp_extract("path", f"{BATCH_COL}=([^/]+)$", 1).alias(BATCH_COL)
+        )
+        rows = self.spark.read.option("basePath", self.root).parquet(self.root)
+        return rows.join(names, BATCH_COL, "left_semi").drop(BATCH_COL)
 
 
 def streaming_activity(spark: SparkSession, reviews_path: str, tips_path: str, max_files: int = 1) -> DataFrame:

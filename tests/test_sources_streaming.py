@@ -118,3 +118,20 @@ def test_streaming_cohort_trend_resumes_and_replaces_unknown_country_counts(spar
 
     assert rows(got) == rows(want)
     assert ("USA", "reviews", 1, "2016-04-30") in {r[:4] for r in rows(got)}
+
+
+def test_batch_outputs_read_one_committed_folder_per_batch(spark, tmp_path):
+    outputs = jobs.BatchOutputs(spark, str(tmp_path / "out"))
+    sink = outputs.sink()
+    sink(spark.createDataFrame([(1,), (2,)], "v int"), 0)
+    # Batch 1 executed twice (a retry after a failure): both commit, one of them is read.
+    sink(spark.createDataFrame([(3,)], "v int"), 1)
+    sink(spark.createDataFrame([(30,)], "v int"), 1)
+    # A folder written by a batch that failed before its commit is never read.
+    spark.createDataFrame([(99,)], "v int").write.parquet(f"{outputs.root}/{jobs.BATCH_COL}=0000000002-lost")
+    sink(spark.createDataFrame([(4,)], "v int"), 2)
+    first_of_1 = sorted(r.path for r in spark.read.parquet(outputs.ledger).where("batch_id = 1").collect())[0]
+    want_1 = [r.v for r in spark.read.parquet(first_of_1).collect()]
+    assert sorted(r.v for r in outputs.all().collect()) == sorted([1, 2, 4] + want_1)
+    assert [r.v for r in outputs.latest().collect()] == [4]
+    assert outputs.all().columns == ["v"]
