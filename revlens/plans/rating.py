@@ -247,11 +247,13 @@ def rating_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
     acc = evaluation.accuracy(pred).first()
     bal = evaluation.balanced_accuracy(pred).first()
     last = run.rounds[-1]
+    # One pass over the split: a row per split name.
+    sizes = {r.split: r["count"] for r in run.enc.split.groupBy("split").count().collect()}
     figures = [
-        ("corpus_rows", float(spark.read.parquet(f"{run.out}/corpus").count())),
-        ("train_rows", float(run.enc.split.where("split = 'train'").count())),
-        ("validation_rows", float(run.enc.split.where("split = 'validation'").count())),
-        ("test_rows", float(run.enc.split.where("split = 'test'").count())),
+        ("corpus_rows", float(run.enc.corpus.count())),
+        ("train_rows", float(sizes.get("train", 0))),
+        ("validation_rows", float(sizes.get("validation", 0))),
+        ("test_rows", float(sizes.get("test", 0))),
         ("vocabulary_words", float(run.enc.vocabulary.count())),
         ("pretrained_vectors", float(run.table.where("pretrained").count())),
         ("rounds", float(len(run.rounds))),
