@@ -254,7 +254,16 @@ def test_empty_cohort_and_unknown_country(spark, folder):
 
 
 def test_no_python_udf_in_trend_plans(spark, folder):
-    for job in (activity.cohort_trend_by_gender, activity.gender_counts_daily, text.labelled_corpus):
+    jobs = (
+        activity.cohort_trend_by_gender,
+        activity.cohort_retention,
+        activity.business_category_trends,
+        activity.stars_by_gender,
+        activity.gender_counts_daily,
+        text.labelled_corpus,
+        text.gender_term_contrast,
+    )
+    for job in jobs:
         buf = io.StringIO()
         with contextlib.redirect_stdout(buf):
             job(spark, folder).explain("formatted")
