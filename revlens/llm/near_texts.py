@@ -156,8 +156,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 
     Two texts are linked when their sets of five-word shingles share at least ``percent`` of
     their union. Returns one row per row of ``docs``: doc_id, n_shingles, component_id (the
-    smallest doc_id of the group) and text_key (xxhash64 of the text). A text that is null or
-    has no word is linked with nothing; other columns are ignored.
+    smallest doc_id of the group), group (the same for all of a group's rows) and text_key
+    (xxhash64 of the text). A text that is null or has no word is linked with nothing and has no
+    group; other columns are ignored.
     """
     sketches = cut_lineage(_sketch(docs))
     classes = (
@@ -208,5 +209,26 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     named = sketches.join(groups, "class", "left").withColumn("component", F.coalesce("component", "class"))
     smallest = named.where("class is not null").groupBy("component").agg(F.min("doc_id").alias("smallest"))
     return named.join(smallest, "component", "left").select(
-        "doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"), "text_key"
+        "doc_id",
+        "n_shingles",
+        F.coalesce("smallest", "doc_id").alias("component_id"),
+        F.col("component").alias("group"),
+        "text_key",
     )
+
+
+def drop_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
+    """The rows of ``docs``, all columns, with one row left of each group of near duplicates.
+
+    The row with the smallest doc_id stays; an id and text that repeat are one document.
+    """
+    groups = near_duplicates(docs, percent)
+    row = F.struct("doc_id", "text_key")
+    first = groups.where("group is not null").groupBy("group").agg(
+        F.min_by(row, F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("_row")
+    )
+    kept = first.select("_row").unionAll(groups.where("group is null").select(row))
+    keyed = docs.withColumn(
+        "_row", F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"))
+    )
+    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")

@@ -156,6 +156,12 @@ def scan_secrets(docs: DataFrame, path: str = "source", labelled: DataFrame | No
     )
 
 
+def document_findings(docs: DataFrame, path: str = "source", labelled: DataFrame | None = None) -> DataFrame:
+    """The findings of ``scan_secrets`` for every row of ``docs``: doc_id, nth, value, path, verdict."""
+    keys = docs.where(F.col("text").rlike(CANDIDATE)).select("doc_id", *_document_key(docs, "text", path))
+    return keys.join(scan_secrets(docs, path, labelled), ["text_key", "text_bytes"]).drop("text_key", "text_bytes")
+
+
 def redact_secrets(
     docs: DataFrame, path: str = "source", labelled: DataFrame | None = None, mask: str = "<secret>"
 ) -> DataFrame:
