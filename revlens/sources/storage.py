@@ -1,9 +1,9 @@
 """Where jobs write their tables, and how.
 
 Persistent outputs and lineage cuts go under the shared folder the cluster names in
-``spark.checkpoint.dir`` (or the one set with ``SparkContext.setCheckpointDir``). A
-machine-local temporary folder would vanish with the executor that wrote it, so there is no
-fallback to one.
+``spark.checkpoint.dir`` (or the one set with ``SparkContext.setCheckpointDir``); where neither
+is set, under the session's warehouse, which every executor reaches too. A machine-local
+temporary folder would vanish with the executor that wrote it, so there is no fallback to one.
 """
 
 from __future__ import annotations
@@ -15,17 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as configured for this session."""
+    """The folder that this session's executors share."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    raise RuntimeError(
-        "no shared folder configured: set spark.checkpoint.dir (or call "
-        "SparkContext.setCheckpointDir) to a location every executor can reach"
-    )
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
