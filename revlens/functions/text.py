@@ -23,7 +23,7 @@ ASCII_PUNCT_CHARS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum
 
 # A word-cloud term: a letter, digit or underscore followed by one or more of those or an
 # apostrophe, matched leftmost-longest.
-TERM = r"[\p{L}\p{N}_][\p{L}\p{N}_']+"
+TERM = r"[\p{L}\p{Nd}_][\p{L}\p{Nd}_']+"
 
 # A term made only of digits.
 DIGITS_ONLY = r"^[0-9\p{Nd}]+$"

@@ -15,9 +15,8 @@ BUSINESS_MAX_ROWS = 2_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
 
-    The check runs a small job (``limit(max_rows + 1).count()``); the bound is what keeps the
+    The check counts the rows where they are, in a job of its own; the bound is what keeps the
     broadcast from growing with the data. A larger table is returned unmarked, so the join
     shuffles both sides on the key and adaptive execution handles any skew.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df

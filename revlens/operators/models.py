@@ -104,10 +104,22 @@ def vectors_table(model, center: bool = True) -> DataFrame:
         F.transform(
             F.arrays_zip(vector_to_array("vector").alias("v"), offset.alias("m")),
             lambda p: (p["v"] - p["m"]).cast("float"),
-        ).alias("vector"),
+        ).alias("centred"),
+        vector_to_array("vector", "float32").alias("vector"),
+    ).select(
+        "word",
+        # The only word of a vocabulary is its own mean; it keeps its vector.
+        F.when(F.exists("centred", lambda x: x != 0), F.col("centred")).otherwise(F.col("vector")).alias("vector"),
     )
 
 
+def train_word_vectors(docs: DataFrame, tokens_col: str = "tokens") -> DataFrame:
+    """(word, vector) of every word seen often enough; no rows where there is none."""
+    if not has_trainable_words(docs, tokens_col):
+        return docs.sparkSession.createDataFrame([], "word string, vector array<float>")
+    return vectors_table(fit_word_vectors(docs, tokens_col))
+
+
 # Words per block in exact nearest-word search: every vector is copied once per block, so
 # larger blocks mean less shuffle; query rows are scored QUERY_CHUNK at a time.
 SYNONYM_BLOCK = 8_000

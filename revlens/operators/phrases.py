@@ -8,7 +8,7 @@ two tokens with ``_`` and never overlapping merges: the earlier pair wins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.operators.joins import broadcast_if_small
@@ -31,6 +31,11 @@ def adjacent_pairs(docs: DataFrame, id_col: str = "review_id", tokens_col: str =
     ).where(F.col("word_b").isNotNull())
 
 
+def pair_score(pairs: Column, min_count: int, first: Column, second: Column, vocabulary: float) -> Column:
+    """How much oftener two words meet than their own counts suggest, in double precision."""
+    return (pairs - min_count).cast("double") / (first.cast("double") * second.cast("double")) * vocabulary
+
+
 def phrase_scores(
     docs: DataFrame,
     min_count: int = MIN_COUNT,
@@ -60,11 +65,7 @@ def phrase_scores(
     a = words.select(F.col("word").alias("word_a"), F.col("n").alias("count_a"))
     b = words.select(F.col("word").alias("word_b"), F.col("n").alias("count_b"))
     scored = frequent.join(a, "word_a").join(b, "word_b")
-    score = (
-        (F.col("pair_count") - F.lit(min_count)).cast("double")
-        / (F.col("count_a") * F.col("count_b")).cast("double")
-        * F.lit(float(vocab_size))
-    )
+    score = pair_score(F.col("pair_count"), min_count, F.col("count_a"), F.col("count_b"), float(vocab_size))
     return scored.select(
         "word_a",
         "word_b",

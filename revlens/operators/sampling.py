@@ -9,6 +9,8 @@ superset, so no ranking window ever holds a whole class of the corpus.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -90,8 +92,8 @@ def stratified_split(
     """Assign each sample row to train, validation or test, stratified by stars, then cap.
 
     Per class of n rows ordered by u('split', review_id), then review_id: the first
-    floor(0.2 n) are validation; of the remaining m rows the last floor(0.1 m) are test; the
-    rest are train. Then each split keeps at most its cap rows, the smallest u('cap', ...).
+    floor(validation_split n) are validation; of the remaining m rows the last
+    floor(validation_split / 2 m) are test; the rest are train. Then each split keeps at most its cap rows, the smallest u('cap', ...).
 
     The ranking window is partitioned by class over the sample, whose size is bounded by the
     sample's target; a whole corpus is split with ``hash_threshold_split`` instead.
@@ -103,12 +105,12 @@ def stratified_split(
     ranked = rows.withColumn("_r", F.row_number().over(by_class.orderBy(u, F.col("review_id"))) - 1).withColumn(
         "_n", F.count(F.lit(1)).over(by_class)
     )
-    # Integer arithmetic keeps the floors exact: floor(0.2 n) and floor(0.1 m).
-    v_tenths = int(round(validation_split * 10))
-    t_tenths = int(round(validation_split * 10 / 2))
-    n_val = F.floor(F.col("_n") * v_tenths / 10)
+    # Whole numerators and denominators keep the floors exact.
+    val_share = Fraction(str(validation_split))
+    test_share = val_share / 2
+    n_val = F.floor(F.col("_n") * val_share.numerator / val_share.denominator)
     rest = F.col("_n") - n_val
-    n_test = F.floor(rest * t_tenths / 10)
+    n_test = F.floor(rest * test_share.numerator / test_share.denominator)
     split = (
         F.when(F.col("_r") < n_val, F.lit("validation"))
         .when(F.col("_r") >= F.col("_n") - n_test, F.lit("test"))

@@ -5,28 +5,21 @@
   whose estimate is small enough that they could hold at most ``exact_below`` users are then
   counted exactly, so small cohorts carry no estimation error; that exact pass only touches
   the rows of those small cohorts.
-* Frequent terms: every partition reports its own ``local_k`` most frequent terms (memory
-  bounded by that partition's distinct terms); the union of those lists, cut to the
-  ``candidates`` terms with the highest summed local counts, is the candidate set. Candidates
-  are then counted exactly in one more pass with the candidate set broadcast, so every listed
-  count is exact and the ranking among candidates is exact.
+* Frequent terms: one frequent-items sketch per group (``approx_top_k``). It tracks a bounded
+  number of terms, is merged map-side, and keeps every term whose count exceeds the sketch's
+  error, wherever its occurrences lie.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from revlens.operators import terms as terms_ops
-from revlens.operators.joins import broadcast_if_small
-from revlens.sources import storage
 
 RSD = 0.01
 EXACT_BELOW = 1_000
-# Candidate lists above this many rows (groups x candidates) are joined by shuffle instead.
-CANDIDATES_MAX_ROWS = 2_000_000
+TRACKED_TERMS = 1_000_000
 
 
 def approx_cohort_sizes(country_rows: DataFrame, rsd: float = RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
@@ -50,46 +43,25 @@ def approx_cohort_sizes(country_rows: DataFrame, rsd: float = RSD, exact_below:
     )
 
 
-def _local_top(keys: list[str], local_k: int):
-    schema = StructType(
-        [StructField(k, StringType()) for k in keys]
-        + [StructField("term", StringType()), StructField("local_count", LongType())]
-    )
-
-    def top(batches):
-        parts = []
-        for pdf in batches:
-            parts.append(pdf.groupby(keys + ["term"], sort=False).size().rename("local_count"))
-        if not parts:
-            return
-        counts = pd.concat(parts).groupby(level=list(range(len(keys) + 1))).sum().reset_index()
-        for _, grp in counts.groupby(keys, sort=False):
-            yield grp.nlargest(local_k, "local_count")[keys + ["term", "local_count"]]
-
-    return top, schema
-
-
 def approx_top_terms(
     df: DataFrame,
     text_col: str,
     keys: list[str],
     k: int = terms_ops.TOP_K,
-    local_k: int = 2_000,
-    candidates: int = 4_000,
+    tracked: int = TRACKED_TERMS,
     stop_words=terms_ops.ENGLISH_STOP_WORDS,
 ) -> DataFrame:
-    """Top-k terms per group with ``count_estimate`` and weight, from bounded candidate lists."""
-    occ = terms_ops.content_terms(df, text_col, keys, stop_words).select(
-        *[F.col(c).cast("string").alias(c) for c in keys], "term"
-    )
-    top, schema = _local_top(keys, local_k)
-    local = occ.mapInPandas(top, schema)
-    ranked = local.groupBy(*keys, "term").agg(F.sum("local_count").alias("_s"))
-    # Written once, so the size check and the semi join do not each rerun the candidate pass.
-    cand = storage.cut_lineage(terms_ops.top_terms(ranked, keys, candidates, "_s").select(*keys, "term"))
-    exact = (
-        occ.join(broadcast_if_small(cand, CANDIDATES_MAX_ROWS), [*keys, "term"], "left_semi")
-        .groupBy(*keys, "term")
-        .agg(F.count(F.lit(1)).cast("double").alias("count_estimate"))
+    """Top-k terms per group with ``count_estimate`` and weight, from one sketch per group.
+
+    ``tracked`` bounds the terms that a sketch holds. Twice ``k`` items are read from it, so
+    that terms of equal count are ranked by name as in the exact table.
+    """
+    sketch = F.expr(f"approx_top_k(term, {2 * k}, {tracked})")
+    estimates = (
+        terms_ops.content_terms(df, text_col, keys, stop_words)
+        .groupBy(*keys)
+        .agg(sketch.alias("items"))
+        .select(*keys, F.inline("items"))
+        .select(*keys, F.col("item").alias("term"), F.col("count").cast("double").alias("count_estimate"))
     )
-    return terms_ops.top_terms(exact, keys, k, "count_estimate")
+    return terms_ops.top_terms(estimates, keys, k, "count_estimate")

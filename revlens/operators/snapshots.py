@@ -76,13 +76,13 @@ class SnapshotTable:
 
 
 def changed_rows(before: DataFrame | None, after: DataFrame, keys: list[str], col: str) -> DataFrame:
-    """Rows of ``after`` whose ``col`` differs from ``before`` (new keys included)."""
+    """Rows whose ``col`` differs between the tables; a key that only one of them has is no change."""
     if before is None:
-        return after.select(*keys, F.lit(None).cast(after.schema[col].dataType).alias(f"old_{col}"), F.col(col).alias(f"new_{col}"))
+        before = after.limit(0)
     b = before.select(*keys, F.col(col).alias(f"old_{col}"))
     return (
         after.select(*keys, F.col(col).alias(f"new_{col}"))
-        .join(b, keys, "left")
+        .join(b, keys)
         .where(~F.col(f"old_{col}").eqNullSafe(F.col(f"new_{col}")))
         .select(*keys, f"old_{col}", f"new_{col}")
     )

@@ -12,10 +12,12 @@ user and period instead of one per review.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlens.functions import dates
+from revlens.functions import dates, text
 from revlens.operators.joins import BUSINESS_MAX_ROWS, broadcast_if_small
 from revlens.operators.prepare import FEMALE, MALE, unique_review_keys, whole_stars
 
@@ -303,25 +305,24 @@ def known_gender_users(users: DataFrame) -> DataFrame:
 
 def date_profile(raw_reviews: DataFrame, raw_tips: DataFrame, raw_reviewers: DataFrame) -> DataFrame:
     """First and last valid day, and dated and undated row counts, per source."""
-    parts = [
-        unique_review_keys(raw_reviews, ["review_id", "date"]).select(
-            F.lit("reviews").alias("source"), F.col("date").alias("raw")
-        ),
-        raw_tips.select(F.lit("tips").alias("source"), F.col("date").alias("raw")),
-        raw_reviewers.select(F.lit("signups").alias("source"), F.col("member_since").alias("raw")),
-    ]
-    df = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    parts = {
+        "reviews": unique_review_keys(raw_reviews, ["review_id", "date"]).select(F.col("date").alias("raw")),
+        "tips": raw_tips.select(F.col("date").alias("raw")),
+        "signups": raw_reviewers.select(F.col("member_since").alias("raw")),
+    }
     day = dates.valid_day("raw")
-    return (
-        df.select("source", day.alias("day"))
-        .groupBy("source")
-        .agg(
-            F.min("day").alias("first_day"),
-            F.max("day").alias("last_day"),
-            F.count("day").alias("dated_rows"),
-            F.count_if(F.col("day").isNull()).alias("undated_rows"),
+    # Each source is aggregated whole, so an empty one still has its row.
+    profiles = [
+        part.agg(
+            F.lit(source).alias("source"),
+            F.min(day).alias("first_day"),
+            F.max(day).alias("last_day"),
+            F.count(day).alias("dated_rows"),
+            F.count_if(day.isNull()).alias("undated_rows"),
         )
-    )
+        for source, part in parts.items()
+    ]
+    return reduce(DataFrame.unionByName, profiles)
 
 
 def business_categories(businesses: DataFrame) -> DataFrame:
@@ -329,7 +330,7 @@ def business_categories(businesses: DataFrame) -> DataFrame:
 
     A business listed on several rows has the union of their categories.
     """
-    entries = F.filter(F.transform(F.split("categories", ","), lambda c: F.trim(c)), lambda c: c != "")
+    entries = F.filter(F.transform(F.split("categories", ","), lambda c: F.btrim(c, F.lit(text.WHITESPACE_CHARS))), lambda c: c != "")
     return (
         businesses.where(F.col("business_id").isNotNull())
         .select("business_id", F.explode(entries).alias("category"))
@@ -389,3 +390,53 @@ def stars_by_gender(raw_reviews: DataFrame, users: DataFrame) -> DataFrame:
     # At most five rows per gender in each window partition.
     total = F.sum("reviews").over(Window.partitionBy("gender"))
     return counts.select("gender", "stars", "reviews", (F.col("reviews") / total).alias("share"))
+
+
+def votes_by_gender(raw_reviews: DataFrame, users: DataFrame) -> DataFrame:
+    """Per author gender (0 or 1) and whole stars 1 to 5: the reviews (once per review_id) and
+    the mean useful, funny and cool votes that they received.
+
+    Votes are summed per user and stars before the join, so a prolific author is a few rows.
+    """
+    votes = ["useful", "funny", "cool"]
+    stars = whole_stars("stars")
+    per_user = (
+        unique_review_keys(raw_reviews, ["review_id", "user_id", "stars", *votes])
+        .where(stars.isNotNull())
+        .groupBy("user_id", stars.alias("stars"))
+        .agg(F.count("*").alias("n"), *(F.sum(v).alias(v) for v in votes))
+    )
+    known = users.where(F.col("gender").isin(FEMALE, MALE)).select("user_id", "gender")
+    return (
+        per_user.join(known, "user_id")
+        .groupBy("gender", "stars")
+        .agg(F.sum("n").alias("review_count"), *((F.sum(v) / F.sum("n")).alias(f"mean_{v}") for v in votes))
+    )
+
+
+def gender_share_by_category(raw_reviews: DataFrame, businesses: DataFrame, users: DataFrame) -> DataFrame:
+    """Per business category and year: dated reviews by authors of known gender and the share
+    that women wrote.
+
+    Reviews are reduced to (user, business, year) before the join on the author and to
+    (business, year) before the one on the business.
+    """
+    day = dates.valid_day("date")
+    per_user = (
+        unique_review_keys(raw_reviews, ["review_id", "user_id", "business_id", "date"])
+        .where(day.isNotNull())
+        .groupBy("user_id", "business_id", F.year(day).alias("year"))
+        .agg(F.count("*").alias("n"))
+    )
+    known = users.where(F.col("gender").isin(FEMALE, MALE)).select("user_id", "gender")
+    per_business = (
+        per_user.join(known, "user_id")
+        .groupBy("business_id", "year")
+        .agg(F.sum("n").alias("n"), F.sum(F.when(F.col("gender") == FEMALE, F.col("n")).otherwise(0)).alias("women"))
+    )
+    return (
+        per_business.join(business_categories(businesses), "business_id")
+        .groupBy("category", "year")
+        .agg(F.sum("n").alias("review_count"), F.sum("women").alias("female_count"))
+        .withColumn("female_share", F.col("female_count") / F.col("review_count"))
+    )

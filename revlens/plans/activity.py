@@ -291,6 +291,45 @@ FROM counts
 """
 
 
+def votes_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean votes that women's and men's reviews receive, by stars."""
+    inputs = Inputs(spark, data_dir)
+    return trends.votes_by_gender(inputs.raw.reviews, inputs.users)
+
+
+VOTES_BY_GENDER_SQL = f"""
+WITH {SQL_USERS.strip()},
+uniq AS (SELECT DISTINCT review_id, user_id, stars, useful, funny, cool FROM reviews),
+rated AS (SELECT * REPLACE ({sql_whole_stars('stars')} AS stars) FROM uniq)
+SELECT u.gender, r.stars, count(*) AS review_count, avg(useful) AS mean_useful,
+       avg(funny) AS mean_funny, avg(cool) AS mean_cool
+FROM rated r JOIN users u ON r.user_id = u.user_id
+WHERE u.gender IN (0, 1) AND r.stars IS NOT NULL
+GROUP BY u.gender, r.stars
+"""
+
+
+def gender_share_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each business category's reviews that women wrote, per year."""
+    inputs = Inputs(spark, data_dir)
+    return trends.gender_share_by_category(inputs.raw.reviews, inputs.raw.businesses, inputs.users)
+
+
+GENDER_SHARE_BY_CATEGORY_SQL = f"""
+WITH {SQL_USERS.strip()},
+uniq AS (SELECT DISTINCT review_id, user_id, business_id, date FROM reviews),
+categories AS (
+  SELECT DISTINCT business_id, trim(unnest(string_split(categories, ','))) AS category FROM businesses
+)
+SELECT c.category, CAST(year({sql_valid_day('r.date')}) AS INTEGER) AS year, count(*) AS review_count,
+       count(*) FILTER (u.gender = 0) AS female_count,
+       count(*) FILTER (u.gender = 0) / count(*) AS female_share
+FROM uniq r JOIN users u ON r.user_id = u.user_id JOIN categories c ON r.business_id = c.business_id
+WHERE u.gender IN (0, 1) AND c.category <> '' AND {sql_valid_day('r.date')} IS NOT NULL
+GROUP BY ALL
+"""
+
+
 def cohort_trend_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly activity of each country's cohort split by the authors' gender, in date order."""
     inputs = Inputs(spark, data_dir)
@@ -374,15 +413,15 @@ def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DATE_BOUNDS_SQL = f"""
-WITH d AS (
+WITH sources(source) AS (VALUES ('reviews'), ('tips'), ('signups')), d AS (
   SELECT 'reviews' AS source, {sql_valid_day('date')} AS day
   FROM (SELECT review_id, any_value(date) AS date FROM reviews GROUP BY review_id)
   UNION ALL SELECT 'tips', {sql_valid_day('date')} FROM tips
   UNION ALL SELECT 'signups', {sql_valid_day('member_since')} FROM reviewers
 )
 SELECT source, min(day) AS first_day, max(day) AS last_day, count(day) AS dated_rows,
-       count(*) - count(day) AS undated_rows
-FROM d GROUP BY source
+       count(d.source) - count(day) AS undated_rows
+FROM sources LEFT JOIN d USING (source) GROUP BY source
 """
 
 # --- aligned and gap-filled series ---------------------------------------------------------

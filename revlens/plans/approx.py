@@ -23,7 +23,7 @@ def approx_cohort_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 200 most frequent content terms of review and tip text, from bounded candidates."""
+    """The 200 most frequent content terms of review and tip text, from one sketch per source."""
     raw = Inputs(spark, data_dir).raw
     reviews = raw.reviews.select("review_id", "text").dropDuplicates(["review_id"])
     texts = reviews.select(F.lit("reviews").alias("source"), "text").unionByName(

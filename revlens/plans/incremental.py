@@ -55,7 +55,10 @@ def upsert_reviewers(
     table = KeyedTable(spark, table_path, ["user_id"], buckets)
     merge = replace_by_key(["user_id"])
     for batch_id, raw in batches:
-        batch = prepare.prepare_users(raw.dropDuplicates(["user_id"]), lexicon)
+        # Rows are read in arrival order; of a user's rows in one batch the last counts.
+        arrival = F.monotonically_increasing_id()
+        latest = raw.groupBy("user_id").agg(F.max_by(F.struct(*raw.columns), arrival).alias("row")).select("row.*")
+        batch = prepare.prepare_users(latest, lexicon)
         table.apply(batch, batch_id, merge)
     return table.read().select(*prepare.USER_COLUMNS)
 

@@ -26,9 +26,8 @@ from revlens.sources import storage, vectors
 
 
 def _fit_and_write(spark: SparkSession, docs: DataFrame, job: str) -> DataFrame:
-    model = models.fit_word_vectors(docs)
     out = storage.run_dir(spark, job)
-    return storage.write_table(models.vectors_table(model), f"{out}/vectors")
+    return storage.write_table(models.train_word_vectors(docs), f"{out}/vectors")
 
 
 def word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +94,7 @@ def export_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     out = storage.run_dir(spark, "export_word_vectors")
     corpus = storage.write_table(corpus_frame(inputs), f"{out}/corpus")
     docs = corpus_ops.tokenized(corpus)
-    trained = storage.write_table(models.vectors_table(models.fit_word_vectors(docs)), f"{out}/trained")
+    trained = storage.write_table(models.train_word_vectors(docs), f"{out}/trained")
     counts = (
         docs.select(F.explode("tokens").alias("word"))
         .groupBy("word")

@@ -25,6 +25,8 @@ CASES = {
     "gender_counts_monthly": (A.gender_counts_monthly, A.GENDER_COUNTS_MONTHLY_SQL),
     "signups_by_gender": (A.signups_by_gender, A.SIGNUPS_BY_GENDER_SQL),
     "date_bounds": (A.date_bounds, A.DATE_BOUNDS_SQL),
+    "votes_by_gender": (A.votes_by_gender, A.VOTES_BY_GENDER_SQL),
+    "gender_share_by_category": (A.gender_share_by_category, A.GENDER_SHARE_BY_CATEGORY_SQL),
     "gap_filled_series": (A.gap_filled_series, A.GAP_FILLED_SERIES_SQL),
     "aligned_country_series": (A.aligned_country_series, A.ALIGNED_COUNTRY_SERIES_SQL),
     "aligned_series": (A.aligned_series, A.ALIGNED_SERIES_SQL),

@@ -51,7 +51,7 @@ def test_approx_top_terms_with_skew_spread_over_partitions(spark):
     # Odd rows: a null text, an empty text, only stop words and digits.
     rows += [("hot", None), ("cold", ""), ("cold", "the and 123 4")]
     df = spark.createDataFrame(rows, "g string, text string").repartition(17)
-    got = sketches.approx_top_terms(df, "text", ["g"], k=25, local_k=40, candidates=120).collect()
+    got = sketches.approx_top_terms(df, "text", ["g"], k=25).collect()
     exact = {}
     for g, t in rows:
         for w in (t or "").split():
@@ -88,3 +88,13 @@ def test_approx_cohort_sizes_exact_for_small_and_repeated_users(spark):
     got = {(r.country, r.source): r.users_estimate for r in sketches.approx_cohort_sizes(df).collect()}
     assert got[("A", "tips")] == 7
     assert abs(got[("B", "reviews")] - 3000) <= 0.05 * 3000
+
+
+def test_a_term_common_everywhere_but_top_nowhere_is_found(spark):
+    # Eight partitions hold 2,500 terms of their own each, seen ten times; one term is seen nine
+    # times in every partition, which makes it the most frequent of all.
+    own = spark.range(8 * 2_500, numPartitions=8).select(F.expr("repeat(concat('own', id, ' '), 10)").alias("text"))
+    shared = spark.range(8, numPartitions=8).select(F.expr("repeat('shared ', 9)").alias("text"))
+    df = own.unionAll(shared).withColumn("g", F.lit("all"))
+    first = sketches.approx_top_terms(df, "text", ["g"]).where("rank = 1").first()
+    assert (first.term, first.count_estimate) == ("shared", 72.0)
