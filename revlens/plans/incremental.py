@@ -56,8 +56,8 @@ def upsert_reviewers(
     merge = replace_by_key(["user_id"])
     for batch_id, raw in batches:
         # Rows are read in arrival order; of a user's rows in one batch the last counts.
-        arrival = F.monotonically_increasing_id()
-        latest = raw.groupBy("user_id").agg(F.max_by(F.struct(*raw.columns), arrival).alias("row")).select("row.*")
+        arrived = raw.select("user_id", F.struct(*raw.columns).alias("row"), F.monotonically_increasing_id().alias("n"))
+        latest = arrived.groupBy("user_id").agg(F.max_by("row", "n").alias("row")).select("row.*")
         batch = prepare.prepare_users(latest, lexicon)
         table.apply(batch, batch_id, merge)
     return table.read().select(*prepare.USER_COLUMNS)
