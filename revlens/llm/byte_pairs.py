@@ -1,7 +1,8 @@
 """Byte-level BPE encoding and decoding by ranked merges over distinct words.
 
 A word's bytes are folded pair by pair, lowest rank first, until no neighbouring pair is in
-the vocabulary. Words repeat, so each task merges a word once and looks it up afterwards.
+the vocabulary. Words repeat, so each task merges a word once and looks it up afterwards; the
+new words of a stretch of text are merged side by side, one pair of each word per step.
 Ids are packed as little-endian unsigned 32-bit integers, the layout that training readers
 map into memory; decoding concatenates the byte strings of the ids.
 """
@@ -9,6 +10,7 @@ map into memory; decoding concatenates the byte strings of the ids.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Iterator
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -25,7 +27,10 @@ _WORDS = regex.compile(
     .replace(r"\s", r"\p{White_Space}")
     .replace(r"\S", r"\P{White_Space}")
 )
-_SPACE_AFTER_SPACE = re.compile(r"\s |\0")
+_SPACE_AFTER_SPACE = re.compile(r" (?<=\s )")
+LONG_WORD = 64  # bytes from which a word is merged on its own
+STRETCH = 1_000_000  # characters whose new words are merged together
+_NONE = 1 << 30  # rank of a pair that is not in the vocabulary
 
 
 def merge_ranks(word: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -54,27 +59,103 @@ def merge_ranks(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
+class PairRanks:
+    """Ranks of pairs of ids, for many pairs at once."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+        pairs = {
+            ranks[piece[:cut]] << 32 | ranks[piece[cut:]]: rank
+            for piece, rank in ranks.items()
+            for cut in range(1, len(piece))
+            if piece[:cut] in ranks and piece[cut:] in ranks
+        }
+        self.pairs = np.array(sorted(pairs), np.int64)
+        self.ranks = np.array([pairs[pair] for pair in self.pairs.tolist()], np.int64)
+
+    def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        wanted = left << 32 | right
+        at = np.minimum(np.searchsorted(self.pairs, wanted), self.pairs.size - 1)
+        return np.where(self.pairs[at] == wanted, self.ranks[at], _NONE)
+
+
+def merge_side_by_side(text: bytes, sizes: np.ndarray, ranks: PairRanks) -> np.ndarray:
+    """Ids of adjacent words of ``sizes`` bytes, each at its first byte, and -1 at other bytes."""
+    ids = ranks.of_byte[np.frombuffer(text, np.uint8)]
+    at = np.arange(ids.size)  # where the pieces of unfinished words start
+    rank = np.append(ranks(ids[:-1], ids[1:]), _NONE)  # of each piece with the next one
+    rank[np.cumsum(sizes) - 1] = _NONE
+    while sizes.size:
+        first = np.cumsum(sizes) - sizes
+        lowest = np.minimum.reduceat(rank << 32 | np.arange(rank.size), first)
+        open_words = lowest < _NONE << 32
+        keep = np.repeat(open_words, sizes)
+        first, sizes, lowest = first[open_words], sizes[open_words], lowest[open_words]
+        left = lowest & 0xFFFFFFFF
+        ids[at[left]], ids[at[left + 1]] = lowest >> 32, -1
+        keep[left + 1] = False
+        rank[left] = _NONE
+        followed, preceded = left[left + 2 < first + sizes], left[left > first]
+        rank[followed] = ranks(ids[at[followed]], ids[at[followed + 2]])
+        rank[preceded - 1] = ranks(ids[at[preceded - 1]], ids[at[preceded]])
+        at, rank, sizes = at[keep], rank[keep], sizes - 1
+    return ids
+
+
 class WordTable(dict):
-    """Packed ids by word, merged on first use; emptied when it holds ``limit`` words."""
+    """Packed ids by word; emptied before new words take it beyond ``limit``."""
 
     def __init__(self, ranks: dict[bytes, int], limit: int = 400_000):
         super().__init__()
-        self.ranks, self.limit = ranks, limit
-
-    def __missing__(self, part: str) -> bytes:
-        if len(self) >= self.limit:
+        self.ranks, self.pair_ranks, self.limit = ranks, PairRanks(ranks), limit
+
+    def _learn(self, parts: set[str]) -> None:
+        short, words = [], []
+        for part in parts:
+            found = [word.encode() for word in _WORDS.findall(part)]
+            if max(map(len, found), default=LONG_WORD) < LONG_WORD:
+                short.append((part, sum(map(len, found))))
+                words += found
+            else:
+                ids = [i for word in found for i in merge_ranks(word, self.ranks)]
+                self[part] = np.array(ids, "<u4").tobytes()
+        if not words:
+            return
+        ids = merge_side_by_side(b"".join(words), np.array(list(map(len, words))), self.pair_ranks)
+        kept = ids >= 0
+        packed = ids[kept].astype("<u4").tobytes()
+        stops = 4 * np.cumsum(kept)[np.cumsum([size for _, size in short]) - 1]
+        start = 0
+        for (part, _), stop in zip(short, stops.tolist()):
+            self[part] = packed[start:stop]
+            start = stop
+
+    def _encode(self, texts: list[list[str]]) -> Iterator[bytes]:
+        new = set().union(*texts).difference(self)
+        if len(self) + len(new) > self.limit:
             self.clear()
-        ids = [i for word in _WORDS.findall(part) for i in merge_ranks(word.encode(), self.ranks)]
-        packed = self[part] = np.array(ids, "<u4").tobytes()
-        return packed
-
-    def encode(self, text: str) -> bytes:
-        """Packed ids of a text. A space after a visible character always starts a word."""
-        if _SPACE_AFTER_SPACE.search(text):
-            parts = _WORDS.findall(text)
-        else:
-            parts = text.replace(" ", "\0 ").split("\0")
-        return b"".join(map(self.__getitem__, parts))
+            new = set().union(*texts)
+        self._learn(new)
+        for parts in texts:
+            yield b"".join(map(self.__getitem__, parts))
+
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """Packed ids of each text."""
+        waiting, size = [], 0
+        for text in texts:
+            waiting.append(_parts(text))
+            size += len(text)
+            if size > STRETCH:
+                yield from self._encode(waiting)
+                waiting, size = [], 0
+        yield from self._encode(waiting)
+
+
+def _parts(text: str) -> list[str]:
+    """Stretches of a text that no word crosses. A space after a visible character starts one."""
+    if "\0" in text or _SPACE_AFTER_SPACE.search(text):
+        return _WORDS.findall(text)
+    return text.replace(" ", "\0 ").split("\0")
 
 
 _tables: dict[str, WordTable] = {}
@@ -87,7 +168,7 @@ def encode_text(text: Column, path: str) -> Column:
     def encode(texts: pd.Series) -> pd.Series:
         if path not in _tables:
             _tables[path] = WordTable(byte_bpe.read_ranks(path))
-        return texts.map(_tables[path].encode)
+        return pd.Series(list(_tables[path].encode(texts)), dtype=object)
 
     return encode(F.coalesce(text, F.lit("")))
 

@@ -42,9 +42,19 @@ def test_encoding_equals_tiktoken_and_decodes_to_the_text(odd_documents, tokeniz
 
 def test_a_full_word_table_starts_anew(tokenizer_dir):
     ranks = byte_bpe.read_ranks(byte_bpe.vocabulary_path(RANKS))
-    small, large = byte_pairs.WordTable(ranks, limit=2), byte_pairs.WordTable(ranks)
-    text = "one two three two one three"
-    assert small.encode(text) == large.encode(text) and len(small) <= 2
+    small, large = byte_pairs.WordTable(ranks, limit=4), byte_pairs.WordTable(ranks)
+    for text in ("one two three two one three", "four five six", "one " + "long" * 50):
+        assert list(small.encode([text])) == list(large.encode([text]))
+        assert len(small) <= 4
+
+
+def test_words_merged_side_by_side_equal_words_merged_alone(tokenizer_dir):
+    ranks = byte_bpe.read_ranks(byte_bpe.vocabulary_path(RANKS))
+    words = [w.encode() for w in ("a", " unbelievable", "aaaaaaa", "zzxqj", " straße", "漢字漢字", "!!!???", "abababab")]
+    ids = byte_pairs.merge_side_by_side(
+        b"".join(words), np.array(list(map(len, words))), byte_pairs.PairRanks(ranks)
+    )
+    assert ids[ids >= 0].tolist() == [i for word in words for i in byte_pairs.merge_ranks(word, ranks)]
 
 
 def test_packing_places_every_id_once_within_the_limits(odd_documents, tokenizer_dir):
