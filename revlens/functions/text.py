@@ -21,6 +21,9 @@ WHITESPACE_CHARS = (
 # The 32 printable ASCII characters that are neither letters, digits nor space.
 ASCII_PUNCT_CHARS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum())
 
+# A character that normalisation keeps.
+_WORD_CHAR = f"[^{WHITESPACE_CHARS}{''.join(chr(92) + c for c in ASCII_PUNCT_CHARS)}]"
+
 # A word-cloud term: a letter, digit or underscore followed by one or more of those or an
 # apostrophe, matched leftmost-longest.
 TERM = r"[\p{L}\p{Nd}_][\p{L}\p{Nd}_']+"
@@ -60,6 +63,11 @@ def normalize(text: Column | str) -> Column:
     return F.trim(F.regexp_replace(spaced, "  +", " "))
 
 
+def has_words(text: Column | str) -> Column:
+    """Whether ``normalize`` leaves anything of the text; stops at the first such character."""
+    return _col(text).rlike(_WORD_CHAR)
+
+
 def split_words(review: Column | str) -> Column:
     """Split an already normalised text at single spaces; ``''`` gives an empty array."""
     return F.regexp_extract_all(_col(review), F.lit("[^ ]+"), 0)

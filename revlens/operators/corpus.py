@@ -2,9 +2,9 @@
 
 The labelled corpus holds one country's reviews by authors of known gender, deduplicated on
 the *raw* text (the lowest ``review_id`` survives, chosen among qualifying rows only), then
-normalised; rows whose normalised text is empty are dropped. Deduplication groups by the text
-with partial aggregation, so a text repeated many times is combined map-side rather than
-collected into one task.
+normalised; texts of which normalisation would leave nothing are dropped first. Deduplication
+groups with partial aggregation, so a text repeated many times is combined map-side rather
+than collected into one task.
 """
 
 from __future__ import annotations
@@ -25,16 +25,20 @@ def dedup_text(raw_reviews: DataFrame) -> DataFrame:
     Reviews count once per review_id and null texts are ignored. Texts compare exactly, so
     case, spacing and code points matter; the survivor does not depend on row order.
     """
-    # Re-delivered copies share their text, so they fall into the same group; counting
-    # distinct ids there plans as a single shuffle on the text.
+    # Survivors are chosen on digests; then each surviving text is fetched once.
+    digest = F.unhex(F.sha2("text", 256))
+    texts = raw_reviews.where(F.col("text").isNotNull())
+    groups = (
+        texts.select(digest.alias("digest"), "review_id")
+        .groupBy("digest")
+        .agg(F.min("review_id").alias("review_id"), F.count_distinct("review_id").alias("copies"))
+        .select(F.struct("digest", "review_id").alias("row"), "copies")
+    )
     return (
-        raw_reviews.where(F.col("text").isNotNull())
-        .groupBy("text")
-        .agg(
-            F.min("review_id").alias("review_id"),
-            F.count_distinct("review_id").alias("copies"),
-        )
-        .select("review_id", "text", "copies")
+        texts.select(F.struct(digest.alias("digest"), "review_id").alias("row"), "text")
+        .join(groups, "row")
+        .dropDuplicates(["row"])
+        .select("row.review_id", "text", "copies")
     )
 
 
@@ -65,7 +69,7 @@ def labelled_corpus(
     # Re-delivered copies of a review share its text and land in the same text group below,
     # so no separate shuffle on review_id is needed.
     qualifying = (
-        raw_reviews.where(F.col("text").isNotNull())
+        raw_reviews.where(text.has_words("text"))
         .select("review_id", "user_id", "business_id", "stars", "text")
         .join(in_country, "business_id", "left_semi")
         .join(known, "user_id")
@@ -74,14 +78,11 @@ def labelled_corpus(
     survivors = qualifying.groupBy("text").agg(
         F.min(F.struct("review_id", "gender", "stars")).alias("s")
     )
-    return (
-        survivors.select(
-            F.col("s.review_id").alias("review_id"),
-            text.normalize("text").alias("review"),
-            F.col("s.gender").cast("int").alias("gender"),
-            whole_stars("s.stars").alias("stars"),
-        )
-        .where(F.col("review") != "")
+    return survivors.select(
+        F.col("s.review_id").alias("review_id"),
+        text.normalize("text").alias("review"),
+        F.col("s.gender").cast("int").alias("gender"),
+        whole_stars("s.stars").alias("stars"),
     )
 
 

@@ -15,8 +15,8 @@ Lookups into the vocabulary and the embedding table are broadcast: both are cut
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -107,33 +107,28 @@ def embedding_table(
     )
 
 
-def document_vectors(encoded: DataFrame, table: DataFrame, dim: int, id_col: str = "review_id") -> DataFrame:
+def document_vectors(encoded: DataFrame, table: DataFrame, dim: int) -> DataFrame:
     """Replace ``ids`` by ``features``: the mean then the max of the non-zero ids' vectors.
 
-    One pass: the non-zero ids are exploded and looked up in the embedding table (bounded by
-    the vocabulary cap, broadcast), then pooled per document with ``Summarizer``. A repeated
-    word counts once per occurrence. A document without any non-zero id keeps one empty row,
-    which stands for a zero vector, so its features are 2 * dim zeros.
+    The embedding table, bounded by the vocabulary cap, goes to every executor as one matrix,
+    and each document is pooled where it lies. A repeated word counts once per occurrence, ids
+    without a vector are ignored, and a document without any other has 2 * dim zeros.
     """
-    lookup = F.broadcast(
-        table.where(F.col("word_id") > 0).select(F.col("word_id").alias("_id"), F.col("vector").alias("_vec"))
-    )
-    keep = [c for c in encoded.columns if c not in (id_col, "ids")]
-    zeros = F.array_repeat(F.lit(0.0), dim)
-    rows = (
-        encoded.select(
-            id_col, *keep, F.explode_outer(F.filter("ids", lambda x: x != 0)).alias("_id")
-        )
-        .join(lookup, "_id", "left")
-        .where(F.col("_id").isNull() | F.col("_vec").isNotNull())
-        .select(
-            id_col,
-            *keep,
-            array_to_vector(F.coalesce(F.col("_vec").cast("array<double>"), zeros)).alias("_v"),
-        )
-    )
-    pooled = rows.groupBy(id_col, *keep).agg(
-        Summarizer.mean(F.col("_v")).alias("_mean"), Summarizer.max(F.col("_v")).alias("_max")
-    )
-    features = F.concat(vector_to_array("_mean"), vector_to_array("_max"))
-    return pooled.select(id_col, *keep, features.alias("features"))
+    rows = table.where(F.col("word_id") > 0).select("word_id", "vector").toArrow()
+    word_ids = rows["word_id"].to_numpy()
+    vectors = np.full((word_ids.max(initial=0) + 1, dim), np.nan, np.float32)
+    vectors[word_ids] = rows["vector"].combine_chunks().flatten().to_numpy().reshape(-1, dim)
+    shared = encoded.sparkSession.sparkContext.broadcast(vectors)
+
+    def pool(ids: np.ndarray) -> np.ndarray:
+        known = shared.value[ids[(ids > 0) & (ids < len(shared.value))]]
+        known = known[~np.isnan(known[:, 0])]
+        if not len(known):
+            return np.zeros(2 * dim)
+        return np.concatenate([known.mean(axis=0, dtype=float), known.max(axis=0)])
+
+    @F.pandas_udf("array<double>")
+    def features(column: pd.Series) -> pd.Series:
+        return column.map(pool)
+
+    return encoded.select(*(c for c in encoded.columns if c != "ids"), features("ids").alias("features"))

@@ -43,44 +43,15 @@ def proportional_sample(corpus: DataFrame, target: int = DEFAULT_TARGET, seed: i
     return labelled(corpus).where(u < F.lit(fraction))
 
 
-def first_n_per_class(
-    df: DataFrame, n: int, purpose: str, seed: int = SEED, class_col: str = "stars", slack: float = 1.25
-) -> DataFrame:
-    """The first ``n`` rows of each class ordered by u(purpose, review_id), then review_id.
+def balanced_sample(corpus: DataFrame, n: int, seed: int = SEED) -> DataFrame:
+    """Up to ``n`` rows of each stars value 1 to 5, the first by u('balance', review_id).
 
-    Each class of N rows is first cut to the rows with u below a cutoff a little above n / N
-    (a hash threshold needs no shuffle); only that superset is ranked. If a cutoff turns out
-    too tight for a class, the selection is repeated for that class with the cutoff doubled,
-    so the result is always exact.
+    Spark cuts every partition to its first ``n`` rows of a class before the shuffle, for ``n``
+    up to ``spark.sql.optimizer.windowGroupLimitThreshold`` (1000); raise that for larger ones.
     """
-    u_col = "_u"
-    keyed = df.withColumn(u_col, unit_hash(seed, purpose, F.col("review_id")))
-    sizes = {r[class_col]: r["n"] for r in keyed.groupBy(class_col).agg(F.count(F.lit(1)).alias("n")).collect()}
-    order = Window.partitionBy(class_col).orderBy(F.col(u_col), F.col("review_id"))
-    parts = []
-    for cls, total in sizes.items():
-        cutoff = 1.0 if total <= n else min(1.0, slack * n / total + 1e-3)
-        while True:
-            cand = keyed.where((F.col(class_col) == F.lit(cls)) & (F.col(u_col) < F.lit(cutoff)))
-            if cutoff >= 1.0 or cand.count() >= n:
-                break
-            cutoff = min(1.0, cutoff * 2)
-        parts.append(cand)
-    if not parts:
-        return df.limit(0)
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return (
-        union.withColumn("_rank", F.row_number().over(order))
-        .where(F.col("_rank") <= n)
-        .drop("_rank", u_col)
-    )
-
-
-def balanced_sample(corpus: DataFrame, n: int, seed: int = SEED) -> DataFrame:
-    """Up to ``n`` rows of each stars value 1 to 5, the first by u('balance', review_id)."""
-    return first_n_per_class(labelled(corpus), n, "balance", seed)
+    order = [unit_hash(seed, "balance", F.col("review_id")), F.col("review_id")]
+    place = F.row_number().over(Window.partitionBy("stars").orderBy(*order))
+    return labelled(corpus).withColumn("_place", place).where(F.col("_place") <= n).drop("_place")
 
 
 def stratified_split(

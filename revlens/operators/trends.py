@@ -26,13 +26,15 @@ SOURCES = ("reviews", "tips")
 CATEGORY_MAX_ROWS = 2_000_000
 
 
-def activity(raw_reviews: DataFrame, raw_tips: DataFrame) -> DataFrame:
+def activity(raw_reviews: DataFrame, raw_tips: DataFrame, unique: bool = True) -> DataFrame:
     """Reviews (once per review_id) and tips (every row) as one table.
 
     Columns: source, review_id (null for tips), user_id, business_id, day, month. Rows with a
-    missing or invalid date keep null day and month.
+    missing or invalid date keep null day and month. With ``unique=False`` re-delivered reviews
+    stay in, which spares a shuffle where repeats cannot change the result.
     """
-    reviews = unique_review_keys(raw_reviews, ["review_id", "user_id", "business_id", "date"])
+    columns = ["review_id", "user_id", "business_id", "date"]
+    reviews = unique_review_keys(raw_reviews, columns) if unique else raw_reviews.select(*columns)
     tips = raw_tips.select(
         F.lit(None).cast("string").alias("review_id"), "user_id", "business_id", "date"
     )
@@ -82,17 +84,23 @@ def _user_months(act: DataFrame, businesses_with_country: DataFrame) -> DataFram
     )
 
 
-def _cohorts(user_months: DataFrame) -> DataFrame:
+def cohort_activity(act: DataFrame, businesses_with_country: DataFrame) -> DataFrame:
+    """(country, source, user_id) of every dated row at a business of a country."""
+    lookup = broadcast_if_small(country_businesses(businesses_with_country), BUSINESS_MAX_ROWS)
     return (
-        user_months.where(F.col("country").isNotNull())
+        act.where(F.col("month").isNotNull())
+        .select("source", "user_id", "business_id")
+        .join(lookup, "business_id")
         .select("country", "source", "user_id")
-        .distinct()
     )
 
 
 def country_cohort(act: DataFrame, businesses_with_country: DataFrame) -> DataFrame:
-    """(country, source, user_id) for users with a dated row of that source in the country."""
-    return _cohorts(_user_months(act, businesses_with_country))
+    """(country, source, user_id) for users with a dated row of that source in the country.
+
+    Repeated rows of ``act`` do not matter.
+    """
+    return cohort_activity(act, businesses_with_country).distinct()
 
 
 def _with_share(df: DataFrame, series: list[str]) -> DataFrame:

@@ -183,7 +183,7 @@ SELECT country, business_id FROM biz WHERE country IS NOT NULL
 def country_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country and source, the users with at least one dated row there."""
     inputs = Inputs(spark, data_dir)
-    return trends.country_cohort(inputs.activity, inputs.businesses)
+    return trends.country_cohort(inputs.delivered_activity, inputs.businesses)
 
 
 COUNTRY_COHORT_SQL = f"""

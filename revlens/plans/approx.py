@@ -12,14 +12,7 @@ from revlens.plans.common import Inputs
 def approx_cohort_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct users in each non-empty country cohort."""
     inputs = Inputs(spark, data_dir)
-    lookup = trends.country_businesses(inputs.businesses)
-    rows = (
-        inputs.activity.where(F.col("month").isNotNull())
-        .select("source", "user_id", "business_id")
-        .join(lookup, "business_id")
-        .select("country", "source", "user_id")
-    )
-    return sketches.approx_cohort_sizes(rows)
+    return sketches.approx_cohort_sizes(trends.cohort_activity(inputs.delivered_activity, inputs.businesses))
 
 
 def approx_term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:

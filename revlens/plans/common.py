@@ -37,6 +37,11 @@ class Inputs:
     def activity(self) -> DataFrame:
         return trends.activity(self.raw.reviews, self.raw.tips)
 
+    @cached_property
+    def delivered_activity(self) -> DataFrame:
+        """Activity with re-delivered reviews left in, for sets of users."""
+        return trends.activity(self.raw.reviews, self.raw.tips, unique=False)
+
 
 # --- DuckDB expressions of the column rules (used by the equivalent SQL of the jobs) -------
 

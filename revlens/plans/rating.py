@@ -8,6 +8,7 @@ writes every artefact under its run folder; later jobs on the same folder reuse
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel
@@ -126,6 +127,32 @@ def export_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- the rating classifier -----------------------------------------------------------------
 
 
+@dataclass(frozen=True)
+class RatingScorer:
+    """A fitted classifier with the vocabulary and vectors that it was fitted on."""
+
+    model: MultilayerPerceptronClassificationModel
+    vocabulary: DataFrame
+    embedding: DataFrame
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> RatingScorer:
+        """The scorer of the run written to ``folder``, by this session or an earlier one."""
+        return cls(
+            MultilayerPerceptronClassificationModel.load(f"{folder}/model"),
+            spark.read.parquet(f"{folder}/vocabulary"),
+            spark.read.parquet(f"{folder}/embedding"),
+        )
+
+    def score(self, raw_reviews: DataFrame) -> DataFrame:
+        """Score every review with usable text, encoded and pooled as the training examples were."""
+        docs = corpus_ops.normalized_text(raw_reviews.where(text_fn.has_words("text")))
+        tokens = docs.select("review_id", text_fn.split_words("review").alias("tokens"))
+        encoded = features.encode(tokens, self.vocabulary)
+        pooled = features.document_vectors(encoded, self.embedding, VECTOR_DIM)
+        return models.predict(self.model, pooled, ["review_id"])
+
+
 class RatingRun:
     """One end-to-end fit of the rating classifier with all of its artefacts."""
 
@@ -146,9 +173,9 @@ class RatingRun:
         self.model, self.rounds = models.fit_rating_classifier(train, validation)
         self.model.write().save(f"{self.out}/model")
 
-    @classmethod
-    def load_model(cls, path: str) -> MultilayerPerceptronClassificationModel:
-        return MultilayerPerceptronClassificationModel.load(path)
+    @cached_property
+    def scorer(self) -> RatingScorer:
+        return RatingScorer.load(self.spark, self.out)
 
     def history(self) -> DataFrame:
         rows = [(r.round, r.train_loss, r.validation_loss, r.validation_accuracy) for r in self.rounds]
@@ -168,23 +195,12 @@ class RatingRun:
         test = self.features.where(F.col("split") == "test")
         return models.predict(model, test, ["review_id", "stars"])
 
-    def score(self, raw_reviews: DataFrame) -> DataFrame:
-        """Score every review whose normalised text is not empty, encoded and pooled exactly
-        as the training examples were."""
-        docs = corpus_ops.normalized_text(raw_reviews).where(
-            F.col("review").isNotNull() & (F.col("review") != "")
-        )
-        tokens = docs.select("review_id", text_fn.split_words("review").alias("tokens"))
-        encoded = features.encode(tokens, self.enc.vocabulary)
-        pooled = features.document_vectors(encoded, self.table, VECTOR_DIM)
-        return models.predict(self.model, pooled, ["review_id"])
-
 
-_RUNS: dict[tuple[int, str], RatingRun] = {}
+_RUNS: dict[tuple[str, str], RatingRun] = {}
 
 
 def rating_run(spark: SparkSession, data_dir: str) -> RatingRun:
-    key = (id(spark), data_dir)
+    key = (spark.sparkContext.applicationId, data_dir)
     if key not in _RUNS:
         _RUNS[key] = RatingRun(spark, data_dir)
     return _RUNS[key]
@@ -235,7 +251,7 @@ def accuracy_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_all_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted stars of every review with usable text, written as a table."""
     run = rating_run(spark, data_dir)
-    scored = run.score(Inputs(spark, data_dir).raw.reviews)
+    scored = run.scorer.score(Inputs(spark, data_dir).raw.reviews)
     return storage.write_table(scored, storage.run_dir(spark, "all_scores"))
 
 

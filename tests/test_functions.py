@@ -115,3 +115,10 @@ def test_log_odds_contrast_by_hand_and_symmetric(spark):
     for term, r in got.items():
         assert abs(r.log_odds + swapped[term].log_odds) < 1e-12
         assert abs(r.z_score + swapped[term].z_score) < 1e-12
+
+
+def test_has_words_agrees_with_normalize(spark):
+    texts = ["", " ", "a", "?!", "\u00a0\n-]\\[^", "... \u00e9", "\u3000", "_", "7", "\u2014", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    for r in rows.select("t", text.has_words("t").alias("has"), text.normalize("t").alias("left")).collect():
+        assert r.has == (None if r.t is None else r.left != ""), r

@@ -137,7 +137,8 @@ def test_rating_classifier_beats_majority(spark, sf001):
     assert all(r.predicted_stars == 1 + int(np.argmax(r.probabilities)) for r in pred)
     test_majority = max(np.bincount([r.stars for r in pred])) / len(pred)
     assert np.mean([r.stars == r.predicted_stars for r in pred]) > test_majority
-    scored = {r.review_id: r.probabilities for r in run.score(text.Inputs(spark, sf001).raw.reviews).collect()}
+    loaded = rating.RatingScorer.load(spark, run.out)
+    scored = {r.review_id: r.probabilities for r in loaded.score(text.Inputs(spark, sf001).raw.reviews).collect()}
     for r in pred:
         assert np.allclose(scored[r.review_id], r.probabilities, atol=1e-9)
 
