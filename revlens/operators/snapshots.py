@@ -9,22 +9,13 @@ the distinct names of a lexicon), since each batch rewrites the whole table.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from revlens.sources.storage import read_if_exists
-
-LEDGER_SCHEMA = StructType(
-    [
-        StructField("seq", LongType()),
-        StructField("batch_id", StringType()),
-        StructField("version", StringType()),
-    ]
-)
+from revlens.operators.ledger import Ledger
+from revlens.sources.storage import write_table
 
 FoldFn = Callable[[DataFrame | None, DataFrame], DataFrame]
 
@@ -33,45 +24,29 @@ class SnapshotTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.ledger = Ledger(spark, f"{self.path}/ledger")
 
-    @property
-    def ledger_path(self) -> str:
-        return f"{self.path}/ledger"
-
-    def _ledger(self) -> DataFrame | None:
-        return read_if_exists(self.spark, self.ledger_path, LEDGER_SCHEMA)
-
-    def _last(self):
-        """The latest ledger row (a top-1, so the ledger itself never reaches the driver)."""
-        ledger = self._ledger()
-        return None if ledger is None else ledger.orderBy(F.col("seq").desc()).first()
-
-    def has_applied(self, batch_id: str) -> bool:
-        ledger = self._ledger()
-        return ledger is not None and ledger.where(F.col("batch_id") == batch_id).limit(1).count() > 0
-
-    def applied(self) -> set[str]:
-        """Every applied batch id (one per batch: for inspection, not for each apply)."""
-        ledger = self._ledger()
-        return set() if ledger is None else {r.batch_id for r in ledger.select("batch_id").collect()}
+    def _version(self, name: str) -> str:
+        return f"{self.path}/versions/{name}"
 
     def read(self) -> DataFrame | None:
-        last = self._last()
-        return None if last is None else self.spark.read.parquet(last.version)
+        last = self.ledger.last()
+        return None if last is None else self.spark.read.parquet(self._version(last.version))
 
     def apply(self, batch: DataFrame, batch_id: str, fold: FoldFn, after_write=None) -> bool:
-        if self.has_applied(batch_id):
+        """Write ``fold(current, batch)`` as the next version; False when applied before.
+
+        ``after_write(current, written)`` is called before the commit, and again if the batch
+        has to be repeated.
+        """
+        if self.ledger.has(batch_id):
             return False
-        last = self._last()
-        current = None if last is None else self.spark.read.parquet(last.version)
-        seq = 0 if last is None else last.seq + 1
-        version = f"{self.path}/versions/{seq:08d}-{uuid.uuid4().hex}"
-        fold(current, batch).write.mode("errorifexists").parquet(version)
+        current = self.read()
+        version = self.ledger.new_version()
+        written = write_table(fold(current, batch), self._version(version))
         if after_write is not None:
-            after_write()
-        self.spark.createDataFrame([(seq, batch_id, version)], LEDGER_SCHEMA).write.mode(
-            "append"
-        ).parquet(self.ledger_path)
+            after_write(current, written)
+        self.ledger.commit(batch_id, version)
         return True
 
 

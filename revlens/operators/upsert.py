@@ -1,131 +1,82 @@
 """Keyed tables that absorb batches: upserts and restartable ingests, append-only.
 
-A ``KeyedTable`` lives in one folder. Rows are spread over ``buckets`` by
-``pmod(xxhash64(key), buckets)``. Applying a batch
+A ``KeyedTable`` lives in one folder. Applying a batch
 
 1. skips it when its id is already in the ledger (a repeat is a no-op),
-2. reads the current version of only the buckets the batch touches,
-3. combines those stored rows with the batch rows through a merge function,
-4. writes the merged buckets into a new version folder, ``data/v=<n>/_bucket=<b>``, and
-5. appends one ledger row naming the version and the buckets it holds: the commit.
-
-Nothing is ever deleted or overwritten. A crash before step 5 leaves an unreferenced folder,
-and the batch is applied again on restart from the last committed versions. Reading the
-table reads, for each bucket, the folder of the latest version that holds it. Untouched
-buckets are never rewritten.
+2. writes the batch's rows once, to a folder of their own under ``rows``,
+3. writes the keys among them that the table already holds to ``replaced``, and
+4. appends one ledger row naming both folders: the commit.
+
+Stored rows are never rewritten, so a batch costs its own size plus a scan of the stored keys.
+Reading takes the rows of committed batches and leaves out those whose key a later batch
+replaced. A crash before step 4 leaves folders that no reader looks at, and the batch is
+applied again on restart.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
-from revlens.sources.storage import cut_lineage, read_if_exists
-
-BUCKET = "_bucket"
-LEDGER_SCHEMA = StructType(
-    [
-        StructField("seq", LongType()),
-        StructField("batch_id", StringType()),
-        StructField("version", StringType()),
-        StructField("buckets", ArrayType(IntegerType())),
-        StructField("rows", LongType()),
-    ]
-)
+from revlens.operators.ledger import Ledger
+from revlens.sources.storage import cut_lineage, write_table
 
 MergeFn = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def replace_by_key(keys: list[str]) -> MergeFn:
-    """Stored rows whose key appears in the batch are replaced by the batch's row.
-
-    Keys match null-safely, so a key with a null part (an unknown country, say) is replaced
-    like any other instead of being kept twice.
-    """
-
-    def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        incoming = batch.select(*[F.col(k).alias(f"_in_{k}") for k in keys])
-        same = [stored[k].eqNullSafe(incoming[f"_in_{k}"]) for k in keys]
-        return stored.join(incoming, same, "left_anti").unionByName(batch)
-
-    return merge
-
-
 class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], buckets: int = 64):
+    """``keys`` name the columns that identify a row; a null part matches a null part."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[str]):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
-        self.buckets = buckets
-
-    @property
-    def ledger_path(self) -> str:
-        return f"{self.path}/ledger"
-
-    def bucket_of(self) -> F.Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+        self.ledger = Ledger(spark, f"{self.path}/ledger")
+
+    def _committed(self, part: str) -> DataFrame:
+        """Rows of all committed folders of a part, with the number of their batch."""
+        root = f"{self.path}/{part}"
+        rows = self.spark.read.option("basePath", root).parquet(root)
+        commits = self.ledger.read().select(F.col("version").alias("_version"), F.col("seq").alias("_seq"))
+        return rows.join(commits, "_version").drop("_version")
+
+    def _with_keys_of(self, rows: DataFrame, others: DataFrame, how: str, *also) -> DataFrame:
+        """Rows whose key occurs in ``others`` (or does not, by ``how``)."""
+        renamed = others.select(*(F.col(k).alias(f"_other_{k}") for k in self.keys), *also)
+        same = [F.col(k).eqNullSafe(F.col(f"_other_{k}")) for k in self.keys]
+        if also:
+            same.append(F.col("_seq") < F.col("_replaced_by"))
+        return rows.join(renamed, same, how)
 
-    def _ledger(self) -> DataFrame | None:
-        return read_if_exists(self.spark, self.ledger_path, LEDGER_SCHEMA)
-
-    def has_applied(self, batch_id: str) -> bool:
-        """Whether ``batch_id`` is in the ledger; a filter, so the ledger never reaches the driver."""
-        ledger = self._ledger()
-        return ledger is not None and ledger.where(F.col("batch_id") == batch_id).limit(1).count() > 0
-
-    def applied(self) -> set[str]:
-        """Every applied batch id (one per batch: for inspection, not for each apply)."""
-        ledger = self._ledger()
-        return set() if ledger is None else {r.batch_id for r in ledger.select("batch_id").collect()}
-
-    def _state(self) -> tuple[dict[int, str], int]:
-        """The folder holding each bucket's current rows, and the last sequence number.
-
-        One aggregate over the ledger: at most ``buckets`` + 1 rows reach the driver, however
-        many batches have been applied.
-        """
-        ledger = self._ledger()
-        if ledger is None:
-            return {}, -1
-        rows = (
-            ledger.select("seq", "version", F.explode_outer("buckets").alias("b"))
-            .groupBy("b")
-            .agg(F.max_by("version", "seq").alias("version"), F.max("seq").alias("seq"))
-            .collect()
-        )
-        latest = {r.b: f"{r.version}/{BUCKET}={r.b}" for r in rows if r.b is not None}
-        return latest, max((r.seq for r in rows), default=-1)
-
-    def _read_buckets(self, latest: dict[int, str], only=None) -> DataFrame | None:
-        paths = [p for b, p in sorted(latest.items()) if only is None or b in only]
-        if not paths:
+    def read(self) -> DataFrame | None:
+        """The current rows, or None before the first batch."""
+        if self.ledger.last() is None:
             return None
-        # One scan over the chosen bucket folders; the bucket follows from the key again.
-        return self.spark.read.parquet(*paths).withColumn(BUCKET, self.bucket_of())
+        replaced_by = F.col("_seq").alias("_replaced_by")
+        return self._with_keys_of(
+            self._committed("rows"), self._committed("replaced"), "left_anti", replaced_by
+        ).drop("_seq")
 
-    def read(self) -> DataFrame | None:
-        df = self._read_buckets(self._state()[0])
-        return None if df is None else df.drop(BUCKET)
+    def apply(self, batch: DataFrame, batch_id: str, merge: MergeFn | None = None, after_write=None) -> bool:
+        """Put the rows of ``batch``, one per key, in place of stored ones with the same key.
 
-    def apply(self, batch: DataFrame, batch_id: str, merge: MergeFn, after_write=None) -> bool:
-        """Merge ``batch`` (rows keyed like the table); False when it was applied before."""
-        if self.has_applied(batch_id):
+        ``merge(stored, batch)`` may combine them first; it is given the stored rows whose keys
+        the batch holds. Returns False when the batch was applied before.
+        """
+        if self.ledger.has(batch_id):
             return False
-        latest, last_seq = self._state()
-        keyed = cut_lineage(batch.withColumn(BUCKET, self.bucket_of()))
-        touched = sorted(r[BUCKET] for r in keyed.select(BUCKET).distinct().collect())
-        stored = self._read_buckets(latest, set(touched))
-        merged = keyed if stored is None else merge(stored, keyed)
-        seq = last_seq + 1
-        version = f"{self.path}/data/v={seq:08d}-{uuid.uuid4().hex}"
-        merged.write.mode("errorifexists").partitionBy(BUCKET).parquet(version)
+        stored = self.read()
+        if merge is not None and stored is not None:
+            batch = cut_lineage(batch)
+            batch = merge(self._with_keys_of(stored, batch, "left_semi"), batch)
+        version = self.ledger.new_version()
+        written = write_table(batch, f"{self.path}/rows/_version={version}")
+        keys = written.select(*self.keys)
+        replaced = keys.limit(0) if stored is None else self._with_keys_of(keys, stored, "left_semi")
+        write_table(replaced, f"{self.path}/replaced/_version={version}")
         if after_write is not None:
             after_write()
-        self.spark.createDataFrame(
-            [(seq, batch_id, version, touched, keyed.count())], LEDGER_SCHEMA
-        ).write.mode("append").parquet(self.ledger_path)
+        self.ledger.commit(batch_id, version)
         return True

@@ -17,22 +17,21 @@ from revlens.functions import text as text_fn
 from revlens.operators import prepare
 from revlens.operators.joins import BUSINESS_MAX_ROWS, broadcast_if_small
 from revlens.operators.snapshots import SnapshotTable, changed_rows
-from revlens.operators.upsert import BUCKET, KeyedTable, replace_by_key
+from revlens.operators.upsert import KeyedTable
 
 Batches = Iterable[tuple[str, DataFrame]]
 
 
-def upsert_reviews(spark: SparkSession, table_path: str, batches: Batches, buckets: int = 64) -> DataFrame:
+def upsert_reviews(spark: SparkSession, table_path: str, batches: Batches) -> DataFrame:
     """Merge raw review batches into the prepared reviews table, keyed by review_id."""
-    table = KeyedTable(spark, table_path, ["review_id"], buckets)
-    merge = replace_by_key(["review_id"])
+    table = KeyedTable(spark, table_path, ["review_id"])
     for batch_id, raw in batches:
-        table.apply(prepare.prepare_reviews(raw), batch_id, merge)
+        table.apply(prepare.prepare_reviews(raw), batch_id)
     return table.read().select(*prepare.REVIEW_COLUMNS)
 
 
 def resume_review_ingest(
-    spark: SparkSession, table_path: str, batches: Batches, buckets: int = 64, after_write=None
+    spark: SparkSession, table_path: str, batches: Batches, after_write=None
 ) -> DataFrame:
     """Ingest review batches, resuming after the last committed one.
 
@@ -40,26 +39,24 @@ def resume_review_ingest(
     ledger row is applied again on restart; replacing rows by key makes that harmless.
     ``after_write(batch_id)`` is called between the two steps of every batch.
     """
-    table = KeyedTable(spark, table_path, ["review_id"], buckets)
-    merge = replace_by_key(["review_id"])
+    table = KeyedTable(spark, table_path, ["review_id"])
     for batch_id, raw in batches:
         hook = None if after_write is None else (lambda b=batch_id: after_write(b))
-        table.apply(prepare.prepare_reviews(raw), batch_id, merge, after_write=hook)
+        table.apply(prepare.prepare_reviews(raw), batch_id, after_write=hook)
     return table.read().select(*prepare.REVIEW_COLUMNS)
 
 
 def upsert_reviewers(
-    spark: SparkSession, table_path: str, batches: Batches, lexicon: DataFrame, buckets: int = 64
+    spark: SparkSession, table_path: str, batches: Batches, lexicon: DataFrame
 ) -> DataFrame:
     """Merge raw reviewer batches into the prepared users table, recomputing gender."""
-    table = KeyedTable(spark, table_path, ["user_id"], buckets)
-    merge = replace_by_key(["user_id"])
+    table = KeyedTable(spark, table_path, ["user_id"])
     for batch_id, raw in batches:
         # Rows are read in arrival order; of a user's rows in one batch the last counts.
         arrived = raw.select("user_id", F.struct(*raw.columns).alias("row"), F.monotonically_increasing_id().alias("n"))
         latest = arrived.groupBy("user_id").agg(F.max_by("row", "n").alias("row")).select("row.*")
         batch = prepare.prepare_users(latest, lexicon)
-        table.apply(batch, batch_id, merge)
+        table.apply(batch, batch_id)
     return table.read().select(*prepare.USER_COLUMNS)
 
 
@@ -84,16 +81,17 @@ def update_name_lexicon(
 
     Counts add up over every batch ever delivered and gender is recomputed from them. When
     ``changes_path`` is given, the names whose gender a batch changed are appended there
-    (name, old_gender, new_gender, batch_id).
+    (name, old_gender, new_gender, batch_id) before the batch is committed. An interrupted
+    batch may report its changes again, so read the distinct rows.
     """
     table = SnapshotTable(spark, table_path)
     for batch_id, raw in batches:
-        before = table.read()
-        if table.apply(raw, batch_id, _fold_counts) and changes_path:
-            after = table.read()
-            changed_rows(before, after, ["name"], "gender").withColumn(
-                "batch_id", F.lit(batch_id)
-            ).write.mode("append").parquet(changes_path)
+
+        def report(before: DataFrame | None, after: DataFrame, batch_id: str = batch_id) -> None:
+            changes = changed_rows(before, after, ["name"], "gender")
+            changes.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(changes_path)
+
+        table.apply(raw, batch_id, _fold_counts, after_write=report if changes_path else None)
     return table.read()
 
 
@@ -103,7 +101,7 @@ def _corpus_batch(raw: DataFrame, users: DataFrame, businesses: DataFrame, count
     )
     known = users.where(F.col("gender").isin(prepare.FEMALE, prepare.MALE)).select("user_id", "gender")
     return (
-        raw.where(F.col("text").isNotNull())
+        raw.where(text_fn.has_words("text"))
         .select("review_id", "user_id", "business_id", "stars", "text")
         .join(in_country, "business_id", "left_semi")
         .join(known, "user_id")
@@ -115,7 +113,7 @@ def _corpus_batch(raw: DataFrame, users: DataFrame, businesses: DataFrame, count
 def _keep_lowest(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return (
         stored.unionByName(batch)
-        .groupBy("text", BUCKET)
+        .groupBy("text")
         .agg(F.min("s").alias("s"))
     )
 
@@ -127,24 +125,20 @@ def incremental_labelled_corpus(
     users: DataFrame,
     businesses: DataFrame,
     country: str = "USA",
-    buckets: int = 64,
 ) -> DataFrame:
     """Extend the labelled corpus batch by batch with global raw-text deduplication.
 
     The stored table is keyed by the raw text and keeps, per text, the qualifying review of
     lowest review_id seen so far; a later batch with a lower id for a stored text replaces
-    it. The corpus view normalises the survivors and drops empty results.
+    it. The corpus view normalises the survivors.
     """
-    table = KeyedTable(spark, table_path, ["text"], buckets)
+    table = KeyedTable(spark, table_path, ["text"])
     for batch_id, raw in batches:
         table.apply(_corpus_batch(raw, users, businesses, country), batch_id, _keep_lowest)
     stored = table.read()
-    return (
-        stored.select(
-            F.col("s.review_id").alias("review_id"),
-            text_fn.normalize("text").alias("review"),
-            F.col("s.gender").cast("int").alias("gender"),
-            prepare.whole_stars("s.stars").alias("stars"),
-        )
-        .where(F.col("review") != "")
+    return stored.select(
+        F.col("s.review_id").alias("review_id"),
+        text_fn.normalize("text").alias("review"),
+        F.col("s.gender").cast("int").alias("gender"),
+        prepare.whole_stars("s.stars").alias("stars"),
     )

@@ -27,7 +27,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from revlens.functions import dates, text
 from revlens.operators import prepare, trends
 from revlens.session import ROCKSDB_STATE_STORE
-from revlens.operators.upsert import KeyedTable, replace_by_key
+from revlens.operators.upsert import KeyedTable
 from revlens.sources import schemas
 from revlens.sources.storage import read_if_exists
 
@@ -181,11 +181,10 @@ def cohort_trend_by_gender(
 
     keys = ["source", "user_id", "month", "country"]
     table = KeyedTable(spark, out, keys)
-    merge = replace_by_key(keys)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         # Updated keys carry their new totals, so they replace what is stored.
-        table.apply(batch, f"batch-{batch_id}", merge)
+        table.apply(batch, f"batch-{batch_id}")
 
     run_until_caught_up(user_months, checkpoint, sink, "update")
     snapshot = table.read()
@@ -249,11 +248,10 @@ def text_dedup(spark, reviews_path, out, checkpoint, max_files=1) -> DataFrame:
         .select("review_id", "text", "copies")
     )
     table = KeyedTable(spark, out, ["text"])
-    merge = replace_by_key(["text"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         # Updated groups carry their new totals, so they replace what is stored.
-        table.apply(batch, f"batch-{batch_id}", merge)
+        table.apply(batch, f"batch-{batch_id}")
 
     run_until_caught_up(survivors, checkpoint, sink, "update")
     return table.read().select("review_id", "text", "copies")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from revlens.operators import corpus, models, ranking
 from revlens.operators.snapshots import SnapshotTable
-from revlens.operators.upsert import KeyedTable, replace_by_key
+from revlens.operators.upsert import KeyedTable
 from revlens.plans import rating, text
 from revlens.sources import storage, vectors
 
@@ -145,22 +145,43 @@ def test_rating_classifier_beats_majority(spark, sf001):
 
 def test_keyed_table_upsert_and_repeat(spark):
     path = storage.run_dir(spark, "test_keyed")
-    table = KeyedTable(spark, path, ["k"], buckets=4)
-    merge = replace_by_key(["k"])
+    table = KeyedTable(spark, path, ["k"])
     b1 = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
     b2 = spark.createDataFrame([("b", 20), ("c", 3)], "k string, v int")
-    assert table.apply(b1, "b1", merge)
-    assert table.apply(b2, "b2", merge)
-    assert not table.apply(b1, "b1", merge)
+    assert table.apply(b1, "b1")
+    assert table.apply(b2, "b2")
+    assert not table.apply(b1, "b1")
     assert sorted(tuple(r) for r in table.read().select("k", "v").collect()) == [("a", 1), ("b", 20), ("c", 3)]
-    # An empty batch commits a ledger row without buckets; later batches still see every bucket.
-    assert table.apply(b1.limit(0), "empty", merge)
-    assert table.apply(spark.createDataFrame([("a", 5), (None, 7)], "k string, v int"), "b3", merge)
-    assert table.apply(spark.createDataFrame([(None, 8)], "k string, v int"), "b4", merge)
+    assert table.apply(b1.limit(0), "empty")
+    assert table.apply(spark.createDataFrame([("a", 5), (None, 7)], "k string, v int"), "b3")
+    assert table.apply(spark.createDataFrame([(None, 8)], "k string, v int"), "b4")
     got = sorted((r.k or "", r.v) for r in table.read().select("k", "v").collect())
     assert got == [("", 8), ("a", 5), ("b", 20), ("c", 3)]
-    assert table.applied() == {"b1", "b2", "empty", "b3", "b4"}
-    assert sorted(r.seq for r in spark.read.parquet(table.ledger_path).collect()) == [0, 1, 2, 3, 4]
+    assert sorted((r.seq, r.batch_id) for r in table.ledger.read().collect()) == [
+        (0, "b1"), (1, "b2"), (2, "empty"), (3, "b3"), (4, "b4")
+    ]
+    # Every row of every batch was written once: stored rows are never rewritten.
+    assert spark.read.parquet(f"{path}/rows").count() == 2 + 2 + 0 + 2 + 1
+
+
+def test_keyed_table_merges_and_ignores_an_interrupted_batch(spark):
+    table = KeyedTable(spark, storage.run_dir(spark, "test_keyed"), ["k"])
+
+    def lowest(stored, batch):
+        return stored.unionByName(batch).groupBy("k").agg(F.min("v").alias("v"))
+
+    def boom():
+        raise RuntimeError("stopped")
+
+    def rows(*values):
+        return spark.createDataFrame(list(values), "k string, v int")
+
+    table.apply(rows(("a", 5), ("b", 5)), "b1", lowest)
+    with pytest.raises(RuntimeError):
+        table.apply(rows(("a", 1)), "b2", lowest, after_write=boom)
+    assert sorted(map(tuple, table.read().select("k", "v").collect())) == [("a", 5), ("b", 5)]
+    table.apply(rows(("a", 7), ("b", 3), ("c", 9)), "b2", lowest)
+    assert sorted(map(tuple, table.read().select("k", "v").collect())) == [("a", 5), ("b", 3), ("c", 9)]
 
 
 def test_snapshot_fold_survives_interruption(spark):
@@ -174,7 +195,7 @@ def test_snapshot_fold_survives_interruption(spark):
 
     b1 = spark.createDataFrame([("a", 1)], "k string, v bigint")
 
-    def boom():
+    def boom(current, written):
         raise RuntimeError("stopped")
 
     with pytest.raises(RuntimeError):
