@@ -22,7 +22,6 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -249,14 +248,11 @@ def _as_ml(df: DataFrame, features_col: str = "features") -> DataFrame:
 
 
 def _scores(model, df: DataFrame) -> tuple[float, float]:
-    scored = model.transform(df)
-    loss = MulticlassClassificationEvaluator(
-        labelCol="_label", probabilityCol="probability", metricName="logLoss"
-    ).evaluate(scored)
-    acc = MulticlassClassificationEvaluator(
-        labelCol="_label", predictionCol="prediction", metricName="accuracy"
-    ).evaluate(scored)
-    return loss, acc
+    """Mean log loss and accuracy, from one pass."""
+    likelihood = F.get(vector_to_array("probability"), F.col("_label").cast("int"))
+    loss = F.avg(-F.log(F.greatest(likelihood, F.lit(1e-15))))
+    hits = F.avg((F.col("prediction") == F.col("_label")).cast("double"))
+    return tuple(model.transform(df).agg(loss, hits).first())
 
 
 def fit_rating_classifier(
