@@ -99,8 +99,9 @@ def text_blocks(page: str) -> Iterator[tuple[str, str]]:
             if depth is not None:
                 close(depth)
         elif tag not in VOID and not token["attributes"].endswith("/"):
-            if tag in BLOCKS and tag != "hr" and (p := next((i for i, s in enumerate(stack) if s[0] == "p"), None)):
-                close(p)
+            paragraph = next((i for i, (name, _) in enumerate(stack) if name == "p"), None)
+            if tag in BLOCKS and paragraph is not None:
+                close(paragraph)
             elif stack and stack[-1][0] in CLOSED_BY_NEXT.get(tag, "").split():
                 close(len(stack) - 1)
             names = " ".join(filter(None, (n for m in _ROLE.findall(token["attributes"]) for n in m)))
