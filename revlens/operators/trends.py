@@ -169,6 +169,34 @@ def cohort_trend(act: DataFrame, businesses_with_country: DataFrame) -> DataFram
     )
 
 
+def cohort_destinations(act: DataFrame, businesses_with_country: DataFrame) -> DataFrame:
+    """Where each country's cohort is active: (country, source, destination, activity_count, share).
+
+    ``destination`` is the country of the row's business, ``OTHER`` where it has none. The shares
+    of a country and source sum to 1.
+    """
+    lookup = broadcast_if_small(country_businesses(businesses_with_country), BUSINESS_MAX_ROWS)
+    per_user = (
+        act.where(F.col("month").isNotNull())
+        .select("source", "user_id", "business_id")
+        .join(lookup, "business_id", "left")
+        .groupBy("source", "user_id", "country")
+        .agg(F.count("*").alias("n"))
+        # One entry per country and source, however active the user is.
+        .groupBy("source", "user_id")
+        .agg(F.collect_list(F.struct("country", "n")).alias("visits"))
+    )
+    members = per_user.select(
+        "source", "visits", F.explode(F.filter("visits.country", lambda c: c.isNotNull())).alias("country")
+    )
+    counts = (
+        members.select("country", "source", F.explode("visits").alias("visit"))
+        .groupBy("country", "source", F.coalesce("visit.country", F.lit("OTHER")).alias("destination"))
+        .agg(F.sum("visit.n").alias("activity_count"))
+    )
+    return _with_share(counts, ["country", "source"])
+
+
 def cohort_retention(act: DataFrame, businesses_with_country: DataFrame) -> DataFrame:
     """How many of each country cohort's users are still active N months after they started.
 

@@ -212,6 +212,28 @@ FROM counts
 """
 
 
+def cohort_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each country's cohort is active: at home, in each other country, or elsewhere."""
+    inputs = Inputs(spark, data_dir)
+    return trends.cohort_destinations(inputs.activity, inputs.businesses)
+
+
+COHORT_DESTINATIONS_SQL = f"""
+WITH {SQL_COHORT.strip()},
+counts AS (
+  SELECT c.country, a.source, coalesce(b.country, 'OTHER') AS destination, count(*) AS activity_count
+  FROM activity a
+  JOIN cohort c ON a.source = c.source AND a.user_id = c.user_id
+  LEFT JOIN biz b ON a.business_id = b.business_id
+  WHERE a.month IS NOT NULL
+  GROUP BY ALL
+)
+SELECT country, source, destination, activity_count,
+       activity_count / sum(activity_count) OVER (PARTITION BY country, source) AS share
+FROM counts
+"""
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each country cohort's users still active N months after their first month."""
     inputs = Inputs(spark, data_dir)

@@ -255,6 +255,15 @@ def score_all_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.write_table(scored, storage.run_dir(spark, "all_scores"))
 
 
+def restored_rating_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test reviews scored by the fitted run and again by the run restored from its folder alone."""
+    run = rating_run(spark, data_dir)
+    fitted = run.predictions.select("review_id", "stars", F.col("probabilities").alias("fitted_probabilities"))
+    reviews = Inputs(spark, data_dir).raw.reviews.join(fitted, "review_id", "left_semi")
+    restored = RatingScorer.load(spark, run.out).score(reviews)
+    return fitted.join(restored.withColumnRenamed("probabilities", "restored_probabilities"), "review_id")
+
+
 def rating_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole rating job end to end, summarised as one row per figure."""
     run = RatingRun(spark, data_dir)

@@ -18,6 +18,7 @@ CASES = {
     "country_cohort": (A.country_cohort, A.COUNTRY_COHORT_SQL),
     "cohort_trend": (A.cohort_trend, A.COHORT_TREND_SQL),
     "cohort_trend_by_gender": (A.cohort_trend_by_gender, A.COHORT_TREND_BY_GENDER_SQL),
+    "cohort_destinations": (A.cohort_destinations, A.COHORT_DESTINATIONS_SQL),
     "cohort_retention": (A.cohort_retention, A.COHORT_RETENTION_SQL),
     "business_category_trends": (A.business_category_trends, A.BUSINESS_CATEGORY_TRENDS_SQL),
     "stars_by_gender": (A.stars_by_gender, A.STARS_BY_GENDER_SQL),
