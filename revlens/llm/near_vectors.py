@@ -22,7 +22,7 @@ from revlens.sources.storage import cut_lineage
 
 SHARDS = 8  # at least; more where a shard would hold over SHARD_VECTORS
 SHARD_VECTORS = 200_000
-BLOCK_VECTORS = 1_500
+BLOCK_VECTORS = 1_500  # at least, once there are several blocks
 RECALL = 0.995
 
 
@@ -93,7 +93,9 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.9) -> DataFrame:
         .select("vec_id", "copies", "vector", F.size("vector").alias("size"), F.xxhash64("vector").alias("key"))
     )
     count = distinct.count()
-    shards, blocks = max(SHARDS, -(-count // SHARD_VECTORS)), max(1, -(-count // BLOCK_VECTORS))
+    shards = max(SHARDS, -(-count // SHARD_VECTORS))
+    # Blocks grow up to the size of a shard, so moving the graphs costs no more than moving the queries.
+    blocks = min(shards, max(1, -(-count // BLOCK_VECTORS)))
 
     def build(shard: pd.DataFrame) -> pd.DataFrame:
         shard = shard.sort_values("key")
