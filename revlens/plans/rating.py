@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions import text as text_fn
 from revlens.operators import corpus as corpus_ops
-from revlens.operators import evaluation, features, models, phrases
+from revlens.operators import evaluation, features, models, negative_sampling, phrases
 from revlens.operators.prepare import FEMALE, MALE
 from revlens.plans.text import VECTOR_DIM, Encoded, corpus_frame, written_corpus
 from revlens.plans.common import Inputs
@@ -45,6 +45,13 @@ def phrase_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit_and_write(spark, merged, "phrase_word_vectors")
 
 
+def negative_sampling_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vector and context vector of every frequent corpus word, trained with five negative samples."""
+    corpus = written_corpus(spark, Inputs(spark, data_dir), "negative_sampling_vectors")
+    trained = negative_sampling.train_vectors(corpus_ops.tokenized(corpus))
+    return storage.write_table(trained, f"{storage.run_dir(spark, 'negative_sampling_vectors')}/vectors")
+
+
 def word_vectors_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """(gender, word, vector): skip-gram vectors trained separately on women's (0) and men's (1)
     corpus reviews, so the two groups' word neighbourhoods can be compared.

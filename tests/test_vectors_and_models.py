@@ -143,6 +143,14 @@ def test_rating_classifier_beats_majority(spark, sf001):
         assert np.allclose(scored[r.review_id], r.probabilities, atol=1e-9)
 
 
+def test_a_restored_run_scores_as_the_fitted_one(spark, sf001):
+    rows = rating.restored_rating_run(spark, sf001).collect()
+    assert len(rows) == rating.rating_predictions(spark, sf001).count() > 0
+    for r in rows:
+        assert r.restored_probabilities == pytest.approx(r.fitted_probabilities, abs=1e-9)
+        assert r.predicted_stars == 1 + r.restored_probabilities.index(max(r.restored_probabilities))
+
+
 def test_keyed_table_upsert_and_repeat(spark):
     path = storage.run_dir(spark, "test_keyed")
     table = KeyedTable(spark, path, ["k"])
