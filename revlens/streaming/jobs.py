@@ -32,11 +32,14 @@ from revlens.sources import schemas
 from revlens.sources.storage import read_if_exists
 
 
+FILES_PER_BATCH = 1_000  # a backlog is worked off in large batches; new files rarely reach it
+
+
 def _use_rocksdb(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
 
 
-def read_stream(spark: SparkSession, path: str, table: str, max_files: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, table: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     return (
         spark.readStream.schema(schemas.BY_TABLE[table])
         .option("maxFilesPerTrigger", max_files)
@@ -122,7 +125,7 @@ class BatchOutputs:
         return rows.join(names, BATCH_COL, "left_semi").drop(BATCH_COL)
 
 
-def streaming_activity(spark: SparkSession, reviews_path: str, tips_path: str, max_files: int = 1) -> DataFrame:
+def streaming_activity(spark: SparkSession, reviews_path: str, tips_path: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Streamed activity: reviews once per review_id, tips per row, dates parsed."""
     _use_rocksdb(spark)
     return trends.activity(
@@ -131,7 +134,7 @@ def streaming_activity(spark: SparkSession, reviews_path: str, tips_path: str, m
     )
 
 
-def monthly_volume(spark, reviews_path, tips_path, out, checkpoint, max_files=1) -> DataFrame:
+def monthly_volume(spark, reviews_path, tips_path, out, checkpoint, max_files=FILES_PER_BATCH) -> DataFrame:
     """Monthly review and tip counts kept current as both streams arrive."""
     act = streaming_activity(spark, reviews_path, tips_path, max_files)
     outputs = BatchOutputs(spark, out)
@@ -139,7 +142,7 @@ def monthly_volume(spark, reviews_path, tips_path, out, checkpoint, max_files=1)
     return outputs.latest()
 
 
-def gender_counts_daily(spark, reviews_path, tips_path, users: DataFrame, out, checkpoint, max_files=1) -> DataFrame:
+def gender_counts_daily(spark, reviews_path, tips_path, users: DataFrame, out, checkpoint, max_files=FILES_PER_BATCH) -> DataFrame:
     """Daily male and female activity counts; the users table is a static side."""
     act = streaming_activity(spark, reviews_path, tips_path, max_files)
     known = users.where(F.col("gender").isin(prepare.FEMALE, prepare.MALE)).select("user_id", "gender")
@@ -161,7 +164,7 @@ def gender_counts_daily(spark, reviews_path, tips_path, users: DataFrame, out, c
 
 
 def cohort_trend_by_gender(
-    spark, reviews_path, tips_path, businesses: DataFrame, users: DataFrame, out, checkpoint, max_files=1
+    spark, reviews_path, tips_path, businesses: DataFrame, users: DataFrame, out, checkpoint, max_files=FILES_PER_BATCH
 ) -> DataFrame:
     """Gender-split cohort trends over everything that has arrived.
 
@@ -193,7 +196,7 @@ def cohort_trend_by_gender(
     return trends.trend_by_gender_from_user_months(snapshot, users)
 
 
-def review_ingest(spark, reviews_path, out, checkpoint, max_files=1) -> DataFrame:
+def review_ingest(spark, reviews_path, out, checkpoint, max_files=FILES_PER_BATCH) -> DataFrame:
     """Prepared reviews appended per micro-batch, re-deliveries dropped however late.
 
     Rows with a missing or invalid date are kept (null day and month) and also written to
@@ -235,7 +238,7 @@ def review_ingest(spark, reviews_path, out, checkpoint, max_files=1) -> DataFram
     return table.all()
 
 
-def text_dedup(spark, reviews_path, out, checkpoint, max_files=1) -> DataFrame:
+def text_dedup(spark, reviews_path, out, checkpoint, max_files=FILES_PER_BATCH) -> DataFrame:
     """One surviving review (lowest id) per distinct raw text, and its number of review ids."""
     _use_rocksdb(spark)
     raw = read_stream(spark, reviews_path, "reviews", max_files)
@@ -257,7 +260,7 @@ def text_dedup(spark, reviews_path, out, checkpoint, max_files=1) -> DataFrame:
     return table.read().select("review_id", "text", "copies")
 
 
-def rating_scoring(spark, reviews_path, scorer, out, checkpoint, max_files=1) -> DataFrame:
+def rating_scoring(spark, reviews_path, scorer, out, checkpoint, max_files=FILES_PER_BATCH) -> DataFrame:
     """Score reviews as they arrive; ``scorer(raw_reviews_batch)`` returns predictions."""
     _use_rocksdb(spark)
     raw = read_stream(spark, reviews_path, "reviews", max_files).dropDuplicates(["review_id"])
