@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions import text as text_fn
 from revlens.operators import corpus as corpus_ops
-from revlens.operators import evaluation, features, models, negative_sampling, phrases
+from revlens.operators import evaluation, features, models, negative_sampling, phrases, recommend
 from revlens.operators.prepare import FEMALE, MALE
 from revlens.plans.text import VECTOR_DIM, Encoded, corpus_frame, written_corpus
 from revlens.plans.common import Inputs
@@ -294,3 +294,8 @@ def rating_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
         ("test_balanced_accuracy", bal["balanced_accuracy"]),
     ]
     return spark.createDataFrame(figures, "figure string, value double")
+
+
+def business_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten businesses for each user who rated any, among those that the user has not reviewed."""
+    return recommend.recommend_businesses(Inputs(spark, data_dir).raw.reviews)
