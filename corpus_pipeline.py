@@ -14,6 +14,7 @@ from revlens.llm import byte_bpe, near_texts, packing, quality_rules, secret_sca
 from revlens.sources.storage import cut_lineage
 
 END_OF_DOCUMENT = 1
+SIMILAR_PERCENT = 80  # shared shingles from which two documents are near duplicates
 
 
 def keep_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -29,7 +30,7 @@ def keep_good_sites(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return near_texts.drop_near_duplicates(docs)
+    return near_texts.drop_near_duplicates(docs, SIMILAR_PERCENT)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import accumulate
-from math import comb
+from math import ceil, comb, log, log1p
 
 import numpy as np
 import pandas as pd
@@ -29,12 +29,19 @@ from revlens.llm.components import connected_components
 from revlens.llm.shingles import permutations, shingle_set, signature
 from revlens.sources.storage import cut_lineage
 
-BANDS, ROWS = 24, 8
+ROWS = 8  # hashes in a band
+UNSEEN = 5e-4  # chance that a pair just similar enough shares no band
 BATCH = 32  # hashes compared between two looks at the posterior
 MISS = 1e-4  # posterior probability of a similar pair below which it is dropped
 BLOCK = 100  # classes of a family on each side of a tile
 
 
+def bands_for(percent: int) -> int:
+    """Bands of a signature for which pairs of that similarity are missed no more often than ``UNSEEN``."""
+    shared = min(max(percent, 50), 99) / 100
+    return ceil(log(UNSEEN) / log1p(-(shared**ROWS)))
+
+
 def fewest_matches(hashes: int, threshold: float, miss: float) -> int:
     """Matches among ``hashes`` from which a pair may still be similar enough.
 
@@ -75,12 +82,12 @@ def link_classes(
                 yield row, int(other)
 
 
-def _sketch(docs: DataFrame) -> DataFrame:
+def _sketch(docs: DataFrame, bands: int) -> DataFrame:
     """One row per document: its set's size and digest, and the signature of the set."""
 
     @F.pandas_udf("n_shingles long, class binary, signature binary")
     def sketch(texts: pd.Series) -> pd.DataFrame:
-        functions, rows = permutations(BANDS * ROWS), []
+        functions, rows = permutations(bands * ROWS), []
         for text in texts:
             hashes = shingle_set(text)
             if hashes.size:
@@ -96,14 +103,14 @@ def _sketch(docs: DataFrame) -> DataFrame:
     ).select("doc_id", "text_key", "sketch.*")
 
 
-def _families(classes: DataFrame) -> DataFrame:
+def _families(classes: DataFrame, bands: int) -> DataFrame:
     """Class and family of every class that shares a band with another."""
     width = 4 * ROWS
-    bands = F.transform(
-        F.sequence(F.lit(0), F.lit(BANDS - 1)),
+    keys = F.transform(
+        F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda band: F.xxhash64(band, F.substring(F.col("signature"), band * width + 1, F.lit(width))),
     )
-    members = classes.select("class", F.explode(bands).alias("band"))
+    members = classes.select("class", F.explode(keys).alias("band"))
     first = members.groupBy("band").agg(F.min("class").alias("first"), F.count("*").alias("n")).where("n > 1")
     links = members.join(first, "band").select("class", "first")
     return connected_components(links).select(F.col("node").alias("class"), F.col("component").alias("family"))
@@ -160,14 +167,15 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     (xxhash64 of the text). A text that is null or has no word is linked with nothing and has no
     group; other columns are ignored.
     """
-    sketches = cut_lineage(_sketch(docs))
+    bands = bands_for(percent)
+    sketches = cut_lineage(_sketch(docs, bands))
     classes = (
         sketches.where("class is not null")
         .groupBy("class")
         .agg(F.min_by(F.struct("doc_id", "text_key", "signature"), F.struct("doc_id", "text_key")).alias("copy"))
         .select("class", "copy.*")
     )
-    families = cut_lineage(_families(classes))
+    families = cut_lineage(_families(classes, bands))
     sizes = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     members = cut_lineage(
         _shingles_of(docs, classes.join(families, "class").join(sizes, "family"))

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from revlens.llm import near_texts, quality_rules, secret_scan, sharding, site_quality
 from revlens.llm.shingles import shingle_set
 
@@ -115,5 +116,19 @@ def test_near_duplicates_equal_brute_force(copies):
     assert kept.columns == copies.columns and kept.count() == len({g for g, s in zip(group, sets) if s.size}) + empty
 
 
+def test_the_pipeline_drops_texts_that_share_four_fifths(spark):
+    rows = []
+    for i in range(400):
+        words = _prose(1_000 + i).split()
+        rows.append((2 * i, " ".join(words)))
+        for place in (20, 60, 100, 140):
+            words[place] = "edited"
+        rows.append((2 * i + 1, " ".join(words)))
+    first, second = shingle_set(rows[0][1]), shingle_set(rows[1][1])
+    assert near_texts.are_similar(first, second, 80) and not near_texts.are_similar(first, second, 85)
+    kept = corpus_pipeline.keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(0, 800, 2))
+
+
 def test_no_documents_have_no_duplicates(copies):
     assert near_texts.near_duplicates(copies.limit(0)).isEmpty()
