@@ -2,9 +2,9 @@
 compress are not language.
 
 The whole text and each of its fixed-size chunks are compressed with zstandard. A text is
-kept when the ratio of plain to compressed bytes lies within the band of its length; long
-texts must also keep most of their chunks within the chunk's band, which finds a page of
-prose with a long repetitive or random stretch. Short texts give the compressor little to
+kept when the ratio of plain to compressed bytes lies within the band of its length; texts
+longer than a chunk must also keep most of their chunks within the chunk's band, which finds
+a page of prose with a long repetitive or random stretch. Short texts give the compressor little to
 work with, so their bands lie lower.
 """
 
@@ -40,7 +40,7 @@ BANDS = (
     Band(8_192, 1.45, 6.0),
     Band(65_536, 1.5, 8.0),
 )
-CHUNK_BYTES = 8_192
+CHUNK = Band(1_024, 1.3, 4.0)  # length of a chunk and its band; random base64 has a ratio of 1.26
 BAD_CHUNKS = 0.5  # share of chunks outside their band at which a text goes
 
 
@@ -50,14 +50,20 @@ def _in_band(plain: int, packed: int, bands: Sequence[Band]) -> bool:
 
 
 def compresses_like_language(
-    text: bytes, compressor: zstandard.ZstdCompressor, bands: Sequence[Band] = BANDS, chunk: int = CHUNK_BYTES
+    text: bytes, compressor: zstandard.ZstdCompressor, bands: Sequence[Band] = BANDS, chunk: Band = CHUNK
 ) -> bool:
-    """Whether the whole text and enough of its whole chunks lie within their bands."""
+    """Whether the whole text and enough of its chunks lie within their bands.
+
+    The last chunk ends where the text ends, so it may overlap the one before.
+    """
     if not _in_band(len(text), len(compressor.compress(text)), bands):
         return False
-    chunks = [text[at : at + chunk] for at in range(0, len(text) - chunk + 1, chunk)]
-    bad = sum(not _in_band(chunk, len(compressor.compress(c)), bands) for c in chunks)
-    return len(chunks) < 2 or bad < BAD_CHUNKS * len(chunks)
+    size, last = chunk.min_bytes, len(text) - chunk.min_bytes
+    if last <= 0:
+        return True
+    starts = [*range(0, last, size), last]
+    bad = sum(not _in_band(size, len(compressor.compress(text[at : at + size])), [chunk]) for at in starts)
+    return bad < BAD_CHUNKS * len(starts)
 
 
 def repeated_window_words(words: list[bytes]) -> int:

@@ -1,5 +1,6 @@
 """Rules, site quality, secrets, shards and near duplicates on made-up documents."""
 
+import base64
 import random
 import zlib
 from collections import Counter
@@ -43,6 +44,14 @@ def test_random_bytes_do_not_compress_like_language(spark):
     assert not spark.createDataFrame([(noise,)], "t string").select(quality_rules.quality_rules(F.col("t")).kept).first()[0]
 
 
+def test_a_long_random_stretch_in_prose_is_found(spark):
+    # Made-up attachments in base64 after or before a third of prose.
+    noise = "\n".join(base64.b64encode(random.Random(i).randbytes(57)).decode() for i in range(130))
+    rows = [(_prose(1, 700) + noise, False), (noise[:3_000] + _prose(2, 75), False), (_prose(3, 2_000), True), (_prose(4, 160) + noise[:300], True)]
+    judged = spark.createDataFrame(rows, "t string, clean boolean").select("clean", quality_rules.quality_rules(F.col("t")).alias("r"))
+    assert all(r.r.kept == r.clean and not r.r.base_failed for r in judged.collect())
+
+
 def test_site_quality_separates_held_out_documents(spark, data_root, odd_documents):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")
