@@ -113,6 +113,8 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.9) -> DataFrame:
         world = SmallWorld(exact.astype(np.float32), layers)
         own = block["key"].to_numpy()
         query, node = links_in_shard(world, exact, _unit(np.stack(block["vector"])), cosine, width)
+        others = own[query] != keys[node]
+        query, node = query[others], node[others]
         links = np.bincount(query, weights=copies[node], minlength=len(own)).astype(np.int64)
         names, code = np.unique(np.concatenate([own, keys]), return_inverse=True)
         root = _roots(code[: len(own)][query], code[len(own) :][node], len(names))
@@ -141,9 +143,11 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.9) -> DataFrame:
         .withColumn("component", F.coalesce("component", "key"))
     )
     smallest = linked.groupBy("component").agg(F.min("vec_id").alias("smallest"))
-    answers = linked.join(smallest, "component").select("vector", "links", "smallest")
+    answers = linked.join(smallest, "component").select(
+        "vector", (F.col("links") + F.col("copies") - 1).alias("links"), "smallest"
+    )
     return rows.join(answers, "vector", "left").select(
         "vec_id",
-        F.coalesce(F.col("links") - 1, F.lit(0)).alias("n_links"),
+        F.coalesce("links", F.lit(0)).alias("n_links"),
         F.coalesce("smallest", "vec_id").alias("component_id"),
     )

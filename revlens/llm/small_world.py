@@ -93,6 +93,7 @@ class SmallWorld:
                 batch = np.arange(done, min(size, done + min(done, 512)))
                 graph._insert(batch, width)
                 done = batch[-1] + 1
+        graph._reach_all()
         return graph
 
     def _insert(self, batch: np.ndarray, width: int) -> None:
@@ -119,6 +120,28 @@ class SmallWorld:
         incoming[known] = -1
         links[nodes] = choose_links(self.vectors, nodes, np.concatenate([links[nodes], incoming], axis=1), 2 * DEGREE)
 
+    def _reach_all(self) -> None:
+        """Give each bottom node that no path leads to a link from a near node that one does."""
+        links = self.layers[0]
+        reached, frontier = np.zeros(len(links), bool), np.array([0])
+        while frontier.size:
+            reached[frontier] = True
+            near = np.unique(links[frontier])
+            frontier = near[(near >= 0) & ~reached[near]]
+        lone = np.flatnonzero(~reached)
+        if len(links) > 1 and not (links == 0).any():
+            lone = np.append(0, lone)  # paths start at the first node, but searches may not
+        extra = np.full(len(links), -1)
+        for node in lone:
+            sources = links[node][links[node] >= 0]
+            sources = sources[reached[sources] & (extra[sources] < 0)]
+            if not sources.size:
+                sources = np.flatnonzero(reached & (extra < 0))
+                sources = sources[np.argsort(-(self.vectors[sources] @ self.vectors[node]))]
+            extra[sources[0]] = node
+            reached[node] = True
+        self.layers[0] = np.column_stack([links, extra])
+
     def _descend(self, queries: np.ndarray) -> np.ndarray:
         entries = np.zeros(len(queries), int)
         for links in reversed(self.layers[1:]):
@@ -139,6 +162,15 @@ class SmallWorld:
         aside -= np.einsum("qd,qd->q", aside, own)[:, None] * own
         aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
         queries = cosine * own + np.float32(np.sqrt(1 - cosine**2)) * aside
-        found, cosines = self.search(queries, width)
-        # A beam full of nodes as near as the sampled one would be widened.
-        return float(((found == nodes[:, None]).any(axis=1) | (cosines[:, -1] >= cosine - 1e-4)).mean())
+        found, left = np.zeros(len(nodes), bool), np.arange(len(nodes))
+        while left.size:
+            wider = []
+            for at in range(0, left.size, 256):
+                some = left[at : at + 256]
+                near, cosines = self.search(queries[some], width)
+                found[some] = (near == nodes[some, None]).any(axis=1)
+                # A beam full of nodes as near as the sampled one is widened, as in a real search.
+                wider.append(some[~found[some] & (cosines[:, -1] >= cosine - 1e-4)])
+            left = np.concatenate(wider) if width < len(self.vectors) else left[:0]
+            width = min(4 * width, len(self.vectors))
+        return float(found.mean())

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from revlens.llm import near_vectors, page_text
 from revlens.llm.components import connected_components
+from revlens.llm.small_world import SmallWorld
 
 
 def test_furniture_goes_and_blocks_stay_in_order():
@@ -48,6 +49,21 @@ def test_vector_links_equal_brute_force(spark):
     assert all(found[10_000 + i].n_links == 0 for i in range(len(odd)))
 
 
+def test_every_vector_of_a_large_group_is_found():
+    random = np.random.default_rng(6)
+    vectors = random.standard_normal(64) + 0.1 * random.standard_normal((600, 64))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    graph = SmallWorld.build(unit.astype(np.float32))
+    assert graph.audit(0.9, 600) == 1
+    # With no link left to a tenth of the group, full beams must not pass for found nodes.
+    graph.layers[0][graph.layers[0] % 10 == 7] = -1
+    assert graph.audit(0.9, 16) < 0.95
+    graph._reach_all()
+    assert graph.audit(0.9, 600) == 1
+    query, _ = near_vectors.links_in_shard(graph, unit, unit[:40], 0.9, 16)
+    assert len(query) == 40 * 600
+
+
 def test_components_of_chains_stars_and_nothing(spark):
     chain = spark.range(300).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     star = spark.range(1, 500).select((F.col("id") + 1_000).alias("a"), F.lit(1_000).alias("b"))
