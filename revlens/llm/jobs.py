@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from revlens.llm import (
     byte_bpe,
     byte_pairs,
+    exact_copies,
     near_texts,
     near_vectors,
     packing,
     page_text,
+    phrase_mining,
     quality_rules,
     secret_scan,
     sharding,
@@ -115,3 +117,14 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard"
     )
+
+
+def corpus_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stick together most."""
+    return phrase_mining.rank_phrases(phrase_mining.find_phrases(_table(spark, data_dir, "documents")))
+
+
+def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The document that stands for each document's text, white space aside."""
+    copies = exact_copies.find_copies(_table(spark, data_dir, "documents"))
+    return copies.withColumnRenamed("digest", "text_sha256")
