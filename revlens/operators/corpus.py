@@ -51,34 +51,30 @@ def normalized_text(raw_reviews: DataFrame) -> DataFrame:
     )
 
 
-def labelled_corpus(
-    raw_reviews: DataFrame,
-    users: DataFrame,
-    businesses_with_country: DataFrame,
-    country: str = "USA",
+def qualifying_reviews(
+    reviews: DataFrame, users: DataFrame, businesses_with_country: DataFrame, country: str = "USA"
 ) -> DataFrame:
-    """The deduplicated, normalised corpus of one country's reviews by known-gender authors.
-
-    Columns: review_id, review, gender (0 or 1), stars (1 to 5, or null).
-    """
+    """Reviews that the labelled corpus of a country chooses from: review_id, gender, stars, text."""
     in_country = broadcast_if_small(
         businesses_with_country.where(F.col("country") == country).select("business_id"),
         BUSINESS_MAX_ROWS,
     )
     known = users.where(F.col("gender").isin(FEMALE, MALE)).select("user_id", "gender")
-    # Re-delivered copies of a review share its text and land in the same text group below,
-    # so no separate shuffle on review_id is needed.
-    qualifying = (
-        raw_reviews.where(text.has_words("text"))
+    return (
+        reviews.where(text.has_words("text"))
         .select("review_id", "user_id", "business_id", "stars", "text")
         .join(in_country, "business_id", "left_semi")
         .join(known, "user_id")
+        .select("review_id", "gender", "stars", "text")
     )
+
+
+def one_per_text(qualifying: DataFrame) -> DataFrame:
+    """The review of lowest review_id for each text: text and the corpus columns."""
     # The minimum of (review_id, gender, stars) is the row of the lowest review_id.
-    survivors = qualifying.groupBy("text").agg(
-        F.min(F.struct("review_id", "gender", "stars")).alias("s")
-    )
+    survivors = qualifying.groupBy("text").agg(F.min(F.struct("review_id", "gender", "stars")).alias("s"))
     return survivors.select(
+        "text",
         F.col("s.review_id").alias("review_id"),
         text.normalize("text").alias("review"),
         F.col("s.gender").cast("int").alias("gender"),
@@ -86,6 +82,22 @@ def labelled_corpus(
     )
 
 
+def labelled_corpus(
+    raw_reviews: DataFrame,
+    users: DataFrame,
+    businesses_with_country: DataFrame,
+    country: str = "USA",
+) -> DataFrame:
+    """The deduplicated, normalised corpus of one country's reviews by known-gender authors.
+
+    Columns: review_id, review, gender (0 or 1), stars (1 to 5, or null).
+    """
+    # Re-delivered copies of a review share its text and land in the same text group,
+    # so no separate shuffle on review_id is needed.
+    qualifying = qualifying_reviews(raw_reviews, users, businesses_with_country, country)
+    return one_per_text(qualifying).select(*CORPUS_COLUMNS)
+
+
 def tokenized(corpus: DataFrame) -> DataFrame:
     """Each corpus review split into its ordered words."""
     return corpus.select("review_id", text.split_words("review").alias("tokens"))
