@@ -1,13 +1,8 @@
 """Learned models on Spark MLlib: skip-gram word vectors, nearest-word lists and the
 five-class star-rating classifier with its linear baseline.
 
-* Word vectors use ``ml.feature.Word2Vec`` (skip-gram with hierarchical softmax). Its
-  vocabulary is counted distributed, cut by ``minCount`` and, as MLlib requires, held by the
-  driver while fitting. Training runs one task per core of the cluster by default
-  (``defaultParallelism``), so the corpus is never trained in one task. MLlib's tasks in one
-  executor update the same broadcast weight arrays concurrently, so parallel runs differ
-  slightly from run to run; ``num_partitions=1`` gives bit-for-bit repeatable vectors for
-  small corpora where that matters more than speed.
+* Word vectors are trained by ``negative_sampling`` on parts of the corpus, so neither a task nor
+  the driver holds the vocabulary, and the same corpus gives the same vectors bit for bit.
 * The classifier is ``MultilayerPerceptronClassifier`` with one hidden layer of 150 units and
   a softmax output, trained in rounds: each round continues from the previous weights, is
   scored on the validation split (cross-entropy and accuracy) and training stops once the
@@ -22,18 +17,15 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
-from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from revlens.functions import arrays
+from revlens.operators import negative_sampling
 
 VECTOR_SIZE = 300
-WINDOW = 5
-MIN_COUNT = 5
 HIDDEN_UNITS = 150
 NUM_CLASSES = 5
 MAX_ROUNDS = 3
@@ -42,81 +34,29 @@ ITERATIONS_PER_ROUND = 50
 SEED = 7
 
 
-def fit_word_vectors(
-    docs: DataFrame,
-    tokens_col: str = "tokens",
-    vector_size: int = VECTOR_SIZE,
-    window: int = WINDOW,
-    min_count: int = MIN_COUNT,
-    num_partitions: int | None = None,
-    max_iter: int = 1,
-    seed: int = SEED,
-    objective: str = "skip-gram",
-    negative: int | None = None,
-):
-    """Fit skip-gram word vectors. Returns the fitted ``Word2VecModel``.
-
-    MLlib trains skip-gram with hierarchical softmax only, so a CBOW objective or a number of
-    negative samples is rejected rather than silently ignored.
-    """
-    if objective != "skip-gram":
-        raise ValueError("only the skip-gram objective is available")
-    if negative:
-        raise ValueError("negative sampling is not available; training uses hierarchical softmax")
-    parts = num_partitions or max(1, docs.sparkSession.sparkContext.defaultParallelism)
-    w2v = Word2Vec(
-        vectorSize=vector_size,
-        windowSize=window,
-        minCount=min_count,
-        numPartitions=parts,
-        maxIter=max_iter,
-        seed=seed,
-        inputCol=tokens_col,
-        outputCol="_doc_vector",
-    )
-    return w2v.fit(docs.select(tokens_col))
+def centred(vectors: DataFrame) -> DataFrame:
+    """(word, vector) with the mean vector of all words subtracted from each.
 
-
-def has_trainable_words(docs: DataFrame, tokens_col: str = "tokens", min_count: int = MIN_COUNT) -> bool:
-    """Whether any word occurs ``min_count`` times, which a fit needs; one small distributed job."""
-    counts = docs.select(F.explode(tokens_col).alias("_w")).groupBy("_w").count()
-    return counts.where(F.col("count") >= min_count).limit(1).count() > 0
-
-
-def vectors_table(model, center: bool = True) -> DataFrame:
-    """(word, vector array<float>) of a fitted ``Word2VecModel``.
-
-    With ``center`` the vocabulary's mean vector is subtracted from every vector. Skip-gram
-    vectors share a common direction that makes unrelated words look alike under cosine;
-    removing it (Mu and Viswanath 2018, "All-but-the-Top") keeps the learned geometry and
-    makes similarities between related words stand out. The mean is one aggregate row.
+    Skip-gram vectors share a common direction that makes unrelated words look alike under
+    cosine; removing it (Mu and Viswanath 2018, "All-but-the-Top") keeps the learned geometry and
+    makes similarities between related words stand out. The only word of a vocabulary is its own
+    mean; it keeps its vector.
     """
-    vecs = model.getVectors()
-    if not center:
-        return vecs.select("word", vector_to_array("vector", "float32").alias("vector"))
-    mean = vecs.agg(Summarizer.mean(F.col("vector")).alias("m")).first()["m"]
-    if mean is None:
-        return vecs.select("word", vector_to_array("vector", "float32").alias("vector"))
-    offset = F.array(*[F.lit(float(x)) for x in mean.toArray()])
-    return vecs.select(
-        "word",
-        F.transform(
-            F.arrays_zip(vector_to_array("vector").alias("v"), offset.alias("m")),
-            lambda p: (p["v"] - p["m"]).cast("float"),
-        ).alias("centred"),
-        vector_to_array("vector", "float32").alias("vector"),
-    ).select(
-        "word",
-        # The only word of a vocabulary is its own mean; it keeps its vector.
-        F.when(F.exists("centred", lambda x: x != 0), F.col("centred")).otherwise(F.col("vector")).alias("vector"),
+    # Added as whole numbers, so that the order of the rows does not matter.
+    value = F.sum((F.col("value").cast("double") * (1 << 40)).cast("long")) / F.count("*") / (1 << 40)
+    sums = vectors.select(F.posexplode("vector").alias("place", "value")).groupBy("place").agg(value.alias("mean"))
+    mean = F.array(*[F.lit(row["mean"]) for row in sums.orderBy("place").collect()])  # one row a dimension
+    moved = F.zip_with("vector", mean, lambda x, m: (x - m).cast("float"))
+    return vectors.select("word", "vector", moved.alias("moved")).select(
+        "word", F.when(F.exists("moved", lambda x: x != 0), F.col("moved")).otherwise(F.col("vector")).alias("vector")
     )
 
 
-def train_word_vectors(docs: DataFrame, tokens_col: str = "tokens") -> DataFrame:
-    """(word, vector) of every word seen often enough; no rows where there is none."""
-    if not has_trainable_words(docs, tokens_col):
-        return docs.sparkSession.createDataFrame([], "word string, vector array<float>")
-    return vectors_table(fit_word_vectors(docs, tokens_col))
+def train_word_vectors(docs: DataFrame, **settings) -> DataFrame:
+    """(word, vector) of every word of ``docs`` (review_id, tokens) seen often enough; no rows where
+    there is none. ``settings`` go to ``negative_sampling.train_vectors``; one pass by default."""
+    trained = negative_sampling.train_vectors(docs, **{"rounds": 1} | settings).select("word", "vector")
+    return centred(trained)
 
 
 # Words per block in exact nearest-word search: every vector is copied once per block, so

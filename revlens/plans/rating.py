@@ -56,20 +56,17 @@ def word_vectors_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """(gender, word, vector): skip-gram vectors trained separately on women's (0) and men's (1)
     corpus reviews, so the two groups' word neighbourhoods can be compared.
 
-    Each fit is an ordinary distributed fit over one gender's reviews. A gender without any
-    word seen ``min_count`` times contributes no rows instead of failing the fit.
+    A gender without any word seen often enough has no rows.
     """
     corpus = written_corpus(spark, Inputs(spark, data_dir), "word_vectors_by_gender")
     out = storage.run_dir(spark, "word_vectors_by_gender")
-    tables = []
-    for gender in (FEMALE, MALE):
-        docs = corpus_ops.tokenized(corpus.where(F.col("gender") == gender))
-        if models.has_trainable_words(docs):
-            vecs = models.vectors_table(models.fit_word_vectors(docs))
-            tables.append(vecs.select(F.lit(gender).alias("gender"), "word", "vector"))
-    if not tables:
-        return spark.createDataFrame([], "gender int, word string, vector array<float>")
-    both = tables[0] if len(tables) == 1 else tables[0].unionByName(tables[1])
+    women, men = (
+        models.train_word_vectors(corpus_ops.tokenized(corpus.where(F.col("gender") == gender))).select(
+            F.lit(gender).alias("gender"), "word", "vector"
+        )
+        for gender in (FEMALE, MALE)
+    )
+    both = women.unionByName(men)
     return storage.write_table(both, f"{out}/vectors")
 
 

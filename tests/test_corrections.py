@@ -45,8 +45,8 @@ def test_phrase_scores_of_very_frequent_words_do_not_overflow(spark):
 
 
 def test_word_vectors_of_tiny_vocabularies(spark):
-    rare = spark.createDataFrame([(["once"],)], "tokens array<string>")
+    rare = spark.createDataFrame([("r1", ["once"])], "review_id string, tokens array<string>")
     assert models.train_word_vectors(rare).isEmpty()
-    single = spark.createDataFrame([(["same"] * 9,)], "tokens array<string>")
+    single = spark.createDataFrame([("r1", ["same"] * 9)], "review_id string, tokens array<string>")
     (row,) = models.train_word_vectors(single).collect()
     assert row.word == "same" and any(row.vector)

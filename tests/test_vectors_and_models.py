@@ -64,7 +64,7 @@ def test_global_row_number_matches_sort(spark):
 def sf_vectors(spark, sf001):
     corpus_df = text.written_corpus(spark, text.Inputs(spark, sf001), "test_vectors")
     docs = corpus.tokenized(corpus_df)
-    return docs, models.vectors_table(models.fit_word_vectors(docs))
+    return docs, models.train_word_vectors(docs).cache()
 
 
 def _unit(v):
@@ -94,14 +94,10 @@ def test_word_vectors_shape_and_neighbourhoods(spark, sf_vectors):
     assert np.median([cos(a, b) for a, b in frequent]) > np.median([cos(a, b) for a, b in random_pairs])
 
 
-def test_single_partition_word_vectors_are_reproducible(spark, sf_vectors):
-    docs, _ = sf_vectors
-    once = models.vectors_table(models.fit_word_vectors(docs, num_partitions=1))
-    again = models.vectors_table(models.fit_word_vectors(docs, num_partitions=1))
-    a = {r.word: r.vector for r in once.collect()}
-    b = {r.word: r.vector for r in again.collect()}
-    assert a.keys() == b.keys()
-    assert max(np.max(np.abs(np.array(a[w]) - np.array(b[w]))) for w in a) < 1e-5
+def test_training_again_gives_equal_word_vectors(sf_vectors):
+    docs, vecs = sf_vectors
+    again = models.train_word_vectors(docs.repartition(5))
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, vecs.collect()))
 
 
 def test_synonyms_match_brute_force(spark, sf_vectors):
@@ -228,15 +224,6 @@ def test_word_vectors_by_gender_cover_each_groups_vocabulary(spark, sf001):
         assert all(len(v) == 300 and np.isfinite(v).all() for v in table.values())
 
 
-def test_word_vectors_by_gender_skip_a_group_without_words(spark):
-    # Made-up reviews: every word of the first group is too rare to train on.
-    docs = spark.createDataFrame([("r1", ["only", "once"])], "review_id string, tokens array<string>")
-    assert not models.has_trainable_words(docs)
-    assert models.has_trainable_words(docs.unionByName(
-        spark.createDataFrame([(f"r{i}", ["often"]) for i in range(2, 8)], "review_id string, tokens array<string>")
-    ))
-
-
 def test_neighbour_overlap_matches_brute_force(spark):
     rng = np.random.default_rng(3)
     words = [f"w{i}" for i in range(60)]
