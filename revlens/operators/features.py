@@ -16,7 +16,8 @@ Lookups into the vocabulary and the embedding table are broadcast: both are cut
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,7 @@ from revlens.operators.sampling import SEED
 MAX_WORDS = 100_000
 LENGTH = 1_000
 NUM_CLASSES = 5
+POOLED = 500_000  # ids whose vectors a task looks up at once, and those of the document they end in
 
 
 def vocabulary(tokens: DataFrame, tokens_col: str = "tokens") -> DataFrame:
@@ -120,15 +122,31 @@ def document_vectors(encoded: DataFrame, table: DataFrame, dim: int) -> DataFram
     vectors[word_ids] = rows["vector"].combine_chunks().flatten().to_numpy().reshape(-1, dim)
     shared = encoded.sparkSession.sparkContext.broadcast(vectors)
 
-    def pool(ids: np.ndarray) -> np.ndarray:
-        known = shared.value[ids[(ids > 0) & (ids < len(shared.value))]]
-        known = known[~np.isnan(known[:, 0])]
-        if not len(known):
-            return np.zeros(2 * dim)
-        return np.concatenate([known.mean(axis=0, dtype=float), known.max(axis=0)])
-
-    @F.pandas_udf("array<double>")
-    def features(column: pd.Series) -> pd.Series:
-        return column.map(pool)
+    def pool(ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Features of documents of ``sizes`` ids that follow each other in ``ids``."""
+        found = np.zeros((len(sizes), 2 * dim))
+        table = shared.value
+        known = (ids > 0) & (ids < len(table))
+        known[known] = ~np.isnan(table[ids[known], 0])
+        document = np.repeat(np.arange(len(sizes)), sizes)[known]
+        if document.size:
+            rows = table[ids[known]]
+            first = np.flatnonzero(np.diff(document, prepend=-1))
+            counts = np.diff(first, append=document.size)[:, None]
+            found[document[first], :dim] = np.add.reduceat(rows, first, axis=0, dtype=float) / counts
+            found[document[first], dim:] = np.maximum.reduceat(rows, first, axis=0)
+        return found
+
+    @F.arrow_udf("array<double>")
+    def features(documents: pa.Array) -> pa.Array:
+        sizes = pc.fill_null(pc.list_value_length(documents), 0).to_numpy(zero_copy_only=False)
+        ids = documents.flatten().to_numpy(zero_copy_only=False)
+        ends = np.cumsum(sizes)
+        # Documents that have up to POOLED ids together are pooled at once.
+        steps = np.flatnonzero(np.diff(ends // POOLED, prepend=0))
+        parts = zip([0, *steps], [*steps, len(sizes)])
+        pooled = [pool(ids[ends[a] - sizes[a] : ends[b - 1]], sizes[a:b]) for a, b in parts if a < b]
+        values = np.concatenate(pooled).ravel() if pooled else np.zeros(0)
+        return pa.ListArray.from_arrays(np.arange(len(sizes) + 1, dtype=np.int32) * 2 * dim, values)
 
     return encoded.select(*(c for c in encoded.columns if c != "ids"), features("ids").alias("features"))

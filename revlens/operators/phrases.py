@@ -88,7 +88,8 @@ def merge_phrases(
     Positions that start a phrase are found by a join of the adjacent pairs with the phrase
     set. The greedy left-to-right choice among overlapping candidates is then made in linear
     time: in a run of consecutive candidate starts, every other one (the first, third, ...)
-    is taken, which is what replacing each leftmost ``11`` by ``S0`` in a 0/1 string does.
+    is taken, which is what replacing each leftmost ``11`` by ``S0`` in a 0/1 string does. Every
+    step takes time in proportion to the document's length.
     """
     phrases = broadcast_if_small(
         scores.where("is_phrase").select("word_a", "word_b"), PHRASE_BROADCAST_MAX_ROWS
@@ -99,35 +100,22 @@ def merge_phrases(
         .groupBy(id_col)
         .agg(F.collect_list("pos").alias("_starts"))
     )
-    joined = docs.join(starts, id_col, "left")
-    n = F.size(tokens_col)
-    flags = F.array_join(
-        F.transform(
-            F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))),
-            lambda i: F.when(
-                F.coalesce(F.array_contains(F.col("_starts"), i), F.lit(False)), F.lit("1")
-            ).otherwise(F.lit("0")),
-        ),
-        "",
-    )
+    ordered = docs.join(starts, id_col, "left").withColumn("_starts", F.sort_array("_starts"))
+
+    def mark(at: Column, i: Column) -> Column:
+        """A start, after the 0s of the places since the start before it."""
+        before = F.coalesce(F.get("_starts", i - 1), F.lit(-1))
+        return F.concat(F.repeat(F.lit("0"), at - before - 1), F.lit("1"))
+
     # Materialised once per row: expressions inside a lambda are evaluated per element.
-    marked = joined.withColumn("_chosen", F.regexp_replace(flags, "11", "S0"))
-    chosen = F.col("_chosen")
-
-    def pick(i):
-        here = F.substring(chosen, i + 1, 1)
-        before = F.when(i > 0, F.substring(chosen, i, 1)).otherwise(F.lit("0"))
-        tok = F.element_at(F.col(tokens_col), i + 1)
-        nxt = F.try_element_at(F.col(tokens_col), i + 2)
-        return (
-            F.when(here != "0", F.concat(tok, F.lit("_"), nxt))
-            .when(before != "0", F.lit(None).cast("string"))
-            .otherwise(tok)
-        )
-
-    merged = F.when(
-        F.col("_starts").isNull() | (n == 0), F.col(tokens_col)
-    ).otherwise(
-        F.filter(F.transform(F.sequence(F.lit(0), n - 1), pick), lambda x: x.isNotNull())
-    )
+    chosen = F.regexp_replace(F.array_join(F.transform("_starts", mark), ""), "11", "S0")
+    marked = ordered.withColumn("_chosen", F.split(chosen, ""))
+
+    def pick(word: Column, i: Column) -> Column:
+        here, before = (F.coalesce(F.get("_chosen", at), F.lit("0")) for at in (i, i - 1))
+        joined = F.concat(word, F.lit("_"), F.get(tokens_col, i + 1))
+        return F.when(here != "0", joined).when(before == "0", word)
+
+    merged = F.filter(F.transform(tokens_col, pick), lambda word: word.isNotNull())
+    merged = F.when(F.col("_starts").isNull(), F.col(tokens_col)).otherwise(merged)
     return marked.select(id_col, merged.alias(tokens_col))

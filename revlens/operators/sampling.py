@@ -1,17 +1,19 @@
 """Reproducible samples and train / validation / test splits of a labelled corpus.
 
 Membership is decided by ``unit_hash(seed, purpose, review_id)``, never by partitioning or
-row order, so results are stable across cluster sizes and re-runs. Ordered selections
-(balanced samples, exact stratified splits, split caps) first narrow each class to a
-hash-threshold superset that is a little larger than what is kept, then rank only that
-superset, so no ranking window ever holds a whole class of the corpus.
+row order, so results are stable across cluster sizes and re-runs. Selections of an exact size
+(balanced samples, stratified splits, split caps) need the row at a certain place in the order of
+these hashes. A histogram of the hashes tells which narrow bucket holds it; only that bucket is
+ranked, and the row found there is the border that all rows are compared with where they lie.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.hashing import unit_hash
@@ -20,6 +22,7 @@ SEED = 7
 CLASSES = (1, 2, 3, 4, 5)
 VALIDATION_SPLIT = 0.2
 DEFAULT_TARGET = 130_000
+BUCKETS = 1 << 16  # of the histogram of hashes
 DEFAULT_CAPS = {"train": 100_000, "validation": 20_000, "test": 10_000}
 
 
@@ -43,15 +46,44 @@ def proportional_sample(corpus: DataFrame, target: int = DEFAULT_TARGET, seed: i
     return labelled(corpus).where(u < F.lit(fraction))
 
 
-def balanced_sample(corpus: DataFrame, n: int, seed: int = SEED) -> DataFrame:
-    """Up to ``n`` rows of each stars value 1 to 5, the first by u('balance', review_id).
+def _place(seed: int, purpose: str) -> Column:
+    """A row's place in the order of its hashes; equal hashes go by review_id."""
+    return F.struct(unit_hash(seed, purpose, F.col("review_id")).alias("u"), F.col("review_id").alias("id"))
+
 
-    Spark cuts every partition to its first ``n`` rows of a class before the shuffle, for ``n``
-    up to ``spark.sql.optimizer.windowGroupLimitThreshold`` (1000); raise that for larger ones.
+def borders(
+    rows: DataFrame, group: str, place: Column, cuts: dict[str, Callable[[Column], Column]]
+) -> DataFrame:
+    """For each group, the last place among its first n rows, for several n.
+
+    ``cuts`` gives each n as a function of the group's size, under the name of its column; the
+    place is null where n is 0. ``group`` takes few values; null is none of them.
     """
-    order = [unit_hash(seed, "balance", F.col("review_id")), F.col("review_id")]
-    place = F.row_number().over(Window.partitionBy("stars").orderBy(*order))
-    return labelled(corpus).withColumn("_place", place).where(F.col("_place") <= n).drop("_place")
+    bucket = F.floor(F.col("place.u") * BUCKETS).alias("bucket")
+    places = rows.where(F.col(group).isNotNull()).select(group, place.alias("place")).select("*", bucket)
+    of_group = Window.partitionBy(group)  # one row per bucket
+    sizes = places.groupBy(group, "bucket").agg(F.count("*").alias("rows"))
+    sizes = sizes.withColumns(
+        {"before": F.sum("rows").over(of_group.orderBy("bucket")) - F.col("rows"), "size": F.sum("rows").over(of_group)}
+    )
+    wanted = [F.struct(F.lit(name).alias("cut"), n(F.col("size")).cast("long").alias("n")) for name, n in cuts.items()]
+    at = sizes.select("*", F.inline(F.array(*wanted))).where("before < n and n <= before + rows")
+    # One bucket for each group and cut, so the lookup has a row for each of them.
+    inside = places.join(F.broadcast(at.select(group, "bucket", "cut", (F.col("n") - F.col("before")).alias("nth"))), [group, "bucket"])
+    nth = F.row_number().over(Window.partitionBy(group, "cut").orderBy("place"))
+    found = inside.withColumn("_nth", nth).where("_nth = nth")
+    return found.groupBy(group).agg(*[F.max(F.when(F.col("cut") == name, F.col("place"))).alias(name) for name in cuts])
+
+
+def first_rows(rows: DataFrame, group: str, place: Column, n: Callable[[Column], Column]) -> DataFrame:
+    """The first ``n`` rows of each group by ``place``; ``n`` is a function of the group's size."""
+    last = F.broadcast(borders(rows, group, place, {"_last": n}))
+    return rows.join(last, group).where(place <= F.col("_last")).select(rows.columns)
+
+
+def balanced_sample(corpus: DataFrame, n: int, seed: int = SEED) -> DataFrame:
+    """Up to ``n`` rows of each stars value 1 to 5, the first by u('balance', review_id)."""
+    return first_rows(labelled(corpus), "stars", _place(seed, "balance"), lambda size: F.least(size, F.lit(n)))
 
 
 def stratified_split(
@@ -64,38 +96,32 @@ def stratified_split(
 
     Per class of n rows ordered by u('split', review_id), then review_id: the first
     floor(validation_split n) are validation; of the remaining m rows the last
-    floor(validation_split / 2 m) are test; the rest are train. Then each split keeps at most its cap rows, the smallest u('cap', ...).
-
-    The ranking window is partitioned by class over the sample, whose size is bounded by the
-    sample's target; a whole corpus is split with ``hash_threshold_split`` instead.
+    floor(validation_split / 2 m) are test; the rest are train. Then each split keeps at most its
+    cap rows, the smallest u('cap', ...). Rows with a null are left out.
     """
     caps = dict(DEFAULT_CAPS if caps is None else caps)
     rows = sample.dropna()
-    u = unit_hash(seed, "split", F.col("review_id"))
-    by_class = Window.partitionBy("stars")
-    ranked = rows.withColumn("_r", F.row_number().over(by_class.orderBy(u, F.col("review_id"))) - 1).withColumn(
-        "_n", F.count(F.lit(1)).over(by_class)
-    )
     # Whole numerators and denominators keep the floors exact.
     val_share = Fraction(str(validation_split))
     test_share = val_share / 2
-    n_val = F.floor(F.col("_n") * val_share.numerator / val_share.denominator)
-    rest = F.col("_n") - n_val
-    n_test = F.floor(rest * test_share.numerator / test_share.denominator)
-    split = (
-        F.when(F.col("_r") < n_val, F.lit("validation"))
-        .when(F.col("_r") >= F.col("_n") - n_test, F.lit("test"))
-        .otherwise(F.lit("train"))
-    )
-    assigned = ranked.withColumn("split", split).drop("_r", "_n")
-    ucap = unit_hash(seed, "cap", F.col("review_id"))
-    capped = assigned.withColumn(
-        "_c", F.row_number().over(Window.partitionBy("split").orderBy(ucap, F.col("review_id")))
-    )
-    limit = F.coalesce(
-        *[F.when(F.col("split") == s, F.lit(c)) for s, c in caps.items()], F.lit(None)
-    )
-    return capped.where(limit.isNull() | (F.col("_c") <= limit)).drop("_c")
+
+    def validation(size: Column) -> Column:
+        return F.floor(size * val_share.numerator / val_share.denominator)
+
+    def not_test(size: Column) -> Column:
+        return size - F.floor((size - validation(size)) * test_share.numerator / test_share.denominator)
+
+    place = _place(seed, "split")
+    ends = F.broadcast(borders(rows, "stars", place, {"_validation": validation, "_not_test": not_test}))
+    split = F.when(place <= F.col("_validation"), "validation").when(place <= F.col("_not_test"), "train").otherwise("test")
+    assigned = rows.join(ends, "stars").select(*rows.columns, split.alias("split"))
+    if not caps:
+        return assigned
+    cap = F.coalesce(*[F.when(F.col("split") == name, F.lit(most)) for name, most in caps.items()])
+    last = borders(assigned, "split", _place(seed, "cap"), {name: partial(F.least, F.lit(most)) for name, most in caps.items()})
+    last = last.select("split", F.coalesce(*[F.when(F.col("split") == name, F.col(name)) for name in caps]).alias("_last"))
+    kept = (_place(seed, "cap") <= F.col("_last")) | cap.isNull()
+    return assigned.join(F.broadcast(last), "split", "left").where(kept).select(assigned.columns)
 
 
 def hash_threshold_split(corpus: DataFrame, seed: int = SEED) -> DataFrame:

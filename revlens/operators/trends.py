@@ -223,28 +223,19 @@ def cohort_retention(act: DataFrame, businesses_with_country: DataFrame) -> Data
     def months_of(source: F.Column) -> F.Column:
         return F.array_distinct(F.transform(F.filter("_e", lambda x: x["source"] == source), lambda x: x["month"]))
 
-    rows = F.flatten(
-        F.transform(
-            "_m",
-            lambda m: F.transform(
-                months_of(m["source"]),
-                lambda month: F.struct(
-                    m["country"].alias("country"),
-                    m["source"].alias("source"),
-                    F.array_min(months_of(m["source"])).alias("first_month"),
-                    month.alias("month"),
-                ),
-            ),
-        )
-    )
+    def membership(m: F.Column) -> F.Column:
+        """Entries of one (source, country): the active months beside the first of them."""
+
+        def entries(months: F.Column) -> F.Column:
+            return F.struct(m["country"].alias("country"), m["source"].alias("source"), F.array_min(months).alias("first_month"), months.alias("months"))
+
+        # Through an array of one, the months are found once and not again for each month.
+        return F.get(F.transform(F.array(months_of(m["source"])), entries), 0)
+
     counts = (
-        per_user.select(F.explode(rows).alias("_r"))
-        .select(
-            "_r.country",
-            "_r.source",
-            "_r.first_month",
-            F.months_between("_r.month", "_r.first_month").cast("int").alias("months_since"),
-        )
+        per_user.select(F.explode(F.transform("_m", membership)).alias("_r"))
+        .select("_r.country", "_r.source", "_r.first_month", F.explode("_r.months").alias("month"))
+        .select("country", "source", "first_month", F.months_between("month", "first_month").cast("int").alias("months_since"))
         .groupBy("country", "source", "first_month", "months_since")
         .agg(F.count(F.lit(1)).alias("active_users"))
     )
