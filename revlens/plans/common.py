@@ -11,13 +11,16 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from revlens.operators import prepare, trends
-from revlens.sources.readers import RawTables
+from revlens.sources.readers import Delivery, RawTables
 
 
 class Inputs:
-    """Raw tables of one folder and the prepared tables derived from them, built lazily."""
+    """Raw tables of one delivery and the prepared tables derived from them, built lazily.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    ``data_dir`` is a folder of Parquet tables, or a ``Delivery`` that says where and what they are.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str | Delivery):
         self.spark = spark
         self.raw = RawTables(spark, data_dir)
 

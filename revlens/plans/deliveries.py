@@ -4,24 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
 
 from revlens.operators import prepare
 from revlens.operators.joins import BUSINESS_MAX_ROWS, broadcast_if_small
 from revlens.sources import schemas, storage
-
-
-def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> tuple[DataFrame, DataFrame]:
-    """Rows of a JSON-lines delivery, and the lines that are no complete JSON object.
-
-    A field of the wrong type or missing from a line is null.
-    """
-    # A line that is cut off, or followed by anything else, keeps "complete" from being read.
-    wrapped = F.concat(F.lit('{"row":'), F.col("value"), F.lit(',"complete":1}'))
-    parsed = F.from_json(wrapped, StructType().add("row", schema).add("complete", IntegerType()))
-    lines = spark.read.text(path).select("value", parsed.alias("parsed"))
-    whole = F.coalesce((F.col("parsed.complete") == 1) & F.col("parsed.row").isNotNull(), F.lit(False))
-    return lines.where(whole).select("parsed.row.*"), lines.where(~whole).select(F.col("value").alias("line"))
+from revlens.sources.readers import read_json_lines
 
 
 def load_deliveries(

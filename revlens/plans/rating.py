@@ -3,7 +3,7 @@ its baseline, batch scoring and evaluation. Each job is ``job(spark, data_dir) -
 
 The fitted classifier is shared by the scoring and evaluation jobs of one session: the first
 of them trains it (corpus, sample, split, vocabulary, embeddings, features, rounds) and
-writes every artefact under its run folder; later jobs on the same folder reuse that run.
+writes every artefact under its run folder; later jobs on the same, unchanged files reuse that run.
 """
 
 from __future__ import annotations
@@ -200,11 +200,13 @@ class RatingRun:
         return models.predict(model, test, ["review_id", "stars"])
 
 
-_RUNS: dict[tuple[str, str], RatingRun] = {}
+_RUNS: dict[tuple, RatingRun] = {}
+_TABLES = ("reviews", "reviewers", "businesses", "given_names", "state_regions", "vector_lines")
 
 
 def rating_run(spark: SparkSession, data_dir: str) -> RatingRun:
-    key = (spark.sparkContext.applicationId, data_dir)
+    """The session's run over these very files: a table that has changed since gets a run of its own."""
+    key = (spark.sparkContext.applicationId, str(data_dir), Inputs(spark, data_dir).raw.state(*_TABLES))
     if key not in _RUNS:
         _RUNS[key] = RatingRun(spark, data_dir)
     return _RUNS[key]
