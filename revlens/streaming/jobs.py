@@ -9,8 +9,8 @@ trigger instead.
 
 Re-delivered reviews are removed with ``dropDuplicates('review_id')`` and no watermark, since
 a copy may arrive any time later; the state store holds one entry per review id, so the
-RocksDB state store is selected. Small aggregations bounded by the calendar run in complete
-mode and each micro-batch writes the current result; per-user cohort counts and text
+RocksDB state store is selected. Monthly volumes run in complete mode and each micro-batch
+writes the current result; daily counts by gender add up over micro-batches; per-user cohort counts and text
 deduplication run in update mode and merge only the changed keys into a keyed table;
 row-level outputs are written per micro-batch. Nothing is ever
 overwritten: every output folder is new and a commit ledger names the ones to read.
@@ -143,24 +143,33 @@ def monthly_volume(spark, reviews_path, tips_path, out, checkpoint, max_files=FI
 
 
 def gender_counts_daily(spark, reviews_path, tips_path, users: DataFrame, out, checkpoint, max_files=FILES_PER_BATCH) -> DataFrame:
-    """Daily male and female activity counts; the users table is a static side."""
+    """Daily male and female activity counts; the users table is a static side.
+
+    Each micro-batch is counted per user and day before it meets the users table, so a user with
+    a large share of the rows is a few rows of the join. It adds its counts to those stored.
+    """
     act = streaming_activity(spark, reviews_path, tips_path, max_files)
     known = users.where(F.col("gender").isin(prepare.FEMALE, prepare.MALE)).select("user_id", "gender")
-    counts = (
-        act.where(F.col("day").isNotNull())
-        .join(known, "user_id")
-        .groupBy("source", "day")
-        .agg(
-            F.count_if(F.col("gender") == prepare.MALE).alias("male_count"),
-            F.count_if(F.col("gender") == prepare.FEMALE).alias("female_count"),
+
+    def count(batch: DataFrame) -> DataFrame:
+        by_user = batch.groupBy("source", "day", "user_id").agg(F.count("*").alias("n"))
+        return (
+            by_user.join(known, "user_id")
+            .groupBy("source", "day")
+            .agg(
+                *[
+                    F.sum(F.when(F.col("gender") == gender, F.col("n")).otherwise(0)).alias(name)
+                    for gender, name in ((prepare.MALE, "male_count"), (prepare.FEMALE, "female_count"))
+                ]
+            )
         )
-    )
-    def both(df: DataFrame) -> DataFrame:
-        return df.where((F.col("male_count") > 0) & (F.col("female_count") > 0))
 
     outputs = BatchOutputs(spark, out)
-    run_until_caught_up(counts, checkpoint, outputs.sink(both), "complete")
-    return outputs.latest()
+    run_until_caught_up(act.where(F.col("day").isNotNull()), checkpoint, outputs.sink(count), "append")
+    totals = outputs.all().groupBy("source", "day").agg(
+        F.sum("male_count").alias("male_count"), F.sum("female_count").alias("female_count")
+    )
+    return totals.where((F.col("male_count") > 0) & (F.col("female_count") > 0))
 
 
 def cohort_trend_by_gender(
