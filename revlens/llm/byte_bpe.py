@@ -7,6 +7,7 @@ import json
 import os
 from functools import lru_cache
 
+import numpy as np
 import tiktoken
 
 # The split pattern of the byte-level vocabularies: contractions, letters, digits, other
@@ -29,9 +30,13 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 @lru_cache(maxsize=2)
-def read_pieces(path: str) -> dict[int, bytes]:
-    """Byte string by id, from a ``.tiktoken`` file."""
-    return {rank: piece for piece, rank in read_ranks(path).items()}
+def read_pieces(path: str) -> np.ndarray:
+    """Byte strings in the order of their ids, which count from 0, from a ``.tiktoken`` file."""
+    ranks = read_ranks(path)
+    pieces = np.empty(len(ranks), object)
+    for piece, rank in ranks.items():
+        pieces[rank] = piece
+    return pieces
 
 
 def _byte_of_symbol() -> dict[str, int]:

@@ -27,6 +27,12 @@ _WORDS = regex.compile(
     .replace(r"\s", r"\p{White_Space}")
     .replace(r"\S", r"\P{White_Space}")
 )
+# The same for stretches of text that are joined by NUL: it is a word of its own and ends the text.
+_WORDS_APART = regex.compile(
+    r"\0|"
+    + _WORDS.pattern.replace(r"\p{N}]", r"\p{N}\0]").replace(r"(?!\P{White_Space})", r"(?![^\p{White_Space}\0])")
+)
+_PART_END = b"\xff\xff\xff\xff"  # between the packed ids of two stretches; ids of these files are smaller
 _SPACE_AFTER_SPACE = re.compile(r" (?<=\s )")
 LONG_WORD = 64  # bytes from which a word is merged on its own
 STRETCH = 1_000_000  # characters whose new words are merged together
@@ -103,33 +109,47 @@ def merge_side_by_side(text: bytes, sizes: np.ndarray, ranks: PairRanks) -> np.n
 
 
 class WordTable(dict):
-    """Packed ids by word; emptied before new words take it beyond ``limit``."""
+    """Packed ids by stretch of text, with those of the words in them; emptied before new
+    stretches take it beyond ``limit``."""
 
     def __init__(self, ranks: dict[bytes, int], limit: int = 400_000):
         super().__init__()
         self.ranks, self.pair_ranks, self.limit = ranks, PairRanks(ranks), limit
-
-    def _learn(self, parts: set[str]) -> None:
-        short, words = [], []
-        for part in parts:
-            found = [word.encode() for word in _WORDS.findall(part)]
-            if max(map(len, found), default=LONG_WORD) < LONG_WORD:
-                short.append((part, sum(map(len, found))))
-                words += found
+        self.words = {"\0": _PART_END}
+
+    def _merge(self, new: list[str]) -> None:
+        """Learn words, each of them once."""
+        short, encoded = [], []
+        for word in new:
+            if len(part := word.encode()) < LONG_WORD:
+                short.append(word)
+                encoded.append(part)
             else:
-                ids = [i for word in found for i in merge_ranks(word, self.ranks)]
-                self[part] = np.array(ids, "<u4").tobytes()
-        if not words:
+                self.words[word] = np.array(merge_ranks(part, self.ranks), "<u4").tobytes()
+        if not short:
             return
-        ids = merge_side_by_side(b"".join(words), np.array(list(map(len, words))), self.pair_ranks)
+        sizes = np.array(list(map(len, encoded)))
+        ids = merge_side_by_side(b"".join(encoded), sizes, self.pair_ranks)
         kept = ids >= 0
         packed = ids[kept].astype("<u4").tobytes()
-        stops = 4 * np.cumsum(kept)[np.cumsum([size for _, size in short]) - 1]
         start = 0
-        for (part, _), stop in zip(short, stops.tolist()):
-            self[part] = packed[start:stop]
+        for word, stop in zip(short, (4 * np.cumsum(kept)[np.cumsum(sizes) - 1]).tolist()):
+            self.words[word] = packed[start:stop]
             start = stop
 
+    def _learn(self, parts: set[str]) -> None:
+        whole = [part for part in parts if "\0" in part]  # such a part is one word
+        parts = list(parts.difference(whole))
+        words = _WORDS_APART.findall("\0".join(parts))
+        self._merge(list(set(words).difference(self.words)))
+        self.update(zip(parts, b"".join(map(self.words.__getitem__, words)).split(_PART_END)))
+        for word in whole:
+            self[word] = np.array(merge_ranks(word.encode(), self.ranks), "<u4").tobytes()
+
+    def clear(self) -> None:
+        super().clear()
+        self.words = {"\0": _PART_END}
+
     def _encode(self, texts: list[list[str]]) -> Iterator[bytes]:
         new = set().union(*texts).difference(self)
         if len(self) + len(new) > self.limit:
@@ -179,8 +199,6 @@ def decode_ids(packed: Column, path: str) -> Column:
     @F.pandas_udf("binary")
     def decode(column: pd.Series) -> pd.Series:
         pieces = byte_bpe.read_pieces(path)
-        return column.map(
-            lambda ids: None if ids is None else b"".join(map(pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-        )
+        return column.map(lambda ids: None if ids is None else b"".join(pieces[np.frombuffer(ids, "<u4")].tolist()))
 
     return decode(packed)
