@@ -7,6 +7,8 @@ the shared folder and hands the written table to the next step.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,13 @@ END_OF_DOCUMENT = 1
 SIMILAR_PERCENT = 80  # shared shingles from which two documents are near duplicates
 
 
+def _beside(added: str, apply: Callable[[DataFrame], DataFrame], docs: DataFrame) -> DataFrame:
+    """Result of a step that adds a column, without it and with the documents' own of that name."""
+    own = f"{added} of the document"
+    result = apply(docs.withColumnRenamed(added, own)).drop(added)
+    return result.withColumnRenamed(own, added).select(docs.columns)
+
+
 def keep_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that are too short, repeat themselves or do not compress like language."""
     return docs.where(quality_rules.quality_rules(F.col("text")).kept)
@@ -25,7 +34,7 @@ def keep_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 def keep_good_sites(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose text and source together point to low quality."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    return site_quality.judge_quality(docs, labels).where("quality.kept").select(docs.columns)
+    return _beside("quality", lambda rows: site_quality.judge_quality(rows, labels).where("quality.kept"), docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -35,8 +44,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace credentials in the texts."""
-    masked = secret_scan.redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
-    return masked.select(docs.columns)
+    masked = _beside("secrets", secret_scan.redact_secrets, docs)
+    return masked.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
