@@ -25,21 +25,11 @@ def dedup_text(raw_reviews: DataFrame) -> DataFrame:
     Reviews count once per review_id and null texts are ignored. Texts compare exactly, so
     case, spacing and code points matter; the survivor does not depend on row order.
     """
-    # Survivors are chosen on digests; then each surviving text is fetched once.
-    digest = F.unhex(F.sha2("text", 256))
-    texts = raw_reviews.where(F.col("text").isNotNull())
-    groups = (
-        texts.select(digest.alias("digest"), "review_id")
-        .groupBy("digest")
-        .agg(F.min("review_id").alias("review_id"), F.count_distinct("review_id").alias("copies"))
-        .select(F.struct("digest", "review_id").alias("row"), "copies")
-    )
-    return (
-        texts.select(F.struct(digest.alias("digest"), "review_id").alias("row"), "text")
-        .join(groups, "row")
-        .dropDuplicates(["row"])
-        .select("row.review_id", "text", "copies")
-    )
+    # Texts are combined with their review_id first, so a text of many reviews is dealt out evenly.
+    groups = raw_reviews.where(F.col("text").isNotNull()).groupBy("text")
+    return groups.agg(
+        F.min("review_id").alias("review_id"), F.count_distinct("review_id").alias("copies")
+    ).select("review_id", "text", "copies")
 
 
 def normalized_text(raw_reviews: DataFrame) -> DataFrame:
