@@ -16,7 +16,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from revlens.sources.storage import run_dir
 
-PARTS = 64
+PARTS = 32  # up to here Spark lists the folders of a table without a job of its own
 
 
 class PartedTable:
