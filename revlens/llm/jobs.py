@@ -63,9 +63,8 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repetition and compression measurements of every document, with the verdict."""
     documents = _table(spark, data_dir, "documents")
-    return documents.select("doc_id", quality_rules.quality_rules(F.col("text")).alias("rules")).select(
-        "doc_id", "rules.*"
-    )
+    rules = quality_rules.quality_rules(F.col("text"), F.col("lang"), quality_rules.fit_bands(documents))
+    return documents.select("doc_id", rules.alias("rules")).select("doc_id", "rules.*")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,9 @@ import random
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -34,6 +36,8 @@ def test_rules_measure_whole_texts(spark, odd_documents):
         assert r.n_words == len(words) and r.word_chars == sum(map(len, words))
         assert r.n_symbols == sum((text or "").count(c) for c in "#*$%&|<>")
         assert r.n_repeat_words == _brute_repeats(words)
+        lines = [line for line in (text or "").split("\n") if line.split()]
+        assert r.n_dup_lines == sum(line in lines[:i] for i, line in enumerate(lines))
         assert r.base_failed == (len(words) < 50 or 2 * r.n_repeat_words > len(words))
         assert r.kept == (len(words) >= 50 and "ab cd" not in text)
     assert odd_documents.select(quality_rules.quality_rules(F.col("text")).alias("r")).where("r is null").isEmpty()
@@ -52,6 +56,33 @@ def test_a_long_random_stretch_in_prose_is_found(spark):
     assert all(r.r.kept == r.clean and not r.r.base_failed for r in judged.collect())
 
 
+def test_bands_of_a_corpus_reject_what_labels_call_bad(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
+    labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
+    bands = quality_rules.fit_bands(docs)
+    judged = docs.join(labels, "doc_id").select("quality", quality_rules.quality_rules(F.col("text"), F.col("lang"), bands).alias("r"))
+    kept = dict(judged.where("not r.base_failed").groupBy("quality").agg(F.avg(F.col("r.kept").cast("int"))).collect())
+    assert kept[1] > 0.995 and kept[0] < 0.6
+    assert quality_rules.fit_bands(docs.limit(0)) == {}
+
+
+def test_bands_follow_length_and_language(spark, odd_documents):
+    english = [_prose(i, 150) for i in range(150)]
+    marked = [_prose(i, 130).replace(" ", "% ") for i in range(150)]
+    rows = [(t, "en-GB") for t in english + english[:50]] + [(t, None) for t in marked]
+    bands = quality_rules.fit_bands(spark.createDataFrame(rows, "text string, lang string"))
+    assert set(bands) == {"en", ""}
+    for code, texts in (("en", english), ("", marked)):
+        packed = zstandard.ZstdCompressor(level=3)
+        ratios = [len(t) / len(packed.compress(t.encode())) for t in texts if 1_024 <= len(t) < 1_449]
+        low, middle, high = np.quantile(np.round(ratios, 3), [0.1, 0.5, 0.9])
+        band = next(b for b in bands[code].texts if b.min_bytes == 1_024)
+        reach = quality_rules.REACH * min(middle - low, high - middle)
+        assert (band.lowest, band.highest) == pytest.approx((middle - reach, middle + reach))
+        assert bands[code].texts[-1].highest == quality_rules.BANDS[-1].highest
+    assert quality_rules.fit_bands(odd_documents) == {}
+
+
 def test_site_quality_separates_held_out_documents(spark, data_root, odd_documents):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")
