@@ -28,7 +28,7 @@ def _beside(added: str, apply: Callable[[DataFrame], DataFrame], docs: DataFrame
 
 def keep_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that are too short, repeat themselves or do not compress like language."""
-    return docs.where(quality_rules.quality_rules(F.col("text")).kept)
+    return docs.where(quality_rules.quality_rules(F.col("text"), F.col("lang"), quality_rules.fit_bands(docs)).kept)
 
 
 def keep_good_sites(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
