@@ -1,9 +1,10 @@
-"""Secret scans: a wide pattern finds candidates, a random forest drops the false ones.
+"""Secret scans: wide patterns find candidates, a random forest drops the false ones.
 
-Card numbers, hashes, identifiers and long words look like credentials to any pattern wide
-enough to find those. The forest judges a candidate by its length, the transitions between
-kinds of characters, how much of it common words cover, the path of its document and the words
-around it. It learns from labelled findings: reviewed ones where a table of them is given,
+A candidate is any value given to a credential's name, however short or plain, and elsewhere any
+long run of the characters that keys are made of. Card numbers, hashes, identifiers and ordinary
+words ("password: required") look the same to such patterns. The forest judges a candidate by its
+length, the transitions between kinds of characters, how much of it is made of stop words and of
+words that the corpus uses elsewhere, the path of its document and the words around it. It learns from labelled findings: reviewed ones where a table of them is given,
 else the candidates whose surroundings settle the matter.
 
 Everything is built from Spark SQL expressions and Spark's own random forest.
@@ -21,11 +22,21 @@ from pyspark.sql import functions as F
 
 from revlens.sources.storage import cut_lineage
 
-# A run of 16 or more characters that credentials are made of, at least one of them a digit.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=\-])(?=[A-Za-z+/_=\-]*+[0-9])[A-Za-z0-9+/_=\-]{16,}+"
-ASSIGNED = r"(?i)(token|secret|passw(or)?d|api.?key|access.?key|private.?key|credential|auth)\w*[\"']?\s*(=|:|=>)\s*[\"']?$"
+# A credential's name up to the value given to it. The bounds let it stand in a lookbehind.
+ASSIGNMENT = (
+    r"(?i:token|secret|passw(?:or)?d|passphrase|pwd|(?:api|access|private).?key|credentials?|auth(?!or))\w{0,12}"
+    r"[\"']?\s{0,3}(?:=>|[=:])\s{0,3}[\"'`]?"
+)
+# The value: six or more characters up to white space or a quote, without closing punctuation.
+ASSIGNED_VALUE = rf"(?<=[=:>\s\"'`])(?<={ASSIGNMENT})[^\s\"'`<>=:]" r"[^\s\"'`<>]{4,}[^\s\"'`<>.,;:)\]}]"
+# Elsewhere a run of 16 or more characters that keys are made of, at least one of them a digit. It
+# may end in padding; before "=" and a value it is a name.
+KEY_RUN = r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*+[0-9])[A-Za-z0-9+/_\-]{16,}+(?:={1,2}(?![A-Za-z0-9+/_\-=\"']))?+(?!=)"
+CANDIDATE = f"{ASSIGNED_VALUE}|{KEY_RUN}"
 EXAMPLE_PATH = r"(?i)(test|example|sample|fixture|mock|demo|doc)"
 CONTEXT = 48  # characters on each side
+WORD = r"\p{L}{3,}"
+WORD_TEXTS = 3  # texts that use a word, from which it counts as known
 
 FEATURES = (
     "length",
@@ -35,6 +46,7 @@ FEATURES = (
     "digit_to_letter",
     "case_changes",
     "word_coverage",
+    "known_words",
     "example_path",
     "assigned",
     "quoted",
@@ -83,8 +95,24 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     )
 
 
-def describe(findings: DataFrame) -> DataFrame:
-    """Add the forest's ``FEATURES`` to findings with value, before, after and path."""
+def known_words(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """Words within the findings' values that ``WORD_TEXTS`` texts of ``docs`` use outside any candidate."""
+    wanted = findings.select(F.explode(F.regexp_extract_all(F.lower("value"), F.lit(WORD), 0)).alias("word")).distinct()
+    prose = F.lower(F.regexp_replace("text", CANDIDATE, " "))
+    used = docs.select(F.explode(F.array_distinct(F.split(prose, r"[^\p{L}]+"))).alias("word"))
+    counts = used.join(wanted, "word", "left_semi").groupBy("word").agg(F.count("*").alias("texts"))
+    return counts.where(F.col("texts") >= WORD_TEXTS).select("word")
+
+
+def describe(findings: DataFrame, words: DataFrame) -> DataFrame:
+    """Add the forest's ``FEATURES`` to findings with value, before, after and path.
+
+    ``words`` (word) is the dictionary for the share of a value that known words make up.
+    """
+    parts = findings.select("value").distinct()
+    parts = parts.select("value", F.explode(F.regexp_extract_all(F.lower("value"), F.lit(WORD), 0)).alias("word"))
+    known = parts.join(words, "word").groupBy("value").agg(F.sum(F.length("word")).alias("known_letters"))
+    findings = findings.join(known, "value", "left")
     value, before, after = F.col("value"), F.coalesce("before", F.lit("")), F.coalesce("after", F.lit(""))
     length = F.greatest(F.length(value), F.lit(1))
 
@@ -100,23 +128,31 @@ def describe(findings: DataFrame) -> DataFrame:
         "digit_to_letter": share("[0-9](?=[A-Za-z])"),
         "case_changes": share("[a-z](?=[A-Z])"),
         "word_coverage": 1 - uncovered / length,
+        "known_words": F.col("known_letters") / length,
         "example_path": F.col("path").rlike(EXAMPLE_PATH),
-        "assigned": before.rlike(ASSIGNED),
+        "assigned": before.rlike(f"{ASSIGNMENT}$"),
         "quoted": before.rlike("[\"'`]$") & after.rlike("^[\"'`]"),
         "words_before": F.regexp_count(before, F.lit(r"\p{L}{2,}")),
         "digits_around": F.regexp_count(F.concat(before, after), F.lit("[0-9]")),
     }
-    return findings.select("*", *(F.coalesce(c.cast("double"), F.lit(0.0)).alias(n) for n, c in columns.items()))
+    features = (F.coalesce(c.cast("double"), F.lit(0.0)).alias(n) for n, c in columns.items())
+    return findings.select("*", *features).drop("known_letters")
+
+
+def _given_value() -> Column:
+    """Whether a described finding is given to a credential's name and no ordinary word."""
+    return (F.col("assigned") == 1) & (F.col("known_words") <= 0.5)
 
 
 def settled_findings(described: DataFrame) -> DataFrame:
     """Findings whose surroundings settle them, with ``is_secret``.
 
-    A value of many different characters assigned to a credential's name is one; a value of
-    digits alone, or one that common words mostly cover, is none unless it is assigned.
+    A value given to a credential's name is one unless known words make up most of it or its path
+    is an example's. Words are none, and neither are digits alone without such a name.
     """
-    real = (F.col("assigned") == 1) & (F.col("distinct") >= 8) & (F.col("example_path") == 0)
-    false = (F.col("assigned") == 0) & ((F.col("digit_share") == 1) | (F.col("word_coverage") > 0.5))
+    real = _given_value() & (F.col("distinct") >= 5) & (F.col("example_path") == 0)
+    plain = (F.col("digit_share") == 1) | (F.col("word_coverage") > 0.5)
+    false = (F.col("known_words") > 0.5) | ((F.col("assigned") == 0) & plain)
     return described.where(real | false).withColumn("is_secret", real.cast("double"))
 
 
@@ -141,13 +177,17 @@ def scan_secrets(docs: DataFrame, path: str = "source", labelled: DataFrame | No
     """Every candidate of ``docs`` with its ``probability`` of being a secret and ``is_secret``.
 
     ``labelled`` holds reviewed findings: value, before, after, path and is_secret. Copies of a
-    text on the same path are judged once. Without labelled findings of both kinds, assignment
-    to a credential's name decides.
+    text on the same path are judged once. Without labelled findings of both kinds, a value that
+    is given to a credential's name and no ordinary word is a secret. Null and empty texts have no
+    candidates, a null path is an empty one, and other columns of ``docs`` are ignored.
     """
-    found = cut_lineage(describe(find_candidates(docs, path)))
-    model = train_forest(settled_findings(found) if labelled is None else describe(labelled))
+    candidates = cut_lineage(find_candidates(docs, path))
+    inspected = candidates if labelled is None else candidates.select("value").unionAll(labelled.select("value"))
+    words = cut_lineage(known_words(docs, inspected))
+    found = cut_lineage(describe(candidates, words))
+    model = train_forest(settled_findings(found) if labelled is None else describe(labelled, words))
     if model is None:
-        judged = found.withColumn("probability", F.col("assigned"))
+        judged = found.withColumn("probability", _given_value().cast("double"))
     else:
         features = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(found)
         judged = model.transform(features).withColumn("probability", F.get(vector_to_array("probability"), F.lit(1)))
@@ -157,7 +197,11 @@ def scan_secrets(docs: DataFrame, path: str = "source", labelled: DataFrame | No
 
 
 def document_findings(docs: DataFrame, path: str = "source", labelled: DataFrame | None = None) -> DataFrame:
-    """The findings of ``scan_secrets`` for every row of ``docs``: doc_id, nth, value, path, verdict."""
+    """The findings of ``scan_secrets`` for every row of ``docs``.
+
+    Returns doc_id, nth, value, path, probability and is_secret. Repeated rows have their findings
+    each; rows with a null or empty text have none.
+    """
     keys = docs.where(F.col("text").rlike(CANDIDATE)).select("doc_id", *_document_key(docs, "text", path))
     return keys.join(scan_secrets(docs, path, labelled), ["text_key", "text_bytes"]).drop("text_key", "text_bytes")
 

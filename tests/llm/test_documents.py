@@ -110,6 +110,28 @@ def test_secrets_are_masked_and_lookalikes_stay(spark, odd_documents):
     assert secret_scan.scan_secrets(docs.limit(0)).isEmpty()
 
 
+def test_ordinary_credentials_are_found_and_words_stay(spark):
+    # Made-up credentials, each with what must stay of its text.
+    secrets = [
+        ("API_KEY=a8Fk29dLqP0zXv71", "API_KEY=<secret>"),
+        ("use password: hunter2pass! to enter", "use password: <secret> to enter"),
+        ("password = correcthorsebattery.", "password = <secret>."),
+        ('{"client_secret":"Zk4-99x_Qp", "a": 1}', '{"client_secret":"<secret>", "a": 1}'),
+        ("MY_SERVICE_2_TOKEN_NAME=Zb81kkPq0", "MY_SERVICE_2_TOKEN_NAME=<secret>"),
+    ]
+    plain = ["The password: required for entry", "author: Katherine Miller", "Secret: ingredients of the soup", "card 4929123412341234 expired"]
+    prose = ["a ticket is required here", "the ingredients are fresh", "all ingredients required"] * 5
+    rows = [(i, t, "mail") for i, t in enumerate([s for s, _ in secrets] + plain + prose + [None, ""])]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, source string")
+    texts = {r.doc_id: r.text for r in secret_scan.redact_secrets(docs).collect()}
+    expected = [s for _, s in secrets] + plain + prose + [None, ""]
+    assert [texts[i] for i in range(len(rows))] == expected
+    repeated = docs.unionAll(docs.where("doc_id = 1"))
+    found = [(r.doc_id, r.value) for r in secret_scan.document_findings(repeated).where("is_secret").collect()]
+    values = ["a8Fk29dLqP0zXv71", "hunter2pass!", "correcthorsebattery", "Zk4-99x_Qp", "Zb81kkPq0"]
+    assert sorted(found) == sorted([*enumerate(values), (1, values[1])])
+
+
 def test_shards_are_even_stable_and_gapless(spark, odd_documents):
     keys = spark.range(20_000)
     moved = keys.select(sharding.jump_shard(F.col("id"), 10).alias("a"), sharding.jump_shard(F.col("id"), 11).alias("b"))
