@@ -27,8 +27,9 @@ ASSIGNMENT = (
     r"(?i:token|secret|passw(?:or)?d|passphrase|pwd|(?:api|access|private).?key|credentials?|auth(?!or))\w{0,12}"
     r"[\"']?\s{0,3}(?:=>|[=:])\s{0,3}[\"'`]?"
 )
-# The value: six or more characters up to white space or a quote, without closing punctuation.
-ASSIGNED_VALUE = rf"(?<=[=:>\s\"'`])(?<={ASSIGNMENT})[^\s\"'`<>=:]" r"[^\s\"'`<>]{4,}[^\s\"'`<>.,;:)\]}]"
+# The value: six or more characters up to white space or a quote, without closing punctuation. The
+# shorter lookbehinds come first, as they rule out nearly every place at little cost.
+ASSIGNED_VALUE = rf"(?<=[=:>\s\"'`])(?<=[=:>]\s{{0,3}}[\"'`]?)(?<={ASSIGNMENT})[^\s\"'`<>=:]" r"[^\s\"'`<>]{4,}[^\s\"'`<>.,;:)\]}]"
 # Elsewhere a run of 16 or more characters that keys are made of, at least one of them a digit. It
 # may end in padding; before "=" and a value it is a name.
 KEY_RUN = r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*+[0-9])[A-Za-z0-9+/_\-]{16,}+(?:={1,2}(?![A-Za-z0-9+/_\-=\"']))?+(?!=)"
