@@ -3,8 +3,9 @@
 Pages of one host share a layout. Merging their element trees shows, for each branch, in how
 many ways its content and its arrangement vary between pages: the entropy over the site's
 pages is the branch's importance. A branch that looks the same on nearly every page is
-furniture. Where the markup states a branch's role (a menu, a footer, the article), that
-settles its importance, also on sites too small to compare.
+furniture, inside the article too. Where the markup states a branch's role (a menu, a footer, the
+article), that settles its importance, also on sites too small to compare. Class names are weaker
+evidence: an element whose name sounds like furniture still counts if it holds the page's only article.
 
 A site's tree is kept as rows of (host, branch), built by grouped aggregation, so a host may
 hold any share of the pages.
@@ -15,6 +16,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pandas as pd
 import xxhash
@@ -48,49 +50,64 @@ FURNITURE_NAMES = re.compile(
     r"widget|pagination|pager|copyright|disclaimer)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+# Names that tell what stands beside an element, such as has-sidebar.
+LAYOUT_NAMES = re.compile(r"(?:^|(?<=\s))(?:has|no|with|without)[_-]\S+", re.IGNORECASE)
 CLOSED_BY_NEXT = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr", "td": "td th", "th": "td th", "option": "option"}
 
 
-def _is_furniture(tag: str, names: str, in_article: bool) -> bool:
-    # An article's own header holds its title.
-    return (
-        tag in FURNITURE_TAGS
-        or (tag == "header" and not in_article)
-        or bool(names and tag not in ("html", "body", "main") and FURNITURE_NAMES.search(names))
-    )
+class Block(NamedTuple):
+    """A block of text, the branch it hangs on, and the number of its article, 0 outside of any."""
+
+    branch: str
+    text: str
+    article: int
+    doubtful: bool  # whether the article or an element around it is named like furniture
+
 
+def _sounds_like_furniture(tag: str, names: str, in_article: bool) -> bool:
+    if not names or tag in ("html", "body", "main"):
+        return False
+    names = LAYOUT_NAMES.sub("", names)
+    if in_article:  # its own header holds its title
+        names = re.sub("header", "", names, flags=re.IGNORECASE)
+    return bool(FURNITURE_NAMES.search(names))
 
-def text_blocks(page: str) -> Iterator[tuple[str, str]]:
-    """Branch and text of each block outside the page's stated furniture, in page order.
+
+def text_blocks(page: str) -> Iterator[Block]:
+    """Each block outside the page's stated furniture, in page order.
 
     The branch names the elements that enclose the block with their classes, from the top.
     """
     stack: list[tuple[str, str]] = []  # open elements: tag and branch
-    hidden, articles = 0, 0  # depth at which furniture began; open articles
+    hidden, doubted = 0, 0  # depths at which furniture, and what sounds like it around articles, began
+    articles, number = 0, 0  # open articles; outermost ones so far
     pieces: list[str] = []
     at = 0
 
-    def finish() -> Iterator[tuple[str, str]]:
+    def visible() -> bool:
+        return not hidden and (articles > 0 or not doubted)
+
+    def finish() -> Iterator[Block]:
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
         if text:
-            yield (stack[-1][1] if stack else ""), text
+            yield Block(stack[-1][1] if stack else "", text, number if articles else 0, doubted > 0)
 
     def close(depth: int) -> None:
-        nonlocal hidden, articles
+        nonlocal hidden, doubted, articles
         articles -= sum(tag in ("article", "main") for tag, _ in stack[depth:])
         del stack[depth:]
-        if hidden > depth:
-            hidden = 0
+        hidden = 0 if hidden > depth else hidden
+        doubted = 0 if doubted > depth else doubted
 
     for token in _TOKEN.finditer(page):
-        if not hidden and token.start() > at:
+        if visible() and token.start() > at:
             pieces.append(page[at : token.start()])
         at = token.end()
         if token["tag"] is None:
             continue
         tag = token["tag"].lower()
-        if tag in BLOCKS and not hidden:
+        if tag in BLOCKS and visible():
             yield from finish()
         elif tag in ("br", "td", "th"):
             pieces.append(" ")
@@ -107,18 +124,21 @@ def text_blocks(page: str) -> Iterator[tuple[str, str]]:
             names = " ".join(filter(None, (n for m in _ROLE.findall(token["attributes"]) for n in m)))
             branch = (stack[-1][1] if stack else "") + "/" + tag + (f".{names}" if names else "")
             stack.append((tag, branch))
-            if not hidden and _is_furniture(tag, names, articles > 0):
+            if not hidden and (tag in FURNITURE_TAGS or (tag == "header" and not articles)):
                 hidden = len(stack)
-            articles += tag in ("article", "main")
-    if not hidden:
+            elif not hidden and _sounds_like_furniture(tag, names, articles > 0):
+                if articles:
+                    hidden = len(stack)
+                else:
+                    doubted = doubted or len(stack)
+            if tag in ("article", "main"):
+                number += not articles
+                articles += 1
+    if visible():
         pieces.append(page[at:])
         yield from finish()
 
 
-def _in_article(branch: str) -> bool:
-    return "/article" in branch or "/main" in branch
-
-
 def _code(*parts: str) -> int:
     return xxhash.xxh3_64_intdigest("\0".join(parts)) - (1 << 63)
 
@@ -130,8 +150,8 @@ def page_nodes(page: str) -> set[tuple[int, int, int]]:
     The unused one of the two columns is 0.
     """
     texts: dict[str, list[str]] = {}
-    for branch, text in text_blocks(page):
-        texts.setdefault(branch, []).append(text)
+    for block in text_blocks(page):
+        texts.setdefault(block.branch, []).append(block.text)
     nodes = set()
     for branch, found in texts.items():
         code = _code(branch)
@@ -184,20 +204,33 @@ def low_importance(pages: DataFrame) -> DataFrame:
     return dull.unionAll(repeated).groupBy("host").agg(F.collect_set("code").alias("noise"))
 
 
+def _article(blocks: list[Block]) -> list[Block]:
+    """Blocks of a page's article: in its main element if that has any, else in all its articles.
+
+    Articles named like furniture, or within such elements, are teasers or comments where there
+    are others. Where there are none, the longest is the article.
+    """
+    sure = [b for b in blocks if b.article and not b.doubtful]
+    if sure:
+        return [b for b in sure if re.search(r"/main(?:[./]|$)", b.branch)] or sure
+    lengths: dict[int, int] = {}
+    for b in blocks:
+        if b.article:
+            lengths[b.article] = lengths.get(b.article, 0) + len(b.text)
+    longest = max(lengths, key=lambda n: lengths[n], default=0)
+    return [b for b in blocks if b.article == longest]
+
+
 def main_text(page: str, noise: frozenset[int] = frozenset()) -> str:
     """Blocks of a page's article joined by blank lines, without its site's ``noise``.
 
-    Without an article or main element the whole page counts, and the style tree decides.
+    Without an article or main element the whole page counts. An article that is noise for the
+    most part stays whole: its site repeats articles, not furniture.
     """
-    blocks = list(text_blocks(page))
-    article = [text for branch, text in blocks if _in_article(branch)]
-    if article:
-        return "\n\n".join(article)
-    return "\n\n".join(
-        text
-        for branch, text in blocks
-        if not noise or noise.isdisjoint((_code(branch), _code(branch, text)))
-    )
+    blocks = _article(list(text_blocks(page)))
+    fresh = [b for b in blocks if not noise or noise.isdisjoint((_code(b.branch), _code(b.branch, b.text)))]
+    repeats_articles = any(b.article for b in blocks) and 2 * sum(len(b.text) for b in fresh) < sum(len(b.text) for b in blocks)
+    return "\n\n".join(b.text for b in (blocks if repeats_articles else fresh))
 
 
 def host_of(url: Column) -> Column:

@@ -18,6 +18,29 @@ def test_furniture_goes_and_blocks_stay_in_order():
     assert page_text.main_text("<p 'unclosed <b>text</b>" * 2_000) is not None
 
 
+def test_names_alone_do_not_hide_the_article():
+    pages = {
+        '<div class="content has-sidebar"><article><p>Story</p></article></div>': "Story",
+        '<article class="post no-sidebar"><p>Story</p></article>': "Story",
+        '<div class="widget"><article><p>Long story</p></article><div class="related"><article>Teaser</article></div></div>': "Long story",
+        '<article><header class="entry-header"><h1>Title</h1></header><p>Story</p><div class="share">no</div></article>': "Title\n\nStory",
+        '<main><article><p>Story</p></article></main><article class="teaser"><p>Other</p></article>': "Story",
+        '<article><p>Story</p></article><div class="comments"><article><p>A much longer comment</p></article></div>': "Story",
+        '<div class="sidebar"><p>no</p></div><p>Story</p>': "Story",
+    }
+    assert {page: page_text.main_text(page) for page in pages} == pages
+
+
+def test_the_style_tree_judges_articles_too(spark):
+    page = "<article><p>Story {0} of the day is told here</p><p>Share this story</p></article>"
+    rows = [(i, f"https://a.example/{i}", page.format(i)) for i in range(12)]
+    # A site that gives one article under many addresses keeps it.
+    rows += [(100 + i, f"https://b.example/{i}", f"<article><p>One story told again and again</p><p>{i}</p></article>") for i in range(12)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    texts = {r.page_id: r.text for r in page_text.extract_text(pages).collect()}
+    assert texts == {i: f"Story {i} of the day is told here" for i in range(12)} | {100 + i: f"One story told again and again\n\n{i}" for i in range(12)}
+
+
 def test_the_style_tree_finds_what_a_site_repeats(spark):
     page = "<body><div class='top'><p>Same on all pages</p></div><div class='text'><p>Story {0}</p><p>End {0}</p></div></body>"
     rows = [(i, f"https://Site.example/{i}", page.format(i)) for i in range(12)]
