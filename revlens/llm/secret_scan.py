@@ -36,7 +36,7 @@ KEY_RUN = r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*+[0-9])[A-Za-z0-9+/_\-]{16,}+(
 CANDIDATE = f"{ASSIGNED_VALUE}|{KEY_RUN}"
 EXAMPLE_PATH = r"(?i)(test|example|sample|fixture|mock|demo|doc)"
 CONTEXT = 48  # characters on each side
-WORD = r"\p{L}{3,}"
+WORD = r"(?<![\p{L}0-9])\p{L}{3,}(?![\p{L}0-9])"  # letters between digits belong to keys
 WORD_TEXTS = 3  # texts that use a word, from which it counts as known
 
 FEATURES = (
