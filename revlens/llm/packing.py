@@ -167,7 +167,8 @@ def pack_documents(docs: DataFrame, path: str, end_id: int, limits: Limits = Lim
                 rows, size = [], 0
         yield _frame(rows)
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    # As text, ids beside a null keep all their digits in pandas.
+    texts = docs.select(F.col("doc_id").cast("long").cast("string"), F.coalesce("text", F.lit("")).alias("text"))
     return texts.mapInPandas(
         pack,
         "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long",
@@ -176,5 +177,5 @@ def pack_documents(docs: DataFrame, path: str, end_id: int, limits: Limits = Lim
 
 def _frame(rows: list[tuple]) -> pd.DataFrame:
     names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
-    frame = pd.DataFrame(rows, columns=names)
+    frame = pd.DataFrame(rows, columns=names, dtype=object)
     return frame.astype({"doc_id": "Int64"} | {n: "int64" for n in names if n not in ("doc_id", "ids")})

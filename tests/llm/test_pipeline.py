@@ -49,3 +49,8 @@ def test_empty_tables_pass_through(spark, delivery):
     folder, docs, _ = delivery
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), folder).isEmpty()
+
+
+def test_packing_keeps_large_ids_beside_nulls(spark):
+    docs = spark.createDataFrame([(None, "a"), (2**53 + 1, "b"), (-(2**62) - 1, None)], "doc_id long, text string").coalesce(1)
+    assert {r.doc_id for r in corpus_pipeline.pack_sequences(spark, docs, "").collect()} == {None, 2**53 + 1, -(2**62) - 1}
