@@ -94,6 +94,17 @@ def test_gender_counts(spark, folder):
     assert rows(signups, "signup_month", "male_count", "female_count") == [(D(2012, 2, 29), 1, 1)]
 
 
+def test_documents_are_encoded_where_they_lie(spark):
+    vocab = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "word string, word_id int")
+    docs = [("r1", ["a", "x", "b", "c", "a"]), ("r2", ["x", None]), ("r3", []), ("r4", None), ("r5", ["c"])]
+    encoded = features.encode(spark.createDataFrame(docs, "review_id string, tokens array<string>"), vocab, length=3)
+    assert {r.review_id: r.ids for r in encoded.collect()} == {
+        "r1": [2, 3, 1], "r2": [0, 0, 0], "r3": [0, 0, 0], "r4": [0, 0, 0], "r5": [0, 0, 3],
+    }
+    assert features.encode(encoded.select("review_id", F.array(F.lit("a")).alias("tokens")), vocab.limit(0), length=1).first().ids == [0]
+    assert "Exchange" not in encoded._jdf.queryExecution().executedPlan().toString()
+
+
 def test_labelled_corpus_and_vocabulary(spark, folder):
     df = text.labelled_corpus(spark, folder)
     assert rows(df, "review_id", "review", "gender", "stars") == [

@@ -139,6 +139,13 @@ def test_rating_classifier_beats_majority(spark, sf001):
         assert np.allclose(scored[r.review_id], r.probabilities, atol=1e-9)
 
 
+def test_a_fit_sends_one_gradient_a_core(spark):
+    rows = spark.range(300).repartition(60).select(F.array(F.rand(1)).alias("features"), (F.col("id") % 5 + 1).alias("stars"))
+    fitted_on = models._fit_rows(rows)
+    assert fitted_on.count() == 300
+    assert fitted_on.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+
+
 def test_a_restored_run_scores_as_the_fitted_one(spark, sf001):
     rows = rating.restored_rating_run(spark, sf001).collect()
     assert len(rows) == rating.rating_predictions(spark, sf001).count() > 0
