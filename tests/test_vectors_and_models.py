@@ -146,6 +146,13 @@ def test_a_fit_sends_one_gradient_a_core(spark):
     assert fitted_on.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
 
 
+def test_the_baseline_is_fitted_in_one_partition_a_core(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(models.LogisticRegression, "fit", lambda self, rows: seen.append(rows.rdd.getNumPartitions()))
+    models.fit_baseline(spark.range(60).repartition(60).select(F.array(F.rand(1)).alias("features"), F.lit(1).alias("stars")))
+    assert seen[0] <= spark.sparkContext.defaultParallelism
+
+
 def test_a_restored_run_scores_as_the_fitted_one(spark, sf001):
     rows = rating.restored_rating_run(spark, sf001).collect()
     assert len(rows) == rating.rating_predictions(spark, sf001).count() > 0
