@@ -101,8 +101,9 @@ def known_words(docs: DataFrame, findings: DataFrame) -> DataFrame:
     wanted = findings.select(F.explode(F.regexp_extract_all(F.lower("value"), F.lit(WORD), 0)).alias("word")).distinct()
     prose = F.lower(F.regexp_replace("text", CANDIDATE, " "))
     used = docs.select(F.explode(F.array_distinct(F.split(prose, r"[^\p{L}]+"))).alias("word"))
-    counts = used.join(wanted, "word", "left_semi").groupBy("word").agg(F.count("*").alias("texts"))
-    return counts.where(F.col("texts") >= WORD_TEXTS).select("word")
+    # Counted before the join: a word then leaves a task once, not once for each text that uses it.
+    counts = used.groupBy("word").agg(F.count("*").alias("texts")).where(F.col("texts") >= WORD_TEXTS)
+    return counts.join(wanted, "word").select("word")
 
 
 def describe(findings: DataFrame, words: DataFrame) -> DataFrame:

@@ -95,6 +95,15 @@ def test_site_quality_separates_held_out_documents(spark, data_root, odd_documen
     assert site_quality.judge_quality(odd_documents.limit(0), labels.limit(0)).isEmpty()
 
 
+def test_words_are_counted_before_they_are_looked_up(spark):
+    docs = spark.createDataFrame([(f"the river {name}",) for name in ("bank", "bed", "mouth")] + [("a bank",)], "text string")
+    values = spark.createDataFrame([("river-bank",), ("lake",)], "value string")
+    words = secret_scan.known_words(docs, values)
+    assert [r.word for r in words.collect()] == ["river"]
+    plan = words._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Aggregate")  # the plan's last step comes first
+
+
 def test_secrets_are_masked_and_lookalikes_stay(spark, odd_documents):
     # Made-up credentials and card numbers.
     draw = random.Random(4)
