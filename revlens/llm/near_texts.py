@@ -116,16 +116,23 @@ def _families(classes: DataFrame, bands: int) -> DataFrame:
     return connected_components(links).select(F.col("node").alias("class"), F.col("component").alias("family"))
 
 
-def _shingles_of(docs: DataFrame, members: DataFrame) -> DataFrame:
-    """The full sets of the classes in ``members``, from one text of each."""
+def _members(docs: DataFrame, sketches: DataFrame, places: DataFrame) -> DataFrame:
+    """``places`` (class, doc_id, text_key and more) with each class's signature and full set.
+
+    ``places`` is narrow and stored, so Spark knows its size: while it is small enough to be
+    broadcast, neither texts nor signatures of other documents are shuffled.
+    """
 
     @F.pandas_udf("binary")
     def full_set(texts: pd.Series) -> pd.Series:
         return texts.map(lambda text: shingle_set(text).tobytes())
 
-    texts = docs.select(F.struct(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("row"), "text")
-    keyed = members.withColumn("row", F.struct("doc_id", "text_key")).drop("doc_id", "text_key")
-    return keyed.join(texts, "row").drop("row").withColumn("shingles", full_set("text")).drop("text").dropDuplicates(["class"])
+    rows = places.select(F.struct("doc_id", "text_key").alias("row"), "class")
+    texts = docs.select(F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key")).alias("row"), "text")
+    signatures = sketches.select(F.struct("doc_id", "text_key").alias("row"), "signature")
+    sets = texts.join(rows, "row").select("class", full_set("text").alias("shingles")).dropDuplicates(["class"])
+    signed = signatures.join(rows, "row").select("class", "signature").dropDuplicates(["class"])
+    return places.drop("doc_id", "text_key").join(signed, "class").join(sets, "class")
 
 
 def _compare_tiles(tiles: DataFrame, percent: int) -> DataFrame:
@@ -177,8 +184,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     )
     families = cut_lineage(_families(classes, bands))
     sizes = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    places = cut_lineage(classes.drop("signature").join(families, "class").join(sizes, "family"))
     members = cut_lineage(
-        _shingles_of(docs, classes.join(families, "class").join(sizes, "family"))
+        _members(docs, sketches, places)
         .withColumn("block", _spread("class", 1, F.col("blocks")))
         .withColumn("component", F.col("class"))
     )
@@ -230,13 +238,18 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 
     The row with the smallest doc_id stays; an id and text that repeat are one document.
     """
-    groups = near_duplicates(docs, percent)
-    row = F.struct("doc_id", "text_key")
+    groups = near_duplicates(docs, percent).groupBy("group", "doc_id", "text_key").agg(F.count("*").alias("copies"))
+    row = F.struct("doc_id", "text_key").alias("_row")
     first = groups.where("group is not null").groupBy("group").agg(
-        F.min_by(row, F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("_row")
+        F.min_by(F.struct(row, "copies"), F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first")
     )
-    kept = first.select("_row").unionAll(groups.where("group is null").select(row))
+    # Stored, the list has a known size: while it is short enough to be broadcast, texts are not shuffled.
+    kept = cut_lineage(first.select("first.*").unionAll(groups.where("group is null").select(row, "copies")))
     keyed = docs.withColumn(
         "_row", F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"))
     )
-    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    left = keyed.join(kept.where("copies = 1"), "_row", "left_semi")
+    repeated = kept.where("copies > 1")
+    if not repeated.isEmpty():
+        left = left.unionAll(keyed.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]))
+    return left.drop("_row")

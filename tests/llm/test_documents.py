@@ -203,3 +203,12 @@ def test_the_pipeline_drops_texts_that_share_four_fifths(spark):
 
 def test_no_documents_have_no_duplicates(copies):
     assert near_texts.near_duplicates(copies.limit(0)).isEmpty()
+
+
+def test_unique_texts_are_not_shuffled_while_near_duplicates_go(spark, capsys):
+    words = [" ".join(f"w{i * j % 97}" for j in range(1, 40)) for i in range(1, 30)]
+    docs = spark.createDataFrame([*enumerate(words), (90, words[0]), (91, words[1] + " more"), (92, None)], "doc_id long, text string")
+    kept = near_texts.drop_near_duplicates(docs)
+    kept.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert sorted(r.doc_id for r in kept.collect()) == [*range(29), 92]
