@@ -55,3 +55,24 @@ def test_parted_table_can_lose_all_rows(spark, parts):
     assert table.read().isEmpty() and table.read().columns == ["k", "v"]
     table.change(rows.select("k"), lambda kept: kept)
     table.drop()
+
+
+def test_long_rows_stay_in_place_while_few_keys_go(spark, monkeypatch):
+    plans, write_rows = [], PartedTable._write
+
+    def noted(table, rows, *moved):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write_rows(table, rows, *moved)
+
+    asked = spark.createDataFrame([(3,), (4,)], "k long")
+    table = PartedTable(spark.range(20).select(F.col("id").alias("k"), F.lit("x").alias("text")), "k", "parted")
+    monkeypatch.setattr(PartedTable, "_write", noted)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the keys were many
+    try:
+        table.merge(asked)
+        table.merge(asked.select((F.col("k") + 1).alias("k"), F.lit("y").alias("new")), lambda rows: rows.withColumn("text", F.coalesce("new", "text")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(plans) == 2 and not any("SortMergeJoin" in plan for plan in plans)
+    assert _rows(table.read()) == sorted([(k, "y" if k == 5 else "x") for k in range(20) if k not in (3, 4)], key=repr)
