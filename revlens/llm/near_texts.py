@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from revlens.llm.components import connected_components
 from revlens.llm.shingles import permutations, shingle_set, signature
+from revlens.operators.joins import broadcast_if_small
 from revlens.sources.storage import cut_lineage
 
 ROWS = 8  # hashes in a band
@@ -34,6 +35,7 @@ UNSEEN = 5e-4  # chance that a pair just similar enough shares no band
 BATCH = 32  # hashes compared between two looks at the posterior
 MISS = 1e-4  # posterior probability of a similar pair below which it is dropped
 BLOCK = 100  # classes of a family on each side of a tile
+LISTED_MAX_ROWS = 4_000_000  # documents on a list, up to which it goes to the texts and not the texts to it
 
 
 def bands_for(percent: int) -> int:
@@ -119,15 +121,15 @@ def _families(classes: DataFrame, bands: int) -> DataFrame:
 def _members(docs: DataFrame, sketches: DataFrame, places: DataFrame) -> DataFrame:
     """``places`` (class, doc_id, text_key and more) with each class's signature and full set.
 
-    ``places`` is narrow and stored, so Spark knows its size: while it is small enough to be
-    broadcast, neither texts nor signatures of other documents are shuffled.
+    ``places`` is narrow: unless it is very long, neither texts nor signatures of other documents
+    are shuffled.
     """
 
     @F.pandas_udf("binary")
     def full_set(texts: pd.Series) -> pd.Series:
         return texts.map(lambda text: shingle_set(text).tobytes())
 
-    rows = places.select(F.struct("doc_id", "text_key").alias("row"), "class")
+    rows = broadcast_if_small(places.select(F.struct("doc_id", "text_key").alias("row"), "class"), LISTED_MAX_ROWS)
     texts = docs.select(F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key")).alias("row"), "text")
     signatures = sketches.select(F.struct("doc_id", "text_key").alias("row"), "signature")
     sets = texts.join(rows, "row").select("class", full_set("text").alias("shingles")).dropDuplicates(["class"])
@@ -176,15 +178,12 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """
     bands = bands_for(percent)
     sketches = cut_lineage(_sketch(docs, bands))
-    classes = (
-        sketches.where("class is not null")
-        .groupBy("class")
-        .agg(F.min_by(F.struct("doc_id", "text_key", "signature"), F.struct("doc_id", "text_key")).alias("copy"))
-        .select("class", "copy.*")
-    )
-    families = cut_lineage(_families(classes, bands))
+    classes = sketches.where("class is not null").groupBy("class")
+    # All copies of a class have the same signature.
+    families = cut_lineage(_families(classes.agg(F.any_value("signature").alias("signature")), bands))
+    copies = classes.agg(F.min(F.struct("doc_id", "text_key")).alias("copy")).select("class", "copy.*")
     sizes = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    places = cut_lineage(classes.drop("signature").join(families, "class").join(sizes, "family"))
+    places = cut_lineage(copies.join(families, "class").join(sizes, "family"))
     members = cut_lineage(
         _members(docs, sketches, places)
         .withColumn("block", _spread("class", 1, F.col("blocks")))
