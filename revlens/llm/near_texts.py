@@ -237,18 +237,24 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 
     The row with the smallest doc_id stays; an id and text that repeat are one document.
     """
-    groups = near_duplicates(docs, percent).groupBy("group", "doc_id", "text_key").agg(F.count("*").alias("copies"))
     row = F.struct("doc_id", "text_key").alias("_row")
-    first = groups.where("group is not null").groupBy("group").agg(
-        F.min_by(F.struct(row, "copies"), F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first")
+    groups = cut_lineage(
+        near_duplicates(docs, percent).groupBy("group", row).agg(F.count("*").alias("copies"))
+    )
+    order = F.struct(F.col("_row.doc_id").isNull(), "_row")
+    first = groups.where("group is not null").groupBy("group").agg(F.min_by("_row", order).alias("first"))
+    kept = F.col("group").isNull() | F.col("_row").eqNullSafe(F.col("first"))
+    # Most documents stay as they are, so the list of the others is the short one.
+    others = cut_lineage(
+        groups.join(first, "group", "left").select("_row", "copies", kept.alias("kept")).where("copies > 1 or not kept")
     )
-    # Stored, the list has a known size: while it is short enough to be broadcast, texts are not shuffled.
-    kept = cut_lineage(first.select("first.*").unionAll(groups.where("group is null").select(row, "copies")))
     keyed = docs.withColumn(
         "_row", F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"))
     )
-    left = keyed.join(kept.where("copies = 1"), "_row", "left_semi")
-    repeated = kept.where("copies > 1")
+    left = keyed.join(broadcast_if_small(others.select("_row"), LISTED_MAX_ROWS), "_row", "left_anti")
+    repeated = others.where("kept")
     if not repeated.isEmpty():
-        left = left.unionAll(keyed.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]))
+        left = left.unionAll(
+            keyed.join(broadcast_if_small(repeated.select("_row"), LISTED_MAX_ROWS), "_row", "left_semi").dropDuplicates(["_row"])
+        )
     return left.drop("_row")

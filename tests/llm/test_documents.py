@@ -212,3 +212,17 @@ def test_unique_texts_are_not_shuffled_while_near_duplicates_go(spark, capsys):
     kept.explain()
     assert "hashpartitioning" not in capsys.readouterr().out
     assert sorted(r.doc_id for r in kept.collect()) == [*range(29), 92]
+
+
+def test_a_longer_list_of_kept_documents_moves_no_text(spark, capsys):
+    texts = [" ".join(f"w{i * j % 97}" for j in range(1, 40)) for i in range(1, 30)]
+    docs = spark.createDataFrame([*enumerate(texts), (90, texts[0]), (91, texts[1] + " more")], "doc_id long, text string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the stored lists were long
+    try:
+        kept = near_texts.drop_near_duplicates(docs)
+        kept.explain()
+        assert "hashpartitioning" not in capsys.readouterr().out
+        assert sorted(r.doc_id for r in kept.collect()) == list(range(29))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
